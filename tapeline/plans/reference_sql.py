@@ -1,0 +1,92 @@
+"""DuckDB formulations of the corrected tables, used to cross-check the Spark plans.
+
+They are written independently of the Spark code: ``QUALIFY`` for the
+corrections, an interval ``RANGE`` frame for the moving average and
+``ASOF JOIN`` for the last trade. Views are named after the tables.
+"""
+
+CORRECTED_TRADES_SQL = """
+SELECT trade_dt, 'T' AS rec_type, symbol, exchange, event_tm, event_seq_nb, arrival_tm,
+       trade_pr, trade_size
+FROM tick_events
+WHERE partition = 'T' AND trade_dt IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL
+  AND event_tm IS NOT NULL AND event_seq_nb IS NOT NULL AND trade_pr IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY trade_dt, symbol, exchange, event_tm, event_seq_nb
+  ORDER BY arrival_tm DESC NULLS LAST, trade_pr DESC NULLS LAST, trade_size DESC NULLS LAST) = 1
+"""
+
+CORRECTED_QUOTES_SQL = """
+SELECT trade_dt, 'Q' AS rec_type, symbol, exchange, event_tm, event_seq_nb, arrival_tm,
+       bid_pr, bid_size, ask_pr, ask_size
+FROM tick_events
+WHERE partition = 'Q' AND trade_dt IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL
+  AND event_tm IS NOT NULL AND event_seq_nb IS NOT NULL AND bid_pr IS NOT NULL
+  AND ask_pr IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY trade_dt, symbol, exchange, event_tm, event_seq_nb
+  ORDER BY arrival_tm DESC NULLS LAST, bid_pr DESC NULLS LAST, ask_pr DESC NULLS LAST,
+           bid_size DESC NULLS LAST, ask_size DESC NULLS LAST) = 1
+"""
+
+
+def moving_average_sql(window: str = "INTERVAL 1800 SECOND", time: str = "event_tm") -> str:
+    """Corrected trades with ``mov_avg_pr`` over an inclusive interval frame on ``time``."""
+    return f"""
+SELECT ct.*, CAST(sum(trade_pr) OVER w AS DOUBLE) / count(trade_pr) OVER w AS mov_avg_pr
+FROM ({CORRECTED_TRADES_SQL}) ct
+WINDOW w AS (PARTITION BY trade_dt, symbol, exchange ORDER BY {time}
+             RANGE BETWEEN {window} PRECEDING AND CURRENT ROW)
+"""
+
+
+MOVING_AVERAGE_30M_SQL = moving_average_sql()
+
+DAILY_CLOSE_SQL = f"""
+SELECT trade_dt, symbol, exchange, trade_pr AS close_pr, event_tm AS close_tm,
+       event_seq_nb AS close_seq_nb
+FROM ({CORRECTED_TRADES_SQL}) ct
+QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, exchange
+                           ORDER BY event_tm DESC, event_seq_nb DESC) = 1
+"""
+
+
+def enriched_quotes_sql(averages: str = MOVING_AVERAGE_30M_SQL, match: str = ">=",
+                        close: str = "calendar") -> str:
+    """Enriched quotes. ``match`` is ``>=`` for the trade at or before the quote,
+    ``<=`` for the one at or after; ``close`` is ``calendar`` or ``session``."""
+    if close == "calendar":
+        closes = f"""SELECT trade_dt + 1 AS for_dt, symbol, exchange, close_pr
+                     FROM ({DAILY_CLOSE_SQL}) d"""
+        close_join = """LEFT JOIN closes c ON c.for_dt = m.trade_dt AND c.symbol = m.symbol
+                        AND c.exchange = m.exchange"""
+    else:
+        closes = f"""SELECT trade_dt AS close_dt, symbol, exchange, close_pr
+                     FROM ({DAILY_CLOSE_SQL}) d"""
+        close_join = """LEFT JOIN closes c ON c.symbol = m.symbol AND c.exchange = m.exchange
+                        AND c.close_dt = (SELECT max(c2.close_dt) FROM closes c2
+                                          WHERE c2.symbol = m.symbol AND c2.exchange = m.exchange
+                                            AND c2.close_dt < m.trade_dt)"""
+    pick = "DESC" if match == ">=" else "DESC"
+    return f"""
+WITH q AS ({CORRECTED_QUOTES_SQL}),
+ma AS ({averages}),
+ma1 AS (SELECT * FROM ma QUALIFY row_number() OVER (
+          PARTITION BY trade_dt, symbol, exchange, event_tm ORDER BY event_seq_nb {pick}) = 1),
+m AS (
+  SELECT q.*, ma1.trade_pr AS last_trade_pr, ma1.mov_avg_pr AS last_mov_avg_pr
+  FROM q ASOF LEFT JOIN ma1
+    ON q.trade_dt = ma1.trade_dt AND q.symbol = ma1.symbol AND q.exchange = ma1.exchange
+   AND q.event_tm {match} ma1.event_tm
+),
+closes AS ({closes})
+SELECT m.trade_dt, 'Q' AS rec_type, m.symbol, m.exchange, m.event_tm, m.event_seq_nb,
+       CAST(coalesce(c.close_pr, 0) AS DECIMAL(18,4)) AS close_pr,
+       m.bid_pr, m.bid_size, m.ask_pr, m.ask_size, m.last_trade_pr, m.last_mov_avg_pr,
+       CAST(m.bid_pr - coalesce(c.close_pr, 0) AS DECIMAL(19,4)) AS bid_pr_mv,
+       CAST(m.ask_pr - coalesce(c.close_pr, 0) AS DECIMAL(19,4)) AS ask_pr_mv
+FROM m {close_join}
+"""
+
+
+ENRICHED_QUOTES_SQL = enriched_quotes_sql()

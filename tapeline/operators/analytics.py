@@ -19,7 +19,7 @@ def trade_moving_average(trades: DataFrame, window_seconds: int = 1800, resoluti
 
 def quote_analytics(trades: DataFrame, quotes: DataFrame, window_seconds: int = 1800,
                     resolution: str = "us", direction: str = "backward", prior: str = "calendar",
-                    missing_close: float | None = 0,
+                    missing_close: float | None = 0, close_trades: DataFrame | None = None,
                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Enrich corrected quotes with the latest trade, its moving average and the price movement.
 
@@ -31,14 +31,16 @@ def quote_analytics(trades: DataFrame, quotes: DataFrame, window_seconds: int =
     * ``bid_pr_mv`` / ``ask_pr_mv``: bid and ask minus ``close_pr``.
 
     ``trades`` and ``quotes`` are corrected tables (one row per record key).
+    ``close_trades`` supplies the trades closes are taken from when they are
+    not among ``trades`` (a one-day load reads the previous day only for it).
     The defaults give the documented calculation; ``window_seconds=43200,
     resolution='s', direction='forward'`` gives the one the original scripts
     coded.
     """
     averaged = trade_moving_average(trades, window_seconds, resolution, bucket_seconds)
-    matched = asof_join(quotes, averaged.withColumnRenamed("mov_avg_pr", "mov_avg_pr"),
-                        SERIES_DAY, ["trade_pr", "mov_avg_pr"], direction=direction,
+    matched = asof_join(quotes, averaged, SERIES_DAY, ["trade_pr", "mov_avg_pr"], direction=direction,
                         prefix="last_", bucket_seconds=bucket_seconds)
-    with_close = attach_prior_close(matched, trades, prior=prior, missing_close=missing_close)
+    with_close = attach_prior_close(matched, trades if close_trades is None else close_trades,
+                                    prior=prior, missing_close=missing_close)
     return price_movement(with_close).select(
         *[F.lit("Q").alias(c) if c == "rec_type" else F.col(c) for c in ENRICHED_QUOTE_FIELDS])

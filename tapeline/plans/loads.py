@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -218,6 +219,14 @@ def correct_records(records: DataFrame) -> DataFrame:
     return layout(trades, TRADE_PAYLOAD).unionByName(layout(quotes, QUOTE_PAYLOAD))
 
 
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been published there yet."""
+    try:
+        return read_table(spark, path)
+    except AnalysisException:
+        return None
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Upsert ``batch`` records into the date-partitioned record ``table``.
 
@@ -225,10 +234,15 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
     together with the batch and rewritten. Merging is the same correction
     rule applied again, so merging a batch twice changes nothing.
     """
+    if batch.isEmpty():
+        return
     touched = batch.select("trade_dt").distinct()
-    current = read_table(spark, table).select(*EVENT_FIELDS).join(
-        touched, on="trade_dt", how="left_semi")
-    merged = correct_records(current.unionByName(batch.select(*EVENT_FIELDS)))
+    rows = batch.select(*EVENT_FIELDS)
+    existing = read_existing(spark, table)
+    if existing is not None:
+        current = existing.select(*EVENT_FIELDS).join(touched, on="trade_dt", how="left_semi")
+        rows = current.unionByName(rows)
+    merged = correct_records(rows)
     # Materialise before overwriting the partitions the merge read from.
     write_daily(cut_lineage(spark, merged), table)
 

@@ -586,3 +586,20 @@ SELECT line_id, CAST(n_fields AS INTEGER) AS n_fields,
        {", ".join(f"s_{f} AS {f}" for f in _FIELDS)}
 FROM ({_csv_text()}) c
 """
+
+REJECT_COUNTS_SQL = f"""
+SELECT feed, reject_reason, count(*) AS bad_lines FROM ({BAD_RECORDS_SQL}) b GROUP BY ALL
+"""
+
+DISTINCT_EVENTS_SQL = """
+SELECT DISTINCT trade_dt, arrival_tm, rec_type, symbol, event_tm, event_seq_nb, exchange,
+       trade_pr, trade_size, bid_pr, bid_size, ask_pr, ask_size, partition
+FROM tick_events WHERE partition IN ('T', 'Q')
+"""
+
+LATEST_TRADE_SQL = f"""
+SELECT symbol, exchange, trade_dt, event_tm, event_seq_nb, trade_pr, trade_size
+FROM ({CORRECTED_TRADES_SQL}) t
+QUALIFY row_number() OVER (PARTITION BY symbol, exchange
+                           ORDER BY trade_dt DESC, event_tm DESC, event_seq_nb DESC) = 1
+"""

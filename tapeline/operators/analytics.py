@@ -11,7 +11,7 @@ from tapeline.schema import ENRICHED_QUOTE_FIELDS, SERIES_DAY
 
 
 def trade_moving_average(trades: DataFrame, window_seconds: int = 1800, resolution: str = "us",
-                         bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                         bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Corrected trades with ``mov_avg_pr``: mean price over ``[t - window, t]`` of their series day."""
     return moving_average(trades, SERIES_DAY, window_seconds=window_seconds,
                           resolution=resolution, bucket_seconds=bucket_seconds)
@@ -20,7 +20,7 @@ def trade_moving_average(trades: DataFrame, window_seconds: int = 1800, resoluti
 def quote_analytics(trades: DataFrame, quotes: DataFrame, window_seconds: int = 1800,
                     resolution: str = "us", direction: str = "backward", prior: str = "calendar",
                     missing_close: float | None = 0, close_trades: DataFrame | None = None,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                    bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Enrich corrected quotes with the latest trade, its moving average and the price movement.
 
     * ``last_trade_pr`` / ``last_mov_avg_pr``: the series day's trade at or

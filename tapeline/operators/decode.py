@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapeline.functions.parse import is_blank, parse_as
+from tapeline.functions.parse import is_blank, parse_as, strip_space
 from tapeline.schema import (
     ACCEPTED_FIELDS, EVENT_FIELDS, FIELD_KIND, HEADER_FIELDS, JSON_KEY_TO_FIELD, QUOTE_PAYLOAD,
     TRADE_PAYLOAD,
@@ -90,18 +90,21 @@ def decode_json(lines: DataFrame) -> DataFrame:
     parsed = F.from_json(F.col("value"), _JSON_TEXT_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     stage = lines.select("*", parsed.alias("_j"))
+    trimmed = strip_space(F.col("value"))
     is_object = (
-        F.ltrim(F.col("value")).startswith("{")
+        trimmed.startswith("{") & trimmed.endswith("}")
         & F.col("_j").isNotNull()
         & F.col("_j._corrupt").isNull()
-        & F.try_parse_json(F.col("value")).isNotNull()
     )
     is_object = F.coalesce(is_object, F.lit(False))
 
     def key_text(key: str) -> Column:
+        # Only floats are re-rendered, so only float-looking text needs the
+        # literal token from the line.
         text = F.col(f"_j.{key}")
         literal = _literal_number(key)
-        return F.when(text.isNotNull() & (literal != ""), literal).otherwise(text)
+        float_like = text.rlike(r"^-?[0-9][0-9]*[.eE][0-9eE.+\-]*$")
+        return F.when(float_like & (literal != ""), literal).otherwise(text)
 
     tag = F.col("_j.event_type")
     cols = {}

@@ -149,7 +149,7 @@ def trade_price_outliers(averaged: DataFrame, threshold: float = 0.02) -> DataFr
 
 
 def event_timeline(averaged: DataFrame, quotes: DataFrame,
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """One trade-and-quote tape per series day with the last trade carried forward.
 
     Rows are ordered by time, then trades before quotes, then sequence
@@ -176,7 +176,7 @@ def event_timeline(averaged: DataFrame, quotes: DataFrame,
 
 
 def consolidated_last_trade(quotes: DataFrame, trades: DataFrame,
-                            bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                            bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """For each quote, the latest trade of its symbol on any exchange at or before it that day.
 
     Simultaneous trades resolve to the highest sequence number, then the
@@ -193,7 +193,7 @@ def consolidated_last_trade(quotes: DataFrame, trades: DataFrame,
 
 
 def national_best_bid_offer(quotes: DataFrame, exchanges: list[str] | None = None,
-                            bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                            bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """At every quote, the best bid and offer across the standing quotes of all exchanges.
 
     An exchange's standing quote at time ``t`` is its latest quote (by time,

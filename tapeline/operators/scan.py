@@ -7,7 +7,8 @@ through a single task. :func:`prefix_aggregate` instead evaluates a running
 aggregate in two levels:
 
 1. rows are bucketed by time and a window runs within each (group, bucket),
-   which bounds a task by the rows of one time bucket;
+   which bounds a task by the rows of one time bucket (optionally, widths
+   are sized per group from its row count);
 2. per-bucket totals (one row per non-empty bucket) are carried across the
    buckets of a group with a second, tiny window, and joined back.
 
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.timecols import MICROS_PER_SECOND, epoch_micros, floor_to_seconds
 
-DEFAULT_BUCKET_SECONDS = 60
+# Time bucket width. A series day is cut into buckets of this width, so a hot
+# symbol's day is spread over ~200 tasks' worth of buckets (16 trading hours).
+DEFAULT_BUCKET_SECONDS = 300
 
 _BUCKET = "_bucket"
 
@@ -47,7 +50,8 @@ def _combine(kind: str, local: Column, prior: Column) -> Column:
 
 def prefix_aggregate(df: DataFrame, by: list[str], pos: str, measures: dict[str, tuple[str, Column]],
                      tiebreak: list[str] = (), descending: bool = False,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                     bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+                     rows_per_bucket: int | None = None) -> DataFrame:
     """Add running aggregates over each ``by`` group in ``(pos, *tiebreak)`` order.
 
     ``pos`` is a long position in microseconds. For every row, measure
@@ -56,10 +60,30 @@ def prefix_aggregate(df: DataFrame, by: list[str], pos: str, measures: dict[str,
     is at or before its own (at or after when ``descending``); rows equal on
     all of them see each other. Sums and counts of nothing are 0. ``by``
     columns must be non-NULL.
+
+    Buckets are ``bucket_seconds`` wide. With ``rows_per_bucket`` they are
+    instead sized per group to hold about that many rows (a thin group stays
+    one bucket, a very hot one is cut finely); that costs one extra counting
+    pass over the input, worth it only when a single group can dwarf what a
+    fixed width bounds.
     """
-    width = int(bucket_seconds * MICROS_PER_SECOND)
-    staged = df.withColumn(_BUCKET, F.floor(F.col(pos) / F.lit(width)).cast("long"))
     part = list(by) + [_BUCKET]
+    if rows_per_bucket is None:
+        width = F.lit(int(bucket_seconds * MICROS_PER_SECOND))
+        sized = df.withColumns({"_origin": F.lit(0).cast("long"), "_width": width})
+    else:
+        # One small row per group: its row count and time span set its bucket width.
+        stats = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"),
+                                    F.min(pos).alias("_origin"), F.max(pos).alias("_end"))
+        buckets = F.ceil(F.col("_rows") / F.lit(rows_per_bucket))
+        span = F.col("_end") - F.col("_origin") + F.lit(1)
+        widths = stats.select(*by, "_origin",
+                              F.greatest(F.ceil(span / buckets), F.lit(1)).cast("long").alias("_width"))
+        sized = df.join(widths, on=list(by), how="inner")
+    # One explicit shuffle feeds both the in-bucket window and the bucket
+    # totals, so the input is shuffled once.
+    bucket = F.floor((F.col(pos) - F.col("_origin")) / F.col("_width")).cast("long")
+    staged = sized.withColumn(_BUCKET, bucket).drop("_origin", "_width").repartition(*part)
     first = F.col(pos).desc() if descending else F.col(pos).asc()
     order = [first] + [F.col(t).asc() for t in tiebreak]
     within = Window.partitionBy(*part).orderBy(*order)
@@ -93,7 +117,7 @@ def time_position(time: str, resolution: str = "us") -> Column:
 def moving_average(trades: DataFrame, by: list[str], time: str = "event_tm",
                    seq: str = "event_seq_nb", value: str = "trade_pr", window_seconds: int = 1800,
                    resolution: str = "us", out: str = "mov_avg_pr",
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add the mean of ``value`` over ``[t - window, t]`` within each ``by`` group.
 
     Both ends are inclusive and rows at the same position see each other.
@@ -103,31 +127,39 @@ def moving_average(trades: DataFrame, by: list[str], time: str = "event_tm",
     The mean is a difference of prefix sums, ``(S(t) - S(<t-w)) / (N(t) -
     N(<t-w))``: each trade contributes a row at ``t`` and a probe at
     ``t - w`` that sorts before trades at the same position, one
-    :func:`prefix_aggregate` pass evaluates both, and the probe joins back on
-    the trade's unique key. Work is linear, the sums are exact decimals, and
+    :func:`prefix_aggregate` pass evaluates both, and a window on the trade's
+    unique key pairs each trade with its probe. Work is linear, the sums are exact decimals, and
     no group is processed by one task.
     """
     width = int(window_seconds * MICROS_PER_SECOND)
     pos = time_position(time, resolution)
-    trades_pos = trades.withColumn("_pos", pos)
-    trade_rows = trades_pos.withColumns({"_kind": F.lit(1), "_v": F.col(value)})
-    probes = trades_pos.select(*by, time, seq, (F.col("_pos") - F.lit(width)).alias("_pos"),
-                               F.lit(0).alias("_kind"))
-    rows = trade_rows.unionByName(probes, allowMissingColumns=True)
+    # Each trade emits itself (kind 1, at t) and its probe (kind 0, at t - w);
+    # generating both from one row keeps the input computed once.
+    emitted = F.explode(F.array(
+        F.struct(F.lit(1).alias("_kind"), pos.alias("_pos")),
+        F.struct(F.lit(0).alias("_kind"), (pos - F.lit(width)).alias("_pos")),
+    )).alias("_e")
+    rows = trades.select("*", emitted).select(
+        *trades.columns, "_e._kind", "_e._pos",
+        F.when(F.col("_e._kind") == 1, F.col(value)).alias("_v"))
     scanned = prefix_aggregate(rows, by, "_pos",
                                {"_s": ("sum", F.col("_v")), "_n": ("count", F.col("_v"))},
                                tiebreak=["_kind"], bucket_seconds=bucket_seconds)
-    at = scanned.where(F.col("_kind") == 1)
-    before = scanned.where(F.col("_kind") == 0).select(
-        *by, time, seq, F.col("_s").alias("_s0"), F.col("_n").alias("_n0"))
-    joined = at.join(before, on=list(by) + [time, seq], how="inner")
+    # Pair each trade with its probe: both carry the trade's unique key.
+    pair = Window.partitionBy(*by, time, seq)
+    probe = F.col("_kind") == 0
+    paired = scanned.select(
+        "*",
+        F.max(F.when(probe, F.col("_s"))).over(pair).alias("_s0"),
+        F.max(F.when(probe, F.col("_n"))).over(pair).alias("_n0"),
+    ).where(F.col("_kind") == 1)
     mean = (F.col("_s") - F.col("_s0")).cast("double") / (F.col("_n") - F.col("_n0"))
-    return joined.select(*trades.columns, mean.alias(out))
+    return paired.select(*trades.columns, mean.alias(out))
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: list[str], values: list[str],
               time: str = "event_tm", seq: str = "event_seq_nb", direction: str = "backward",
-              prefix: str = "last_", bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+              prefix: str = "last_", bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
               tiebreak: list[tuple[str, bool]] = ()) -> DataFrame:
     """Give each ``left`` row the values of its nearest ``right`` row in time.
 

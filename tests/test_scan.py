@@ -64,3 +64,20 @@ def test_asof_matches_brute_force(spark, direction):
             cands = [r for r in trades if r[1] == sym and r[3] >= t]
             best = min(cands, key=lambda r: (r[3], -r[4]), default=None)
         assert got[seq] == ((best[5], best[3]) if best else (None, None))
+
+
+def test_buckets_sized_by_row_count_match_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from tapeline.operators.scan import prefix_aggregate, time_position
+
+    rows = _series(11, 80)
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("_pos", time_position("event_tm"))
+    out = prefix_aggregate(df, ["trade_dt", "symbol", "exchange"], "_pos",
+                           {"n": ("count", F.col("trade_pr")), "s": ("sum", F.col("trade_pr")),
+                            "hi": ("max", F.col("trade_pr"))},
+                           rows_per_bucket=3)
+    got = {(r["symbol"], r["event_seq_nb"]): (r["n"], r["s"], r["hi"]) for r in out.collect()}
+    for d, sym, ex, t, seq, pr in rows:
+        seen = [p for (d2, s2, e2, t2, q2, p) in rows if s2 == sym and t2 <= t]
+        assert got[(sym, seq)] == (len(seen), sum(seen), max(seen))

@@ -33,9 +33,9 @@ def quote_analytics(trades: DataFrame, quotes: DataFrame, window_seconds: int =
     ``trades`` and ``quotes`` are corrected tables (one row per record key).
     ``close_trades`` supplies the trades closes are taken from when they are
     not among ``trades`` (a one-day load reads the previous day only for it).
-    The defaults give the documented calculation; ``window_seconds=43200,
-    resolution='s', direction='forward'`` gives the one the original scripts
-    coded.
+    The defaults give a 30-minute average and the trade at or before the
+    quote; ``window_seconds=43200, resolution='s', direction='forward'`` gives
+    the 12-hour, whole-second average of the first trade at or after it.
     """
     averaged = trade_moving_average(trades, window_seconds, resolution, bucket_seconds)
     matched = asof_join(quotes, averaged, SERIES_DAY, ["trade_pr", "mov_avg_pr"], direction=direction,

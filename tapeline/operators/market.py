@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.timecols import minute_start
 from tapeline.operators.closes import daily_close
-from tapeline.operators.scan import DEFAULT_BUCKET_SECONDS, asof_join, prefix_aggregate, time_position
+from tapeline.operators.scan import (
+    DEFAULT_BUCKET_SECONDS, asof_join, carry_forward, prefix_aggregate, time_position,
+)
 from tapeline.schema import MOVE, SERIES, SERIES_DAY
 
 
@@ -160,19 +162,15 @@ def event_timeline(averaged: DataFrame, quotes: DataFrame,
                         "event_tm", "event_seq_nb", "trade_pr", "mov_avg_pr")
     q = quotes.select("trade_dt", F.lit("Q").alias("rec_type"), "symbol", "exchange", "event_tm",
                       "event_seq_nb", "bid_pr", "bid_size", "ask_pr", "ask_size")
-    rows = t.unionByName(q, allowMissingColumns=True).withColumns({
-        "_pos": time_position("event_tm"),
-        "_side": F.when(F.col("rec_type") == "T", 0).otherwise(1),
-    })
-    last = F.when(F.col("rec_type") == "T",
-                  F.struct("_pos", "event_seq_nb", "trade_pr", "mov_avg_pr"))
-    scanned = prefix_aggregate(rows, SERIES_DAY, "_pos", {"_last": ("max", last)},
-                               tiebreak=["_side", "event_seq_nb"], bucket_seconds=bucket_seconds)
-    return scanned.select(
+    rows = t.unionByName(q, allowMissingColumns=True).withColumn(
+        "_side", F.when(F.col("rec_type") == "T", 0).otherwise(1))
+    carried = carry_forward(rows, SERIES_DAY, ["trade_pr", "mov_avg_pr"],
+                            tiebreak=["_side", "event_seq_nb"], when=F.col("rec_type") == "T",
+                            bucket_seconds=bucket_seconds)
+    return carried.select(
         "trade_dt", "rec_type", "symbol", "exchange", "event_tm", "event_seq_nb", "bid_pr",
-        "bid_size", "ask_pr", "ask_size", "trade_pr", "mov_avg_pr",
-        F.col("_last.trade_pr").alias("last_trade_pr"),
-        F.col("_last.mov_avg_pr").alias("last_mov_avg_pr"))
+        "bid_size", "ask_pr", "ask_size", "trade_pr", "mov_avg_pr", "last_trade_pr",
+        "last_mov_avg_pr")
 
 
 def consolidated_last_trade(quotes: DataFrame, trades: DataFrame,
@@ -192,45 +190,104 @@ def consolidated_last_trade(quotes: DataFrame, trades: DataFrame,
                           F.col("cons_event_tm").alias("cons_trade_tm"))
 
 
-def national_best_bid_offer(quotes: DataFrame, exchanges: list[str] | None = None,
-                            bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """At every quote, the best bid and offer across the standing quotes of all exchanges.
+def _quote_book(quotes: DataFrame, probes: DataFrame | None, exchanges: list[str] | None,
+                bucket_seconds: float) -> DataFrame:
+    """Every quote (and probe row) with each exchange's standing quote at its time.
 
     An exchange's standing quote at time ``t`` is its latest quote (by time,
-    then sequence number) with ``event_tm <= t``. The book keeps one running
-    column per exchange code (a pivot over the exchange dimension, which is
-    small and listed once, or passed in as ``exchanges``), each evaluated by
-    the bucketed prefix scan over the symbol's day. Best bid needs a positive
-    bid size, best ask a positive ask size; ties go to the smallest code.
+    then sequence number) with ``event_tm <= t``. One running column per
+    exchange code (a pivot over the exchange dimension, small and listed once
+    unless passed in), each evaluated by the bucketed prefix scan over the
+    symbol's day. Adds ``_book``: the non-NULL standing quotes.
     """
     if exchanges is None:
         exchanges = sorted(r[0] for r in quotes.select("exchange").distinct().collect())
-    rows = quotes.withColumn("_pos", time_position("event_tm"))
+    rows = quotes.withColumn("_probe", F.lit(False))
+    if probes is not None:
+        rows = rows.unionByName(probes.withColumn("_probe", F.lit(True)),
+                                allowMissingColumns=True)
+    rows = rows.withColumn("_pos", time_position("event_tm"))
     measures = {}
     for i, code in enumerate(exchanges):
-        standing = F.when(F.col("exchange") == F.lit(code), F.struct(
+        standing = F.when(~F.col("_probe") & (F.col("exchange") == F.lit(code)), F.struct(
             F.col("_pos"), F.col("event_seq_nb"), F.lit(code).alias("ex"), F.col("bid_pr"),
             F.col("bid_size"), F.col("ask_pr"), F.col("ask_size")))
         measures[f"_book{i}"] = ("max", standing)
     scanned = prefix_aggregate(rows, ["trade_dt", "symbol"], "_pos", measures,
                                bucket_seconds=bucket_seconds)
     book = F.filter(F.array(*[F.col(name) for name in measures]), lambda s: s.isNotNull())
+    return scanned.withColumn("_book", book)
+
+
+def _best_prices(book: DataFrame) -> DataFrame:
     bids = F.filter(F.col("_book"), lambda s: s["bid_size"] > 0)
     asks = F.filter(F.col("_book"), lambda s: s["ask_size"] > 0)
-    staged = scanned.withColumn("_book", book).withColumns({
+    staged = book.withColumns({
         "n_exchanges": F.size("_book").cast("long"),
         "best_bid_pr": F.array_max(F.transform(bids, lambda s: s["bid_pr"])),
         "best_ask_pr": F.array_min(F.transform(asks, lambda s: s["ask_pr"])),
     })
-    return staged.select(
-        "trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "n_exchanges",
-        "best_bid_pr",
-        F.array_min(F.transform(F.filter(bids, lambda s: s["bid_pr"] == F.col("best_bid_pr")),
-                                lambda s: s["ex"])).alias("best_bid_exchange"),
-        "best_ask_pr",
-        F.array_min(F.transform(F.filter(asks, lambda s: s["ask_pr"] == F.col("best_ask_pr")),
-                                lambda s: s["ex"])).alias("best_ask_exchange"),
-    )
+    return staged.withColumns({
+        "best_bid_exchange": F.array_min(F.transform(
+            F.filter(bids, lambda s: s["bid_pr"] == F.col("best_bid_pr")), lambda s: s["ex"])),
+        "best_ask_exchange": F.array_min(F.transform(
+            F.filter(asks, lambda s: s["ask_pr"] == F.col("best_ask_pr")), lambda s: s["ex"])),
+    })
+
+
+def national_best_bid_offer(quotes: DataFrame, exchanges: list[str] | None = None,
+                            bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """At every quote, the best bid and offer across the standing quotes of all exchanges.
+
+    Best bid needs a positive bid size, best ask a positive ask size; ties go
+    to the smallest exchange code.
+    """
+    best = _best_prices(_quote_book(quotes, None, exchanges, bucket_seconds))
+    return best.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
+                       "n_exchanges", "best_bid_pr", "best_bid_exchange", "best_ask_pr",
+                       "best_ask_exchange")
+
+
+def trade_vs_nbbo(trades: DataFrame, quotes: DataFrame, exchanges: list[str] | None = None,
+                  bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Each trade against the best bid and offer standing across exchanges at its time.
+
+    Quotes at the trade's instant count as standing. ``position`` is
+    ``inside`` (strictly between bid and ask), ``at_bid``, ``at_ask``,
+    ``outside`` (beyond either side), or NULL without both sides.
+    """
+    probes = trades.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
+                           "trade_pr", "trade_size")
+    best = _best_prices(_quote_book(quotes, probes, exchanges, bucket_seconds)).where("_probe")
+    bid, ask, pr = F.col("best_bid_pr"), F.col("best_ask_pr"), F.col("trade_pr")
+    position = (F.when(bid.isNull() | ask.isNull(), F.lit(None).cast("string"))
+                .when((pr > bid) & (pr < ask), "inside")
+                .when(pr == bid, "at_bid").when(pr == ask, "at_ask")
+                .otherwise("outside"))
+    return best.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "trade_pr",
+                       "trade_size", "n_exchanges", "best_bid_pr", "best_bid_exchange",
+                       "best_ask_pr", "best_ask_exchange", position.alias("position"))
+
+
+def quote_mid_price_bars(quotes: DataFrame) -> DataFrame:
+    """One-minute bars of quote mid prices per series, with quote count and mean spread.
+
+    Mid is ``(bid_pr + ask_pr) / 2``; open and close follow ``(event_tm,
+    event_seq_nb)``. The spread mean covers quotes with ask at or above bid.
+    """
+    mid = ((F.col("bid_pr") + F.col("ask_pr")) / 2).cast("decimal(19,5)")
+    keyed = quotes.withColumns({"minute_tm": minute_start("event_tm"), "_mid": mid,
+                                "_spread": F.when(F.col("ask_pr") >= F.col("bid_pr"),
+                                                  F.col("ask_pr") - F.col("bid_pr"))})
+    order = F.struct("event_tm", "event_seq_nb", "_mid")
+    bars = keyed.groupBy(*SERIES_DAY, "minute_tm").agg(
+        F.min(order).alias("_first"), F.max("_mid").alias("high_mid"),
+        F.min("_mid").alias("low_mid"), F.max(order).alias("_last"),
+        F.count(F.lit(1)).alias("quotes"),
+        (F.sum("_spread").cast("double") / F.count("_spread")).alias("avg_spread"))
+    return bars.select(*SERIES_DAY, "minute_tm", F.col("_first._mid").alias("open_mid"),
+                       "high_mid", "low_mid", F.col("_last._mid").alias("close_mid"), "quotes",
+                       "avg_spread")
 
 
 def approx_daily_symbol_count(events: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -210,3 +210,22 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], values: list[str
     result = scanned.where(F.col("_side") == 1)
     return result.select(*left.columns,
                          *[F.col(f"_best._p_{c}").alias(prefix + c) for c in values + [time]])
+
+
+def carry_forward(df: DataFrame, by: list[str], cols: list[str], time: str = "event_tm",
+                  tiebreak: list[str] = (), when: Column | None = None, prefix: str = "last_",
+                  bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Carry the latest values of ``cols`` forward along each ``by`` group.
+
+    Rows are ordered by ``time`` then ``tiebreak``. Each row gets, as
+    ``prefix + c``, the values of the latest row at or before it (itself
+    included) for which ``when`` holds (default: the first of ``cols`` is not
+    NULL). All carried values come from that one row.
+    """
+    source = F.col(cols[0]).isNotNull() if when is None else when
+    staged = df.withColumn("_pos", time_position(time))
+    order = [F.col("_pos")] + [F.col(t) for t in tiebreak]
+    carried = F.when(source, F.struct(*order, *[F.col(c).alias(f"_c_{c}") for c in cols]))
+    scanned = prefix_aggregate(staged, by, "_pos", {"_carry": ("max", carried)},
+                               tiebreak=list(tiebreak), bucket_seconds=bucket_seconds)
+    return scanned.select(*df.columns, *[F.col(f"_carry._c_{c}").alias(prefix + c) for c in cols])

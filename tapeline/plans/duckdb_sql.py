@@ -603,3 +603,53 @@ FROM ({CORRECTED_TRADES_SQL}) t
 QUALIFY row_number() OVER (PARTITION BY symbol, exchange
                            ORDER BY trade_dt DESC, event_tm DESC, event_seq_nb DESC) = 1
 """
+
+TRADE_VS_NBBO_SQL = f"""
+WITH q AS ({CORRECTED_QUOTES_SQL}), t AS ({CORRECTED_TRADES_SQL}),
+q1 AS (SELECT * FROM q QUALIFY row_number() OVER (
+         PARTITION BY trade_dt, symbol, exchange, event_tm ORDER BY event_seq_nb DESC) = 1),
+ex AS (SELECT DISTINCT trade_dt, symbol, exchange AS ex FROM q),
+probe AS (SELECT t.trade_dt, t.symbol, t.exchange, t.event_tm, t.event_seq_nb, t.trade_pr,
+                 t.trade_size, ex.ex
+          FROM t LEFT JOIN ex ON ex.trade_dt = t.trade_dt AND ex.symbol = t.symbol),
+standing AS (
+  SELECT p.*, s.bid_pr, s.bid_size, s.ask_pr, s.ask_size, s.event_tm IS NOT NULL AS has
+  FROM probe p ASOF LEFT JOIN q1 s
+    ON s.trade_dt = p.trade_dt AND s.symbol = p.symbol AND s.exchange = p.ex
+   AND p.event_tm >= s.event_tm),
+agg AS (
+  SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_pr, trade_size,
+         count(*) FILTER (WHERE has) AS n_exchanges,
+         max(bid_pr) FILTER (WHERE has AND bid_size > 0) AS best_bid_pr,
+         min(ask_pr) FILTER (WHERE has AND ask_size > 0) AS best_ask_pr
+  FROM standing GROUP BY ALL),
+named AS (
+  SELECT a.*,
+         (SELECT min(s.ex) FROM standing s WHERE s.trade_dt = a.trade_dt AND s.symbol = a.symbol
+            AND s.exchange = a.exchange AND s.event_tm = a.event_tm
+            AND s.event_seq_nb = a.event_seq_nb AND s.has AND s.bid_size > 0
+            AND s.bid_pr = a.best_bid_pr) AS best_bid_exchange,
+         (SELECT min(s.ex) FROM standing s WHERE s.trade_dt = a.trade_dt AND s.symbol = a.symbol
+            AND s.exchange = a.exchange AND s.event_tm = a.event_tm
+            AND s.event_seq_nb = a.event_seq_nb AND s.has AND s.ask_size > 0
+            AND s.ask_pr = a.best_ask_pr) AS best_ask_exchange
+  FROM agg a)
+SELECT *, CASE WHEN best_bid_pr IS NULL OR best_ask_pr IS NULL THEN NULL
+               WHEN trade_pr > best_bid_pr AND trade_pr < best_ask_pr THEN 'inside'
+               WHEN trade_pr = best_bid_pr THEN 'at_bid'
+               WHEN trade_pr = best_ask_pr THEN 'at_ask'
+               ELSE 'outside' END AS position
+FROM named
+"""
+
+QUOTE_MID_PRICE_BARS_SQL = f"""
+SELECT trade_dt, symbol, exchange, date_trunc('minute', event_tm) AS minute_tm,
+       arg_min(CAST((bid_pr + ask_pr) / 2 AS DECIMAL(19,5)), (event_tm, event_seq_nb)) AS open_mid,
+       max(CAST((bid_pr + ask_pr) / 2 AS DECIMAL(19,5))) AS high_mid,
+       min(CAST((bid_pr + ask_pr) / 2 AS DECIMAL(19,5))) AS low_mid,
+       arg_max(CAST((bid_pr + ask_pr) / 2 AS DECIMAL(19,5)), (event_tm, event_seq_nb)) AS close_mid,
+       count(*) AS quotes,
+       CAST(sum(ask_pr - bid_pr) FILTER (WHERE ask_pr >= bid_pr) AS DOUBLE)
+         / count(*) FILTER (WHERE ask_pr >= bid_pr) AS avg_spread
+FROM ({CORRECTED_QUOTES_SQL}) q GROUP BY ALL
+"""

@@ -235,3 +235,15 @@ def cross_exchange_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that reached the store after their trading day, per day, exchange and type."""
     return quality.late_arrival_report(tick_events(spark, data_dir))
+
+
+def trade_vs_nbbo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each corrected trade against the best bid and offer standing across exchanges."""
+    trades, quotes = _corrected(spark, data_dir)
+    return market.trade_vs_nbbo(trades, quotes)
+
+
+def quote_mid_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute bars of corrected quotes' mid prices per series, with mean spread."""
+    _, quotes = _corrected(spark, data_dir)
+    return market.quote_mid_price_bars(quotes)

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from tapeline.plans import feeds, loads, market
-from tapeline.plans import reference_sql as sql
+from tapeline.plans import duckdb_sql as sql
 from tests.frames import assert_same
 
 CASES = {
@@ -50,6 +50,8 @@ CASES = {
     "latest_versions_documented_key": (market.latest_versions_documented_key,
                                        sql.LATEST_VERSIONS_DOCUMENTED_KEY_SQL),
     "correction_audit": (market.correction_audit, sql.CORRECTION_AUDIT_SQL),
+    "trade_vs_nbbo": (market.trade_vs_nbbo, sql.TRADE_VS_NBBO_SQL),
+    "quote_mid_price_bars": (market.quote_mid_price_bars, sql.QUOTE_MID_PRICE_BARS_SQL),
     "eod_load_trades": (loads.eod_load_trades, sql.CORRECTED_TRADES_SQL),
     "eod_load_quotes": (loads.eod_load_quotes, sql.CORRECTED_QUOTES_SQL),
     "write_daily_partitions": (loads.write_daily_partitions, sql.PUBLISHED_TRADES_SQL),
@@ -67,7 +69,7 @@ def _duck(folder):
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, request, folder, name):
+def test_matches_duckdb_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     job, query = CASES[name]
     expected = _duck(data_dir).execute(query).df()

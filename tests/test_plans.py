@@ -31,8 +31,17 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_decoding_does_not_shuffle(spark, small_dir):
-    for job in (feeds.decode_csv_events, feeds.decode_json_events, feeds.merged_feed_events):
-        assert "Exchange" not in _plan(job(spark, small_dir))
+    from tapeline.operators.decode import ingest_lines
+    from tapeline.plans.tables import table_path
+    from tapeline.sources.feeds import read_feed_lines
+
+    for fmt in ("csv", "json"):
+        path = table_path(small_dir, f"{fmt}_lines")
+        as_stored = read_feed_lines(spark, path, spread=False)
+        assert "Exchange" not in _plan(ingest_lines(as_stored, fmt))
+        # A feed in fewer splits than cores is dealt out round-robin before decoding.
+        spread = read_feed_lines(spark, path)
+        assert "RoundRobinPartitioning" in _plan(ingest_lines(spread, fmt))
 
 
 def test_one_day_load_reads_two_days_of_events(spark, small_dir):

@@ -653,3 +653,24 @@ SELECT trade_dt, symbol, exchange, date_trunc('minute', event_tm) AS minute_tm,
          / count(*) FILTER (WHERE ask_pr >= bid_pr) AS avg_spread
 FROM ({CORRECTED_QUOTES_SQL}) q GROUP BY ALL
 """
+
+
+def restated_quotes_sql(cutoff: str = "2024-03-18 00:00:00") -> str:
+    """Enriched quotes of the dates that rows arriving at or after ``cutoff`` change."""
+    early = f"(SELECT * FROM tick_events WHERE arrival_tm < TIMESTAMP '{cutoff}')"
+    before_t = CORRECTED_TRADES_SQL.replace("FROM tick_events", f"FROM {early}")
+    before_q = CORRECTED_QUOTES_SQL.replace("FROM tick_events", f"FROM {early}")
+    return f"""
+WITH b_t AS ({before_t}), b_q AS ({before_q}),
+a_t AS ({CORRECTED_TRADES_SQL}), a_q AS ({CORRECTED_QUOTES_SQL}),
+td AS (SELECT trade_dt FROM (SELECT * FROM b_t EXCEPT SELECT * FROM a_t
+                             UNION ALL (SELECT * FROM a_t EXCEPT SELECT * FROM b_t))),
+qd AS (SELECT trade_dt FROM (SELECT * FROM b_q EXCEPT SELECT * FROM a_q
+                             UNION ALL (SELECT * FROM a_q EXCEPT SELECT * FROM b_q))),
+aff AS (SELECT trade_dt FROM td UNION SELECT trade_dt FROM qd UNION SELECT trade_dt + 1 FROM td)
+SELECT e.*, e.trade_dt AS partition_date FROM ({ENRICHED_QUOTES_SQL}) e
+WHERE e.trade_dt IN (SELECT trade_dt FROM aff)
+"""
+
+
+RESTATED_QUOTES_SQL = restated_quotes_sql()

@@ -285,25 +285,41 @@ def restate_after_late_corrections(spark: SparkSession, data_dir: str,
     once all rows are in, plus the day after each date whose trades differ
     (its prior close may move). Only those dates' partitions are rewritten,
     in the enriched, trade and quote tables; the restated rows are returned.
+
+    A day's corrected records depend only on that day's rows, so only days
+    holding rows from on or after the cutoff are compared, and only affected
+    days (and the day before each, for its close) are enriched again.
     """
     root = out or scratch_path(spark, "restate")
     events = tick_events(spark, data_dir)
-    early = events.where(F.col("arrival_tm") < F.lit(cutoff).cast("timestamp_ntz"))
+    early_rows = F.col("arrival_tm") < F.lit(cutoff).cast("timestamp_ntz")
+    early = events.where(early_rows)
     trades_before, quotes_before = corrected_trades(early), corrected_quotes(early)
-    trades_after, quotes_after = corrected_trades(events), corrected_quotes(events)
     publish_trades(trades_before, f"{root}/trades")
     publish_quotes(quotes_before, f"{root}/quotes")
     publish_enriched(quote_analytics(trades_before, quotes_before), f"{root}/enriched")
 
-    trade_days = _changed_dates(trades_before, trades_after)
-    quote_days = _changed_dates(quotes_before, quotes_after)
+    late_days = events.where(~early_rows | F.col("arrival_tm").isNull()).select(
+        "trade_dt").distinct()
+
+    def on(df: DataFrame, days: DataFrame) -> DataFrame:
+        return df.join(days, "trade_dt", "left_semi")
+
+    candidates = events.join(late_days, "trade_dt", "left_semi")
+    trades_after, quotes_after = corrected_trades(candidates), corrected_quotes(candidates)
+    trade_days = _changed_dates(on(trades_before, late_days), trades_after)
+    quote_days = _changed_dates(on(quotes_before, late_days), quotes_after)
     affected = cut_lineage(spark, trade_days.union(quote_days)
                            .union(trade_days.select(F.date_add("trade_dt", 1).alias("trade_dt")))
                            .distinct())
-    restated = quote_analytics(trades_after, quotes_after).join(affected, "trade_dt", "left_semi")
+    with_prior = affected.union(affected.select(F.date_sub("trade_dt", 1).alias("trade_dt")))
+    scope = events.join(with_prior.distinct(), "trade_dt", "left_semi")
+    all_trades, all_quotes = corrected_trades(scope), corrected_quotes(scope)
+    restated = quote_analytics(on(all_trades, affected), on(all_quotes, affected),
+                               close_trades=all_trades)
     publish_enriched(restated, f"{root}/enriched")
-    publish_trades(trades_after.join(affected, "trade_dt", "left_semi"), f"{root}/trades")
-    publish_quotes(quotes_after.join(affected, "trade_dt", "left_semi"), f"{root}/quotes")
+    publish_trades(on(all_trades, affected), f"{root}/trades")
+    publish_quotes(on(all_quotes, affected), f"{root}/quotes")
     return read_enriched(spark, f"{root}/enriched").join(
         affected.withColumnRenamed("trade_dt", "partition_date"), "partition_date", "left_semi")
 

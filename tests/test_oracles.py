@@ -57,6 +57,8 @@ CASES = {
     "write_daily_partitions": (loads.write_daily_partitions, sql.PUBLISHED_TRADES_SQL),
     "merge_late_corrections": (loads.merge_late_corrections, sql.CORRECTED_RECORDS_SQL),
     "analytical_load": (loads.analytical_load, sql.ANALYTICAL_LOAD_SQL),
+    "restate_after_late_corrections": (loads.restate_after_late_corrections,
+                                       sql.RESTATED_QUOTES_SQL),
 }
 
 

@@ -674,3 +674,24 @@ WHERE e.trade_dt IN (SELECT trade_dt FROM aff)
 
 
 RESTATED_QUOTES_SQL = restated_quotes_sql()
+
+# Accepted events decoded from both feeds, in the event-store layout.
+FEED_EVENTS_SQL = f"SELECT {', '.join(_FIELDS)}, partition FROM ({ROUTED_LINES_SQL}) r"
+
+DAILY_RUN_SQL = f"""
+SELECT *, trade_dt AS partition_date
+FROM ({ENRICHED_QUOTES_SQL.replace("FROM tick_events", f"FROM ({FEED_EVENTS_SQL}) fe")}) e
+WHERE trade_dt = DATE '2024-03-06'
+"""
+
+
+def _conformed(text_sql: str, feed: str) -> str:
+    cols = ", ".join(f"{_typed('s_' + f, _KIND[f])} AS {f}" for f in _FIELDS)
+    return f"SELECT '{feed}' AS feed, line_id, {cols} FROM ({text_sql}) x"
+
+
+CONFORMED_EVENTS_SQL = f"""
+{_conformed(_csv_text(), 'csv')}
+UNION ALL
+{_conformed(_json_text(), 'json')}
+"""

@@ -10,6 +10,7 @@ from tests.frames import assert_same
 CASES = {
     "feed_line_scan": (feeds.feed_line_scan, sql.FEED_LINE_SCAN_SQL),
     "decode_csv_events": (feeds.decode_csv_events, sql.DECODE_CSV_EVENTS_SQL),
+    "conform_event_types": (feeds.conform_event_types, sql.CONFORMED_EVENTS_SQL),
     "merged_feed_events": (feeds.merged_feed_events, sql.MERGED_FEED_EVENTS_SQL),
     "classify_bad_records": (feeds.classify_bad_records, sql.BAD_RECORDS_SQL),
     "reject_reason_summary": (feeds.reject_reason_summary, sql.REJECT_REASON_SUMMARY_SQL),
@@ -57,6 +58,7 @@ CASES = {
     "write_daily_partitions": (loads.write_daily_partitions, sql.PUBLISHED_TRADES_SQL),
     "merge_late_corrections": (loads.merge_late_corrections, sql.CORRECTED_RECORDS_SQL),
     "analytical_load": (loads.analytical_load, sql.ANALYTICAL_LOAD_SQL),
+    "daily_run": (loads.daily_run, sql.DAILY_RUN_SQL),
     "restate_after_late_corrections": (loads.restate_after_late_corrections,
                                        sql.RESTATED_QUOTES_SQL),
 }

@@ -78,3 +78,20 @@ def test_plain_sink_refuses_to_overwrite_and_day_reader_prunes(spark, small_dir,
     assert day.count() == trades.where(F.col("trade_dt") == dt.date(2024, 3, 6)).count()
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(trade_dt" in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from tapeline.plans import market
+
+    jobs = (market.quote_analytics, market.intraday_minute_bars, market.late_arrival_report,
+            market.trade_moving_average_12h)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        base = [_rows(job(spark, small_dir)) for job in jobs]
+        # The data spans a daylight-saving change in this zone.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = [_rows(job(spark, small_dir)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert other == base

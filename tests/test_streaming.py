@@ -82,3 +82,73 @@ def test_latest_trade_and_dedup_streams(spark, small_dir, scratch):
     cols = loads.EVENT_FIELDS + ["partition"]
     want = events.where(F.col("partition").isin("T", "Q")).select(*cols).distinct()
     assert read_table(spark, distinct).count() == want.count()
+
+
+def _resume(spark, events, scratch, start):
+    """Land half the events, run, land the rest, run again from the same checkpoint."""
+    landing = os.path.join(scratch, "landing")
+    _land(events, "arrival_tm", landing, 0, 2, 4)
+    run_until_caught_up(start(stream_events(spark, _files(landing), 1)))
+    _land(events, "arrival_tm", landing, 2, 2, 4)
+    run_until_caught_up(start(stream_events(spark, _files(landing), 1)))
+
+
+def _same(a, b):
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.select(*a.columns).collect()))
+
+
+def test_minute_bars_and_averages_resume(spark, small_dir, scratch):
+    from tapeline.operators.analytics import trade_moving_average
+    from tapeline.operators.corrections import corrected_trades
+    from tapeline.operators.market import minute_bars
+
+    events = tick_events(spark, small_dir)
+    p = {n: os.path.join(scratch, n) for n in ("t1", "t2", "bars", "avg", "c1", "c2")}
+
+    def both(stream):
+        return ev.minute_bars_stream(stream, p["t1"], p["bars"], p["c1"])
+
+    _resume(spark, events, os.path.join(scratch, "a"), both)
+    _same(read_table(spark, p["bars"]), minute_bars(corrected_trades(events)))
+
+    def averages(stream):
+        return ev.moving_average_stream(stream, p["t2"], p["avg"], p["c2"])
+
+    _resume(spark, events, os.path.join(scratch, "b"), averages)
+    expected = trade_moving_average(corrected_trades(events))
+    got = read_table(spark, p["avg"]).select("trade_dt", "symbol", "exchange", "event_tm",
+                                              "event_seq_nb", "trade_pr", "mov_avg_pr")
+    key = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb"]
+    exp = {tuple(r[k] for k in key): r["mov_avg_pr"] for r in expected.collect()}
+    rows = got.collect()
+    assert len(rows) == len(exp)
+    for r in rows:
+        assert abs(r["mov_avg_pr"] - exp[tuple(r[k] for k in key)]) < 1e-9
+
+
+def test_quote_enrichment_and_reject_counts_resume(spark, small_dir, scratch):
+    from tapeline.plans.market import quote_analytics
+    from tapeline.plans.feeds import classify_bad_records
+
+    events = tick_events(spark, small_dir)
+    names = ("trades", "quotes", "enriched", "progress")
+    p = {n: os.path.join(scratch, n) for n in names}
+    _resume(spark, events, scratch, lambda s: ev.quote_enrichment_stream(
+        s, p["trades"], p["quotes"], p["enriched"], p["progress"]))
+    got = read_table(spark, p["enriched"]).drop("partition_date")
+    expected = quote_analytics(spark, small_dir)
+    assert sorted(map(repr, got.select(*expected.columns).collect())) == sorted(
+        map(repr, expected.collect()))
+
+    counts, progress = os.path.join(scratch, "counts"), os.path.join(scratch, "counts-progress")
+    for step in (0, 1):
+        streams = {}
+        for fmt in ("csv", "json"):
+            landing = os.path.join(scratch, f"lines-{fmt}")
+            _land(feed_lines(spark, small_dir, fmt), "landed_tm", landing, step, 1, 2)
+            streams[fmt] = stream_feed_lines(spark, _files(landing), 1)
+        run_until_caught_up(fd.reject_counts_stream(streams, counts, progress))
+    got = {(r["feed"], r["reject_reason"]): r["bad_lines"]
+           for r in read_table(spark, counts).collect()}
+    bad = classify_bad_records(spark, small_dir).groupBy("feed", "reject_reason").count()
+    assert got == {(r["feed"], r["reject_reason"]): r["count"] for r in bad.collect()}

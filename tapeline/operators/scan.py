@@ -194,6 +194,10 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], values: list[str
     order_fields = [F.col("_pos").alias("_o0"), rank_field(seq, True).alias("_o1")]
     for i, (name, greater) in enumerate(tiebreak):
         if right.schema[name].dataType.simpleString() == "string":
+            # Text cannot be negated: it ranks as is, which suits only one preference.
+            if greater == forward:
+                raise ValueError(f"text tiebreak {name!r} must prefer the "
+                                 f"{'smaller' if forward else 'greater'} value here")
             order_fields.append(F.col(name).alias(f"_o{i + 2}"))
         else:
             order_fields.append(rank_field(name, greater).alias(f"_o{i + 2}"))

@@ -114,47 +114,74 @@ def time_position(time: str, resolution: str = "us") -> Column:
     return micros
 
 
+def _dividing_width(window_us: int, bucket_us: int) -> tuple[int, int]:
+    """The bucket count ``k`` per window and width ``window_us // k``, no wider than asked."""
+    k = max(1, -(-window_us // max(1, bucket_us)))
+    while window_us % k:
+        k += 1
+    return k, window_us // k
+
+
 def moving_average(trades: DataFrame, by: list[str], time: str = "event_tm",
-                   seq: str = "event_seq_nb", value: str = "trade_pr", window_seconds: int = 1800,
+                   value: str = "trade_pr", window_seconds: int = 1800,
                    resolution: str = "us", out: str = "mov_avg_pr",
                    bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add the mean of ``value`` over ``[t - window, t]`` within each ``by`` group.
 
     Both ends are inclusive and rows at the same position see each other.
-    ``resolution='s'`` floors times to whole seconds first. Rows must be unique
-    on ``by + [time, seq]``.
-
-    The mean is a difference of prefix sums, ``(S(t) - S(<t-w)) / (N(t) -
-    N(<t-w))``: each trade contributes a row at ``t`` and a probe at
-    ``t - w`` that sorts before trades at the same position, one
-    :func:`prefix_aggregate` pass evaluates both, and a window on the trade's
-    unique key pairs each trade with its probe. Work is linear, the sums are exact decimals, and
-    no group is processed by one task.
+    ``resolution='s'`` floors times to whole seconds first.
+
+    Time is cut into buckets whose width divides the window exactly
+    (``window = k * width``), so ``t - window`` always falls in the bucket
+    ``k`` before ``t``'s. Each trade is sent to its own bucket and, as a halo
+    row, to the bucket ``k`` ahead; one window pass over each (group, bucket)
+    then sees everything a trade's mean needs:
+
+    * the bucket's trades at or before ``t`` (a running sum),
+    * the halo trades before ``t - window`` (a running sum with a range
+      offset), to subtract,
+    * the totals of the ``k`` buckets before, from a small per-bucket table.
+
+    One shuffle of two narrow rows per trade, linear work, exact decimal
+    sums, and no group is processed by one task.
     """
-    width = int(window_seconds * MICROS_PER_SECOND)
+    window_us = int(window_seconds * MICROS_PER_SECOND)
+    k, width = _dividing_width(window_us, int(bucket_seconds * MICROS_PER_SECOND))
     pos = time_position(time, resolution)
-    # Each trade emits itself (kind 1, at t) and its probe (kind 0, at t - w);
-    # generating both from one row keeps the input computed once.
+    own = F.floor(pos / F.lit(width)).cast("long")
+    # Each trade goes to its bucket (kind 1) and, as halo, to the bucket k ahead (kind 0).
     emitted = F.explode(F.array(
-        F.struct(F.lit(1).alias("_kind"), pos.alias("_pos")),
-        F.struct(F.lit(0).alias("_kind"), (pos - F.lit(width)).alias("_pos")),
+        F.struct(F.lit(1).alias("_kind"), own.alias(_BUCKET)),
+        F.struct(F.lit(0).alias("_kind"), (own + F.lit(k)).alias(_BUCKET)),
     )).alias("_e")
-    rows = trades.select("*", emitted).select(
-        *trades.columns, "_e._kind", "_e._pos",
-        F.when(F.col("_e._kind") == 1, F.col(value)).alias("_v"))
-    scanned = prefix_aggregate(rows, by, "_pos",
-                               {"_s": ("sum", F.col("_v")), "_n": ("count", F.col("_v"))},
-                               tiebreak=["_kind"], bucket_seconds=bucket_seconds)
-    # Pair each trade with its probe: both carry the trade's unique key.
-    pair = Window.partitionBy(*by, time, seq)
-    probe = F.col("_kind") == 0
-    paired = scanned.select(
+    part = list(by) + [_BUCKET]
+    rows = trades.select("*", pos.alias("_pos"), emitted).select(
+        *trades.columns, "_pos", "_e._kind", F.col(f"_e.{_BUCKET}").alias(_BUCKET)
+    ).repartition(*part)
+    is_trade = F.col("_kind") == 1
+    ordered = Window.partitionBy(*part).orderBy("_pos")
+    upto = ordered.rangeBetween(Window.unboundedPreceding, 0)
+    before = ordered.rangeBetween(Window.unboundedPreceding, -window_us - 1)
+    halo = ~is_trade
+    scanned = rows.select(
         "*",
-        F.max(F.when(probe, F.col("_s"))).over(pair).alias("_s0"),
-        F.max(F.when(probe, F.col("_n"))).over(pair).alias("_n0"),
-    ).where(F.col("_kind") == 1)
-    mean = (F.col("_s") - F.col("_s0")).cast("double") / (F.col("_n") - F.col("_n0"))
-    return paired.select(*trades.columns, mean.alias(out))
+        F.sum(F.when(is_trade, F.col(value))).over(upto).alias("_s_upto"),
+        F.count(F.when(is_trade, 1)).over(upto).alias("_n_upto"),
+        F.sum(F.when(halo, F.col(value))).over(before).alias("_s_before"),
+        F.count(F.when(halo, 1)).over(before).alias("_n_before"),
+    ).where(is_trade)
+    totals = rows.where(is_trade).groupBy(*part).agg(
+        F.sum(value).alias("_s_bucket"), F.count(F.lit(1)).alias("_n_bucket"))
+    previous = (Window.partitionBy(*by).orderBy(_BUCKET)
+                .rangeBetween(-k, -1))
+    between = totals.select(*part, F.sum("_s_bucket").over(previous).alias("_s_mid"),
+                            F.sum("_n_bucket").over(previous).alias("_n_mid"))
+    joined = scanned.join(between, on=part, how="left")
+    zero = F.lit(0)
+    total = (F.coalesce(F.col("_s_mid"), zero) + F.col("_s_upto")
+             - F.coalesce(F.col("_s_before"), zero))
+    count = (F.coalesce(F.col("_n_mid"), zero) + F.col("_n_upto") - F.col("_n_before"))
+    return joined.select(*trades.columns, (total.cast("double") / count).alias(out))
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: list[str], values: list[str],

@@ -13,9 +13,10 @@ aggregate in two levels:
    buckets of a group with a second, tiny window, and joined back.
 
 Only associative aggregates are needed: sums and counts add, maxima and
-minima combine with ``greatest``/``least``. The as-of join, the moving
-average, the carried-forward timeline and the consolidated quote book are all
-built on it.
+minima combine with ``greatest``/``least``. The as-of join, the
+carried-forward timeline and the consolidated quote book are built on it;
+:func:`moving_average` uses the same bucketing with halo rows, so a trade's
+whole window is in its own partition.
 """
 
 from __future__ import annotations

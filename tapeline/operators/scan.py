@@ -129,8 +129,9 @@ def moving_average(trades: DataFrame, by: list[str], time: str = "event_tm",
                    bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add the mean of ``value`` over ``[t - window, t]`` within each ``by`` group.
 
-    Both ends are inclusive and rows at the same position see each other.
-    ``resolution='s'`` floors times to whole seconds first.
+    Both ends are inclusive and rows at the same position see each other;
+    NULL values are left out of the mean. ``resolution='s'`` floors times to
+    whole seconds first.
 
     Time is cut into buckets whose width divides the window exactly
     (``window = k * width``), so ``t - window`` always falls in the bucket
@@ -167,12 +168,12 @@ def moving_average(trades: DataFrame, by: list[str], time: str = "event_tm",
     scanned = rows.select(
         "*",
         F.sum(F.when(is_trade, F.col(value))).over(upto).alias("_s_upto"),
-        F.count(F.when(is_trade, 1)).over(upto).alias("_n_upto"),
+        F.count(F.when(is_trade, F.col(value))).over(upto).alias("_n_upto"),
         F.sum(F.when(halo, F.col(value))).over(before).alias("_s_before"),
-        F.count(F.when(halo, 1)).over(before).alias("_n_before"),
+        F.count(F.when(halo, F.col(value))).over(before).alias("_n_before"),
     ).where(is_trade)
     totals = rows.where(is_trade).groupBy(*part).agg(
-        F.sum(value).alias("_s_bucket"), F.count(F.lit(1)).alias("_n_bucket"))
+        F.sum(value).alias("_s_bucket"), F.count(value).alias("_n_bucket"))
     previous = (Window.partitionBy(*by).orderBy(_BUCKET)
                 .rangeBetween(-k, -1))
     between = totals.select(*part, F.sum("_s_bucket").over(previous).alias("_s_mid"),

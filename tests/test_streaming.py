@@ -152,3 +152,14 @@ def test_quote_enrichment_and_reject_counts_resume(spark, small_dir, scratch):
            for r in read_table(spark, counts).collect()}
     bad = classify_bad_records(spark, small_dir).groupBy("feed", "reject_reason").count()
     assert got == {(r["feed"], r["reject_reason"]): r["count"] for r in bad.collect()}
+
+
+def test_dedup_resumes_without_repeating_events(spark, small_dir, scratch):
+    events = tick_events(spark, small_dir)
+    out, progress = os.path.join(scratch, "distinct"), os.path.join(scratch, "progress")
+    _resume(spark, events, scratch, lambda s: ev.dedup_stream(s, out, progress))
+    cols = loads.EVENT_FIELDS + ["partition"]
+    want = events.where(F.col("partition").isin("T", "Q")).select(*cols).distinct()
+    got = read_table(spark, out).select(*cols)
+    assert got.count() == want.count()
+    assert got.subtract(want).count() == 0 and want.subtract(got).count() == 0

@@ -48,3 +48,8 @@ def test_one_day_load_reads_two_days_of_events(spark, small_dir):
     plan = _plan(loads.enriched_for_dates(
         market.tick_events(spark, small_dir), "2024-03-06", "2024-03-06"))
     assert "PushedFilters" in plan and "trade_dt" in plan.split("PushedFilters")[1][:300]
+
+
+def test_small_close_table_is_broadcast(spark, small_dir):
+    plan = _plan(market.quote_prior_close(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

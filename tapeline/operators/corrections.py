@@ -75,25 +75,32 @@ def corrected_quotes(events: DataFrame, key: list[str] = RECORD_KEY,
                          for c in QUOTE_TABLE_FIELDS])
 
 
-def _as_events(df: DataFrame, rec_type: str) -> DataFrame:
-    """Corrected rows in the 13-column event layout, the other payload NULL."""
-    payload = TRADE_PAYLOAD if rec_type == "T" else QUOTE_PAYLOAD
-    cols = []
-    for c in EVENT_FIELDS:
-        if c == "rec_type":
-            cols.append(F.lit(rec_type).alias(c))
-        elif c in TRADE_PAYLOAD + QUOTE_PAYLOAD and c not in payload:
-            cols.append(F.lit(None).cast(EVENT_TYPES[c]).alias(c))
-        else:
-            cols.append(F.col(c))
-    return df.select(*cols)
-
-
-def corrected_records(events: DataFrame) -> DataFrame:
-    """Corrected trades and quotes in one 13-column event table, ``rec_type`` from the partition."""
-    trades = _as_events(corrected_trades(events), "T")
-    quotes = _as_events(corrected_quotes(events), "Q")
-    return trades.unionByName(quotes)
+def accepted_records(events: DataFrame) -> DataFrame:
+    """Accepted trades and quotes with a full record key and their prices, all versions kept.
+
+    Returns the 13 event columns with ``rec_type`` taken from ``partition``.
+    """
+    priced = ((F.col("partition") == "T") & F.col("trade_pr").isNotNull()) | (
+        (F.col("partition") == "Q") & F.col("bid_pr").isNotNull() & F.col("ask_pr").isNotNull())
+    rows = events.where(F.col("partition").isin("T", "Q") & _not_null(RECORD_KEY) & priced)
+    return rows.select(*[F.col("partition").alias(c) if c == "rec_type" else F.col(c)
+                         for c in EVENT_FIELDS])
+
+
+def correct_records(records: DataFrame) -> DataFrame:
+    """Latest version per (record type, record key), in the 13-column event layout.
+
+    The other type's payload is set NULL, so trades and quotes share one
+    table. Applying it again changes nothing, which makes merges idempotent.
+    """
+    trades = latest_version(records.where(F.col("rec_type") == "T"), RECORD_KEY, TRADE_TIEBREAK)
+    quotes = latest_version(records.where(F.col("rec_type") == "Q"), RECORD_KEY, QUOTE_TIEBREAK)
+
+    def layout(df: DataFrame, keep: list[str]) -> DataFrame:
+        return df.select(*[F.col(c) if c not in TRADE_PAYLOAD + QUOTE_PAYLOAD or c in keep
+                           else F.lit(None).cast(EVENT_TYPES[c]).alias(c) for c in EVENT_FIELDS])
+
+    return layout(trades, TRADE_PAYLOAD).unionByName(layout(quotes, QUOTE_PAYLOAD))
 
 
 def latest_versions_keep_ties(events: DataFrame) -> DataFrame:

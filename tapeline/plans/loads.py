@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.operators.analytics import quote_analytics, trade_moving_average
-from tapeline.operators.corrections import corrected_quotes, corrected_trades, latest_version
+from tapeline.operators.corrections import (
+    accepted_records, correct_records, corrected_quotes, corrected_trades,
+)
 from tapeline.operators.decode import ingest_lines
 from tapeline.plans.tables import feed_lines, tick_events
 from tapeline.schema import (
-    ACCEPTED_FIELDS, ENRICHED_QUOTE_FIELDS, EVENT_FIELDS, EVENT_TYPES, QUOTE_PAYLOAD,
-    QUOTE_TABLE_FIELDS, QUOTE_TIEBREAK, RECORD_KEY, TRADE_PAYLOAD, TRADE_TABLE_FIELDS,
-    TRADE_TIEBREAK,
+    ACCEPTED_FIELDS, ENRICHED_QUOTE_FIELDS, EVENT_FIELDS, QUOTE_TABLE_FIELDS, TRADE_TABLE_FIELDS,
 )
 from tapeline.sources.store import (
     cut_lineage, read_staged, read_table, scratch_path, stage_table, unique_table_name,
@@ -196,29 +196,6 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DA
 # --- merges of late corrections ---------------------------------------------------------
 
 
-def _records(events: DataFrame) -> DataFrame:
-    """Accepted T and Q rows with a full key and price, in the 13-column layout."""
-    cond = F.col("partition").isin("T", "Q")
-    for c in RECORD_KEY:
-        cond = cond & F.col(c).isNotNull()
-    priced = ((F.col("partition") == "T") & F.col("trade_pr").isNotNull()) | (
-        (F.col("partition") == "Q") & F.col("bid_pr").isNotNull() & F.col("ask_pr").isNotNull())
-    return events.where(cond & priced).select(
-        *[F.col("partition").alias(c) if c == "rec_type" else F.col(c) for c in EVENT_FIELDS])
-
-
-def correct_records(records: DataFrame) -> DataFrame:
-    """Latest version per (record type, record key); the other type's payload set NULL."""
-    trades = latest_version(records.where(F.col("rec_type") == "T"), RECORD_KEY, TRADE_TIEBREAK)
-    quotes = latest_version(records.where(F.col("rec_type") == "Q"), RECORD_KEY, QUOTE_TIEBREAK)
-
-    def layout(df: DataFrame, keep: list[str]) -> DataFrame:
-        return df.select(*[F.col(c) if c not in TRADE_PAYLOAD + QUOTE_PAYLOAD or c in keep
-                           else F.lit(None).cast(EVENT_TYPES[c]).alias(c) for c in EVENT_FIELDS])
-
-    return layout(trades, TRADE_PAYLOAD).unionByName(layout(quotes, QUOTE_PAYLOAD))
-
-
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when nothing has been published there yet."""
     try:
@@ -256,7 +233,7 @@ def merge_late_corrections(spark: SparkSession, data_dir: str, cutoff: str = DEF
     read back, one row per record.
     """
     root = out or scratch_path(spark, "records")
-    records = _records(tick_events(spark, data_dir))
+    records = accepted_records(tick_events(spark, data_dir))
     before = F.col("arrival_tm") < F.lit(cutoff).cast("timestamp_ntz")
     early = records.where(before)
     batch = records.where(~before | F.col("arrival_tm").isNull())
@@ -327,5 +304,5 @@ def restate_after_late_corrections(spark: SparkSession, data_dir: str,
 __all__ = [
     "eod_load_trades", "eod_load_quotes", "write_daily_partitions", "analytical_load",
     "analytical_backfill_range", "stage_moving_average_table", "daily_run",
-    "merge_late_corrections", "restate_after_late_corrections", "merge_batch", "correct_records",
+    "merge_late_corrections", "restate_after_late_corrections", "merge_batch",
 ]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.operators.analytics import quote_analytics, trade_moving_average
+from tapeline.operators.corrections import accepted_records
 from tapeline.operators.market import minute_bars
 from tapeline.plans.loads import merge_batch, publish_enriched, read_existing
 from tapeline.schema import (
@@ -22,17 +23,6 @@ from tapeline.schema import (
 from tapeline.sources.store import write_daily
 
 
-def accepted_records(events: DataFrame) -> DataFrame:
-    """Accepted T and Q rows with a full key and price; ``rec_type`` from the partition."""
-    cond = F.col("partition").isin("T", "Q")
-    for c in RECORD_KEY:
-        cond = cond & F.col(c).isNotNull()
-    priced = ((F.col("partition") == "T") & F.col("trade_pr").isNotNull()) | (
-        (F.col("partition") == "Q") & F.col("bid_pr").isNotNull() & F.col("ask_pr").isNotNull())
-    return events.where(cond & priced).select(
-        *[F.col("partition").alias(c) if c == "rec_type" else F.col(c) for c in EVENT_FIELDS])
-
-
 def _start(df: DataFrame, write, checkpoint: str, available_now: bool, mode: str = "append"):
     writer = (df.writeStream.outputMode(mode).foreachBatch(write)
               .option("checkpointLocation", checkpoint))

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tapeline.operators.corrections import corrected_trades
+from tapeline.operators.corrections import accepted_records, corrected_trades
 from tapeline.plans import feeds, loads
 from tapeline.plans.tables import tick_events
 from tapeline.sources.store import read_table
@@ -44,7 +44,7 @@ def test_ingest_rerun_replaces_only_its_batch(spark, small_dir, scratch):
 def test_merging_the_same_batch_twice_changes_nothing(spark, small_dir, scratch):
     root = os.path.join(scratch, "records")
     merged = _rows(loads.merge_late_corrections(spark, small_dir, out=root))
-    records = loads._records(tick_events(spark, small_dir))
+    records = accepted_records(tick_events(spark, small_dir))
     late = records.where(F.col("arrival_tm") >= F.lit(loads.DEFAULT_CUTOFF).cast("timestamp_ntz"))
     loads.merge_batch(spark, late.where(F.col("rec_type") == "T"), f"{root}/trades")
     loads.merge_batch(spark, late.where(F.col("rec_type") == "Q"), f"{root}/quotes")

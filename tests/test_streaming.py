@@ -3,6 +3,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tapeline.operators.corrections import accepted_records, correct_records
 from tapeline.plans import loads
 from tapeline.plans.feeds import merged_feed_events
 from tapeline.plans.tables import feed_lines, tick_events
@@ -39,7 +40,7 @@ def test_correction_upsert_resumes_after_stop(spark, small_dir, scratch):
     run_until_caught_up(ev.correction_upsert_stream(
         stream_events(spark, _files(landing), 1), trades, quotes, ckpt))
     stored = read_table(spark, trades).unionByName(read_table(spark, quotes))
-    expected = loads.correct_records(loads._records(events))
+    expected = correct_records(accepted_records(events))
     cols = loads.EVENT_FIELDS
     assert sorted(map(tuple, stored.select(*cols).collect())) == sorted(
         map(tuple, expected.select(*cols).collect()))

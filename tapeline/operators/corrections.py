@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.schema import (
-    EVENT_FIELDS, EVENT_TYPES, QUOTE_PAYLOAD, QUOTE_TABLE_FIELDS, QUOTE_TIEBREAK, RECORD_KEY, TRADE_PAYLOAD,
-    TRADE_TABLE_FIELDS, TRADE_TIEBREAK,
+    EVENT_FIELDS, EVENT_TYPES, QUOTE_PAYLOAD, QUOTE_TABLE_FIELDS, QUOTE_TIEBREAK, RECORD_KEY,
+    TRADE_PAYLOAD, TRADE_TABLE_FIELDS, TRADE_TIEBREAK,
 )
 
 

@@ -296,3 +296,47 @@ def approx_daily_symbol_count(events: DataFrame, rsd: float = 0.01) -> DataFrame
                         & F.col("symbol").isNotNull())
     return rows.groupBy("trade_dt", "exchange").agg(
         F.approx_count_distinct("symbol", rsd).cast("double").alias("approx_symbols"))
+
+
+def next_event_time(rows: DataFrame, by: list[str],
+                    bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``next_event_tm``: the time of the next row of the group in ``(event_tm, event_seq_nb)``.
+
+    NULL for the group's last row. Each row is scanned twice, as a source and
+    as a probe sorted just before its own source, so a probe sees every later
+    row but not itself; the scan runs backwards in time over buckets.
+    """
+    emitted = F.explode(F.array(F.lit(1), F.lit(0))).alias("_kind")
+    staged = rows.select("*", emitted).withColumns({
+        "_pos": time_position("event_tm"), "_neg_seq": -F.col("event_seq_nb")})
+    source = F.when(F.col("_kind") == 1, F.struct(F.col("_pos"), F.col("event_seq_nb"),
+                                                  F.col("event_tm").alias("tm")))
+    scanned = prefix_aggregate(staged, by, "_pos", {"_next": ("min", source)},
+                               tiebreak=["_neg_seq", "_kind"], descending=True,
+                               bucket_seconds=bucket_seconds)
+    return scanned.where(F.col("_kind") == 0).select(
+        *rows.columns, F.col("_next.tm").alias("next_event_tm"))
+
+
+def quote_time_weighted_spread(quotes: DataFrame,
+                               bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per series day, the bid-ask spread weighted by how long each quote stood.
+
+    A quote stands from its time until the series day's next quote; the last
+    quote of the day has no end and carries no weight. Quotes with ask below
+    bid are left out of the average (their time still ends the quote before).
+    ``standing_seconds`` is the total weight; the average is NULL when it is 0.
+    """
+    timed = next_event_time(quotes, SERIES_DAY, bucket_seconds)
+    seconds = F.timestamp_diff("MICROSECOND", F.col("event_tm"), F.col("next_event_tm")) / F.lit(
+        1_000_000.0)
+    valid = F.col("ask_pr") >= F.col("bid_pr")
+    weight = F.when(valid & F.col("next_event_tm").isNotNull(), seconds)
+    spread = (F.col("ask_pr") - F.col("bid_pr")).cast("double")
+    out = timed.groupBy(*SERIES_DAY).agg(
+        F.count(F.lit(1)).alias("quotes"),
+        F.sum(weight).alias("standing_seconds"),
+        F.sum(weight * spread).alias("_weighted"))
+    return out.select(*SERIES_DAY, "quotes", "standing_seconds", F.when(
+        F.col("standing_seconds") > 0, F.col("_weighted") / F.col("standing_seconds"))
+        .alias("time_weighted_spread"))

@@ -695,3 +695,17 @@ CONFORMED_EVENTS_SQL = f"""
 UNION ALL
 {_conformed(_json_text(), 'json')}
 """
+
+QUOTE_TIME_WEIGHTED_SPREAD_SQL = f"""
+WITH q AS (SELECT *, lead(event_tm) OVER (PARTITION BY trade_dt, symbol, exchange
+                                          ORDER BY event_tm, event_seq_nb) AS next_tm
+           FROM ({CORRECTED_QUOTES_SQL}) c),
+w AS (SELECT *, CASE WHEN ask_pr >= bid_pr AND next_tm IS NOT NULL
+                     THEN epoch_us(next_tm - event_tm) / 1e6 END AS weight
+      FROM q)
+SELECT trade_dt, symbol, exchange, count(*) AS quotes, sum(weight) AS standing_seconds,
+       CASE WHEN sum(weight) > 0
+            THEN sum(weight * CAST(ask_pr - bid_pr AS DOUBLE)) / sum(weight) END
+         AS time_weighted_spread
+FROM w GROUP BY ALL
+"""

@@ -247,3 +247,9 @@ def quote_mid_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars of corrected quotes' mid prices per series, with mean spread."""
     _, quotes = _corrected(spark, data_dir)
     return market.quote_mid_price_bars(quotes)
+
+
+def quote_time_weighted_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series day, the bid-ask spread weighted by how long each corrected quote stood."""
+    _, quotes = _corrected(spark, data_dir)
+    return market.quote_time_weighted_spread(quotes)

@@ -53,6 +53,8 @@ CASES = {
     "correction_audit": (market.correction_audit, sql.CORRECTION_AUDIT_SQL),
     "trade_vs_nbbo": (market.trade_vs_nbbo, sql.TRADE_VS_NBBO_SQL),
     "quote_mid_price_bars": (market.quote_mid_price_bars, sql.QUOTE_MID_PRICE_BARS_SQL),
+    "quote_time_weighted_spread": (market.quote_time_weighted_spread,
+                                   sql.QUOTE_TIME_WEIGHTED_SPREAD_SQL),
     "eod_load_trades": (loads.eod_load_trades, sql.CORRECTED_TRADES_SQL),
     "eod_load_quotes": (loads.eod_load_quotes, sql.CORRECTED_QUOTES_SQL),
     "write_daily_partitions": (loads.write_daily_partitions, sql.PUBLISHED_TRADES_SQL),

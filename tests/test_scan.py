@@ -81,3 +81,16 @@ def test_buckets_sized_by_row_count_match_brute_force(spark):
     for d, sym, ex, t, seq, pr in rows:
         seen = [p for (d2, s2, e2, t2, q2, p) in rows if s2 == sym and t2 <= t]
         assert got[(sym, seq)] == (len(seen), sum(seen), max(seen))
+
+
+def test_next_event_time_matches_brute_force(spark):
+    from tapeline.operators.market import next_event_time
+
+    rows = _series(21, 70)
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = next_event_time(df, ["trade_dt", "symbol", "exchange"], bucket_seconds=13)
+    got = {(r["symbol"], r["event_seq_nb"]): r["next_event_tm"] for r in out.collect()}
+    assert len(got) == len(rows)
+    for d, sym, ex, t, seq, _ in rows:
+        later = [(t2, q2) for (_, s2, _, t2, q2, _) in rows if s2 == sym and (t2, q2) > (t, seq)]
+        assert got[(sym, seq)] == (min(later)[0] if later else None)

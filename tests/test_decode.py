@@ -98,3 +98,31 @@ def test_every_line_gives_one_row(spark, small_dir):
     total = feed_lines(spark, small_dir, "csv").count() + feed_lines(spark, small_dir, "json").count()
     assert routed.count() == total
     assert routed.where(F.col("partition").isin("T", "Q", "B")).count() == total
+
+
+def test_json_text_agrees_with_duckdb_up_to_number_rendering(spark, odd_dir):
+    import duckdb
+
+    from tapeline.plans.feeds import decode_json_events
+    from tapeline.schema import JSON_KEY_TO_FIELD
+
+    cols = ", ".join(f"json_extract_string(j, '$.\"{k}\"') AS {f}"
+                     for k, f in JSON_KEY_TO_FIELD.items())
+    expected = duckdb.connect().execute(f"""
+        SELECT line_id, coalesce(json_type(j) = 'OBJECT', false) AS is_object, {cols}
+        FROM (SELECT *, CASE WHEN json_valid(value) THEN value END::JSON AS j
+              FROM '{odd_dir}/json_lines.parquet')""").df().set_index("line_id")
+    actual = decode_json_events(spark, odd_dir).toPandas().set_index("line_id")
+    assert (expected["is_object"] == actual.loc[expected.index, "is_object"]).all()
+    payload = {"T": ("trade_pr", "trade_size"), "Q": ("bid_pr", "bid_size", "ask_pr", "ask_size")}
+    for line_id, row in actual[actual["is_object"]].iterrows():
+        wanted = expected.loc[line_id]
+        fields = ["trade_dt", "arrival_tm", "rec_type", "symbol", "event_tm", "event_seq_nb",
+                  "exchange", *payload.get(row["rec_type"], ())]
+        for f in fields:
+            a, b = row[f], wanted[f]
+            if a is None or b is None:
+                assert a is None and b is None, (line_id, f, a, b)
+            elif a != b:
+                # Only number tokens may differ, and only in how they are written.
+                assert float(a) == float(b), (line_id, f, a, b)

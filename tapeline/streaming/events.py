@@ -10,7 +10,7 @@ tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.operators.analytics import quote_analytics, trade_moving_average
@@ -23,6 +23,19 @@ from tapeline.schema import (
 from tapeline.sources.store import write_daily
 
 
+def _per_batch(work):
+    """A ``foreachBatch`` writer that keeps the micro-batch cached while ``work`` reuses it."""
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        try:
+            work(batch)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def _start(df: DataFrame, write, checkpoint: str, available_now: bool, mode: str = "append"):
     writer = (df.writeStream.outputMode(mode).foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -85,31 +98,29 @@ def correction_upsert_stream(events: DataFrame, trades_table: str, quotes_table:
     """
     records = accepted_records(events)
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        merge_batch(spark, batch.where(F.col("rec_type") == "T"), trades_table)
-        merge_batch(spark, batch.where(F.col("rec_type") == "Q"), quotes_table)
-        batch.unpersist()
+    def work(batch: DataFrame) -> None:
+        merge_batch(batch.sparkSession, batch.where(F.col("rec_type") == "T"), trades_table)
+        merge_batch(batch.sparkSession, batch.where(F.col("rec_type") == "Q"), quotes_table)
 
-    return _start(records, write, checkpoint, available_now)
+    return _start(records, _per_batch(work), checkpoint, available_now)
 
 
 def _touched(batch: DataFrame, next_day: bool = False) -> DataFrame:
+    """The trading days in ``batch`` (and each following day with ``next_day``)."""
     days = batch.select("trade_dt").distinct()
     if next_day:
         days = days.union(days.select(F.date_add("trade_dt", 1).alias("trade_dt"))).distinct()
     return days
 
 
-def _recompute(spark: SparkSession, batch: DataFrame, trades_table: str, out: str,
-               derive, next_day: bool = False) -> None:
+def _recompute(batch: DataFrame, trades_table: str, out: str, derive) -> None:
     """Merge the batch's trades, then rebuild ``out`` for the days the batch touched."""
+    spark = batch.sparkSession
     merge_batch(spark, batch, trades_table)
     existing = read_existing(spark, trades_table)
     if existing is None:
         return
-    trades = existing.join(_touched(batch, next_day), "trade_dt", "left_semi")
+    trades = existing.join(_touched(batch), "trade_dt", "left_semi")
     write_daily(derive(trades.select(*TRADE_TABLE_FIELDS)), out)
 
 
@@ -118,12 +129,10 @@ def minute_bars_stream(events: DataFrame, trades_table: str, out: str, checkpoin
     """One-minute bars kept current; late trades and corrections revise their bars."""
     trades = accepted_records(events).where(F.col("rec_type") == "T")
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        _recompute(batch.sparkSession, batch, trades_table, out, minute_bars)
-        batch.unpersist()
+    def work(batch: DataFrame) -> None:
+        _recompute(batch, trades_table, out, minute_bars)
 
-    return _start(trades, write, checkpoint, available_now)
+    return _start(trades, _per_batch(work), checkpoint, available_now)
 
 
 def moving_average_stream(events: DataFrame, trades_table: str, out: str, checkpoint: str,
@@ -134,12 +143,10 @@ def moving_average_stream(events: DataFrame, trades_table: str, out: str, checkp
     def averages(t: DataFrame) -> DataFrame:
         return trade_moving_average(t).select(*RECORD_KEY, "trade_pr", "mov_avg_pr")
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        _recompute(batch.sparkSession, batch, trades_table, out, averages)
-        batch.unpersist()
+    def work(batch: DataFrame) -> None:
+        _recompute(batch, trades_table, out, averages)
 
-    return _start(trades, write, checkpoint, available_now)
+    return _start(trades, _per_batch(work), checkpoint, available_now)
 
 
 def quote_enrichment_stream(events: DataFrame, trades_table: str, quotes_table: str, out: str,
@@ -152,9 +159,8 @@ def quote_enrichment_stream(events: DataFrame, trades_table: str, quotes_table:
     """
     records = accepted_records(events)
 
-    def write(batch: DataFrame, epoch: int) -> None:
+    def work(batch: DataFrame) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
         trades_batch = batch.where(F.col("rec_type") == "T")
         merge_batch(spark, trades_batch, trades_table)
         merge_batch(spark, batch.where(F.col("rec_type") == "Q"), quotes_table)
@@ -170,6 +176,5 @@ def quote_enrichment_stream(events: DataFrame, trades_table: str, quotes_table:
             close_trades = trade_rows.join(earlier, "trade_dt", "left_semi")
             day_quotes = quotes.select(*QUOTE_TABLE_FIELDS).join(days, "trade_dt", "left_semi")
             publish_enriched(quote_analytics(day_trades, day_quotes, close_trades=close_trades), out)
-        batch.unpersist()
 
-    return _start(records, write, checkpoint, available_now)
+    return _start(records, _per_batch(work), checkpoint, available_now)

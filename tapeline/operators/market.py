@@ -208,9 +208,11 @@ def _quote_book(quotes: DataFrame, probes: DataFrame | None, exchanges: list[str
                                 allowMissingColumns=True)
     rows = rows.withColumn("_pos", time_position("event_tm"))
     measures = {}
-    for i, code in enumerate(exchanges):
-        standing = F.when(~F.col("_probe") & (F.col("exchange") == F.lit(code)), F.struct(
-            F.col("_pos"), F.col("event_seq_nb"), F.lit(code).alias("ex"), F.col("bid_pr"),
+    # With no quotes at all, one column that never matches keeps the book typed.
+    for i, code in enumerate(exchanges or [None]):
+        matches = F.lit(False) if code is None else F.col("exchange") == F.lit(code)
+        standing = F.when(~F.col("_probe") & matches, F.struct(
+            F.col("_pos"), F.col("event_seq_nb"), F.lit(code or "").alias("ex"), F.col("bid_pr"),
             F.col("bid_size"), F.col("ask_pr"), F.col("ask_size")))
         measures[f"_book{i}"] = ("max", standing)
     scanned = prefix_aggregate(rows, ["trade_dt", "symbol"], "_pos", measures,

@@ -95,3 +95,15 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert other == base
+
+
+def test_quote_book_on_empty_input(spark, small_dir):
+    from tapeline.operators import market
+
+    events = tick_events(spark, small_dir)
+    none = corrected_quotes(events).limit(0)
+    assert market.national_best_bid_offer(none).count() == 0
+    trades = corrected_trades(events)
+    out = market.trade_vs_nbbo(trades, none).collect()
+    assert len(out) == trades.count()
+    assert all(r["n_exchanges"] == 0 and r["position"] is None for r in out)

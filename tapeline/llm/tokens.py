@@ -2,8 +2,10 @@
 
 Most words of a corpus repeat, so each task remembers the ids of the words it
 has met and asks the library only for new ones. This is exact for tokenizers
-that never join characters across the start of a space: the text is cut only
-before a space that follows a character other than white space.
+that never join characters across the start of a space, nor a letter with the
+full stop or comma after it: the text is cut only before a space that follows
+another character than white space, and between a letter or digit and one of
+these two marks.
 """
 
 from __future__ import annotations
@@ -14,14 +16,15 @@ from array import array
 from collections.abc import Iterator
 
 _CUT = re.compile(r"(?<=\S)(?= )")
-_SPACE_BEFORE_SPACE = re.compile(r"\s ")
+#: Where a space or mark does not follow a word, only ``_CUT`` is safe.
+_UNSAFE = re.compile(r"\s |[\W_][.,]|\0")
 
 
 class WordCache:
     """Encodes texts as little-endian unsigned 32-bit ids."""
 
-    #: Words remembered at most, about 100 MB; then the cache starts anew.
-    WORDS = 400_000
+    #: Words remembered at most, about 200 MB. Frequent words come early, so they stay.
+    WORDS = 1_200_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -29,24 +32,27 @@ class WordCache:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # in a text they are ordinary characters
+        self.ignores_case = "Lowercase" in str(self.tokenizer.normalizer)
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, without added special tokens."""
-        if len(self.known) > self.WORDS:
-            self.known = {}
         known = self.known
-        cut = [_CUT.split(t) if _SPACE_BEFORE_SPACE.search(t) else self._words(t) for t in texts]
+        cut = [self._words(t) for t in texts]
         new = [w for w in set().union(*cut) if w not in known]
         for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
             known[word] = array("I", found.ids).tobytes()
-        for words in cut:
-            yield b"".join(map(known.__getitem__, words))
-
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        first, *rest = text.split(" ")
-        return [first, *[" " + w for w in rest]]
+        yield from [b"".join(map(known.__getitem__, words)) for words in cut]
+        if len(known) > self.WORDS:
+            for word in new:
+                del known[word]
+
+    def _words(self, text: str) -> list[str]:
+        if self.ignores_case and "\u03a3" not in text:  # a final capital sigma has two lower cases
+            text = text.lower()
+        if _UNSAFE.search(text):
+            return _CUT.split(text)
+        return text.replace(" ", "\0 ").replace(".", "\0.").replace(",", "\0,").split("\0")
 
 
 _caches: dict[str, WordCache] = {}

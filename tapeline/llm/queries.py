@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.llm import (mixing, near_duplicates, packing, quality, secret_scan, token_files, warc)
+from tapeline.llm import (exact_search, main_text, mixing, near_duplicates, packing, quality,
+                          secret_scan, token_files, toxicity, warc)
 from tapeline.llm.storage import Workspace
 from tapeline.llm.tokens import tokenizer_file
 
@@ -77,3 +78,28 @@ def pack(docs: DataFrame) -> DataFrame:
     work = Workspace(docs.sparkSession, "packing")
     kept = work.keep(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
     return packing.place_pieces(kept)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others."""
+    vectors = exact_search.whole_components(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return exact_search.top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    texts = main_text.extract_main_text(pages, main_text.learn_weights(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document; a quarter of the labels is held out from learning."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.expr("coalesce(crc32(CAST(CAST(doc_id AS string) AS binary)) % 4 = 2, false)")
+    model = toxicity.character_model(docs)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    words = toxicity.telling_words(docs, labels, model)
+    return (docs.select("doc_id", held_out.alias("held_out"),
+                        toxicity.toxicity(docs["text"], words, model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))

@@ -7,8 +7,9 @@ byte in a table of 256 rows and so finds where all ranks begin without a loop.
 
 A file holds one document after another: four signed 64-bit integers (document
 id, 1 if there is one or 0 for NULL, number of ids, number of data bytes), then
-the control bytes and the data bytes. All integers are little-endian. Files
-follow each other in the order of document ids, as the manifest lists them.
+the control bytes and the data bytes. The last control byte is filled up with
+rank 0. All integers are little-endian. Files follow each other in the order of
+document ids, as the manifest lists them.
 """
 
 from __future__ import annotations
@@ -29,20 +30,23 @@ from tapeline.llm.tokens import token_ids
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 #: Document id, whether there is one, ids and data bytes.
 HEADER = "<4q"
+#: Documents that are coded at once.
+ROWS = 500
 #: Ids that a reader passes on at once.
 BATCH_IDS = 1 << 20
 MANIFEST = "file string, part int, documents long, ids long, bytes long"
 
 
-def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned 32-bit ranks."""
+def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes, np.ndarray]:
+    """Control bytes and data bytes of unsigned 32-bit ranks, a multiple of four of them.
+
+    Also returns where the data of each control byte ends.
+    """
     ranks = np.ascontiguousarray(ranks, "<u4")
-    extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    codes = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
-    codes[:len(ranks)] = extra
-    control = codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)
-    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    return control.sum(axis=1, dtype=np.uint8).tobytes(), data.tobytes()
+    extra = ((ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)).reshape(-1, 4)
+    control = (extra << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
+    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra.reshape(-1, 1)]
+    return control.tobytes(), data.tobytes(), np.cumsum(LENGTHS[control].sum(axis=1))
 
 
 def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
@@ -58,30 +62,43 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``(doc_id, ids)``: unsigned 32-bit ids of each whole text and the end id."""
+    """``(doc_id, ids, id_counts)``: unsigned 32-bit ids of each whole text and the end id.
+
+    One row in each batch has ``id_counts``: how often every id occurs in the
+    batch, as 64-bit integers. It saves a second pass over all ids.
+    """
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = [i + end for i in token_ids((t.as_py() for t in batch.column(1)), tokenizer)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            total = np.zeros(0, np.int64)
+            for i in range(0, len(ids), ROWS):
+                total = _sum(total, np.bincount(np.frombuffer(b"".join(ids[i:i + ROWS]), "<u4")))
+            counts = [total.astype("<i8").tobytes()] + [None] * (len(ids) - 1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(ids, pa.binary()), pa.array(counts[:len(ids)], pa.binary())],
+                ["doc_id", "ids", "id_counts"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        encode, "doc_id long, ids binary, id_counts binary")
+
+
+def _sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    size = max(len(a), len(b))
+    return np.pad(a, (0, size - len(a))) + np.pad(b, (0, size - len(b)))
 
 
 def frequency_ranks(tokens: DataFrame) -> np.ndarray:
     """Ids from the most to the least frequent, ties by id; one entry per id in use."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), "<u4"), minlength=len(total))
-                found[:len(total)] += total
-                total = found
+        for found in (np.frombuffer(c.as_py(), "<i8") for batch in batches for c in batch.column(0)):
+            total = _sum(total, found)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    rows = (tokens.select("ids").mapInArrow(count, "id long, n long")
+    rows = (tokens.select("id_counts").where("id_counts IS NOT NULL").mapInArrow(count, "id long, n long")
             .groupBy("id").agg(F.sum("n").alias("n")).collect())  # at most the vocabulary
     return np.array([r[0] for r in sorted(rows, key=lambda r: (-r[1], r[0]))], np.uint32)
 
@@ -96,14 +113,22 @@ def write_token_files(tokens: DataFrame, vocabulary: np.ndarray, folder: str) ->
     ranks = np.zeros(int(vocabulary.max(initial=0)) + 1, np.uint32)
     ranks[vocabulary] = np.arange(len(vocabulary), dtype=np.uint32)
 
+    fill = [int(vocabulary[0] if len(vocabulary) else 0).to_bytes(4, "little") * n for n in range(4)]
+
     def compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            coded = []
-            for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = np.frombuffer(ids.as_py(), "<u4")
-                control, data = encode_ranks(ranks[found])
-                header = struct.pack(HEADER, doc or 0, doc is not None, len(found), len(data))
-                coded.append(header + control + data)
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
+            # These documents are coded at once, each filled up with rank 0 to whole control bytes.
+            ids = batch.column(1).to_pylist()
+            sizes = [len(i) // 4 for i in ids]
+            found = np.frombuffer(b"".join(i + fill[-n % 4] for i, n in zip(ids, sizes)), "<u4")
+            control, data, ends = encode_ranks(ranks[found])
+            coded, at, start = [], 0, 0
+            for doc, n in zip(batch.column(0).to_pylist(), sizes):
+                to = at - (-n // 4)
+                end = int(ends[to - 1]) if to else 0
+                coded.append(struct.pack(HEADER, doc or 0, doc is not None, n, end - start)
+                             + control[at:to] + data[start:end])
+                at, start = to, end
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(coded, pa.binary())], ["doc_id", "coded"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 _CUT = re.compile(r"(?<=\S)(?= )")
 #: Where a space or mark does not follow a word, only ``_CUT`` is safe.
@@ -39,7 +40,7 @@ class WordCache:
         """The ids of each text, without added special tokens."""
         known = self.known
         cut = [self._words(t) for t in texts]
-        new = [w for w in set().union(*cut) if w not in known]
+        new = list(set(filterfalse(known.__contains__, chain.from_iterable(cut))))
         for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
             known[word] = array("I", found.ids).tobytes()
         yield from [b"".join(map(known.__getitem__, words)) for words in cut]

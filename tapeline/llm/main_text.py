@@ -95,8 +95,10 @@ def learn_weights(pages: DataFrame, sample: int = 2_000) -> dict[str, float]:
                                              for c in (inside, outside, seen))],
             ["key", "inside", "outside", "pages"])
 
-    labelled = (pages.where(F.lower("html").contains("<article")).select("html", F.xxhash64("html").alias("h"))
-                .orderBy("h").limit(sample).select("html"))
+    labelled = (pages.where(F.lower("html").contains("<article"))
+                .select("html", F.xxhash64("html").alias("h")))
+    last = labelled.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
+    labelled = labelled.where(F.col("h") <= F.lit(last)).select("html").distinct()
     rows = (labelled.mapInArrow(count, "key string, inside long, outside long, pages long")
             .groupBy("key").agg(F.sum("inside"), F.sum("outside"), F.sum("pages").alias("n"))
             .where("n >= 5").orderBy(F.desc("n"), "key").limit(10_000).collect())

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tapeline.sources.store import scratch_path
 
@@ -60,6 +61,13 @@ class AtomicFile:
         self.fs.move(self.temporary, self.final)
 
 
+def one_task_per_file(manifest: DataFrame) -> DataFrame:
+    """The rows of a written manifest, each in a partition of its own."""
+    number = F.row_number().over(Window.orderBy("file")) - 1
+    return (manifest.withColumn("_number", number)
+            .repartitionById(max(1, manifest.count()), "_number").drop("_number"))
+
+
 def open_file(folder: str, name: str):
     """Read a committed file as a stream."""
     fs, base = pafs.FileSystem.from_uri(folder)

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.llm.storage import AtomicFile, Workspace, open_file
+from tapeline.llm.storage import AtomicFile, Workspace, one_task_per_file, open_file
 from tapeline.llm.tokens import token_ids
 
 #: Bytes of each of the four ranks that a control byte describes.
@@ -172,8 +172,7 @@ def read_token_files(manifest: DataFrame, vocabulary: np.ndarray, folder: str) -
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.select("file", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("start"))
-    return (files.repartition(max(1, manifest.count()))
-            .mapInArrow(read, "doc_id long, start long, ids binary"))
+    return one_task_per_file(files).mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def _table(rows: list[tuple]) -> pa.RecordBatch:

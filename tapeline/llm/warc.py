@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tapeline.llm.storage import AtomicFile, Workspace, open_file
+from tapeline.llm.storage import AtomicFile, Workspace, one_task_per_file, open_file
 
 #: Payloads from this size on are written once.
 REVISIT_BYTES = 1_000
@@ -200,7 +200,7 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                         rows = []
                 yield _records(rows)
 
-    return manifest.select("file").repartition(max(1, manifest.count())).mapInArrow(read, RECORDS)
+    return one_task_per_file(manifest.select("file")).mapInArrow(read, RECORDS)
 
 
 def _records(rows: list[tuple]) -> pa.RecordBatch:

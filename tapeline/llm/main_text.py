@@ -36,7 +36,7 @@ ENCLOSING = frozenset("html head title body main article section div nav header
 OTHER = frozenset("head title nav footer aside form dialog menu ad ads advert advertisement banner "
                   "breadcrumb breadcrumbs comment comments cookie cookies consent newsletter notice "
                   "notices popup promo related share sharing sidebar social sponsored subscribe".split())
-DEFAULT, REJECTED, TAG = 1.0, -4.0, -0.1
+DEFAULT, REJECTED, TAG = 1.0, -1.0, -0.1
 
 
 def parts(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
@@ -75,7 +75,7 @@ def learn_weights(pages: DataFrame, sample: int = 2_000) -> dict[str, float]:
     """Weights of enclosing elements from pages that mark their article.
 
     The weight is the log odds that a word in the element belongs to the article,
-    between -4 and 1. At most ``sample`` pages are read, those with the lowest
+    between -1 and 1. At most ``sample`` pages are read, those with the lowest
     hashes; elements seen in fewer than five of them get no weight.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

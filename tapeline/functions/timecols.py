@@ -28,4 +28,5 @@ def floor_to_seconds(micros: Column) -> Column:
 def minute_start(c: str | Column) -> Column:
     """The timestamp truncated to its whole minute, keeping the zone-free type."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.date_trunc("minute", col).cast("timestamp_ntz")
+    past = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.extract(F.lit("SECOND"), col))
+    return col - past

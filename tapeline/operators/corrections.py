@@ -124,15 +124,5 @@ def latest_versions_documented_key(events: DataFrame) -> DataFrame:
     quotes = events.where((F.col("partition") == "Q") & _not_null(key + ["bid_pr", "ask_pr"]))
     t = latest_version(trades, key, TRADE_TIEBREAK + ["exchange"])
     q = latest_version(quotes, key, QUOTE_TIEBREAK + ["exchange"])
-    out = []
-    for part, payload in ((t, TRADE_PAYLOAD), (q, QUOTE_PAYLOAD)):
-        cols = []
-        for c in EVENT_FIELDS:
-            if c == "rec_type":
-                cols.append(F.col("partition").alias(c))
-            elif c in TRADE_PAYLOAD + QUOTE_PAYLOAD and c not in payload:
-                cols.append(F.lit(None).cast(part.schema[c].dataType).alias(c))
-            else:
-                cols.append(F.col(c))
-        out.append(part.select(*cols))
-    return out[0].unionByName(out[1])
+    return t.unionByName(q).select(*[F.col("partition").alias(c) if c == "rec_type" else F.col(c)
+                                     for c in EVENT_FIELDS])

@@ -62,20 +62,35 @@ def decode_csv(lines: DataFrame) -> DataFrame:
                         *[cols[name].alias(name) for name in TEXT_FIELDS])
 
 
-_JSON_TEXT_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in JSON_KEY_TO_FIELD]
-    + [T.StructField("_corrupt", T.StringType())]
-)
+_JSON_TEXT_SCHEMA = T.ArrayType(T.StructType(
+    [T.StructField(k, T.StringType()) for k in JSON_KEY_TO_FIELD]))
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _top_level(value: Column) -> Column:
+    """A JSON object without string values, nested objects and arrays.
+
+    Handles nesting up to four levels. Lines without nesting are returned as they are.
+    """
+    text = r'"(?:[^"\\]|\\.)*+"'
+    flat = F.regexp_replace(value, rf"({text}\s*:)|{text}", "$1")
+    flat = F.regexp_replace(flat, r"^\s*\{|\}\s*$", "")
+    for _ in range(4):
+        flat = F.regexp_replace(flat, r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]", "null")
+    return F.when(value.rlike(r"(?s)\{.*[{\[]"), F.concat(flat, F.lit("}"))).otherwise(value)
 
 
 def _literal_number(key: str) -> Column:
-    """The number token of top-level ``key`` exactly as written, or ''.
+    """The number token of top-level ``key`` exactly as written, or NULL.
 
     Spark's JSON readers re-render floats (``12.50`` becomes ``12.5``), so the
-    token is taken from the line itself. A key inside a string value is
-    escaped (``\\"key\\"``) and does not match.
+    token is taken from the line itself; of a repeated key the last one counts,
+    as it does for the reader. A key inside a string value is escaped
+    (``\\"key\\"``) and does not match.
     """
-    return F.regexp_extract(F.col("value"), rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+\-]*)\s*[,}}]', 1)
+    tokens = F.regexp_extract_all(
+        _top_level(F.col("value")), F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+\-]*)\s*(?=[,}}])'), F.lit(1))
+    return F.try_element_at(tokens, F.lit(-1))
 
 
 def decode_json(lines: DataFrame) -> DataFrame:
@@ -87,24 +102,22 @@ def decode_json(lines: DataFrame) -> DataFrame:
     numbers and booleans their literal text; an absent key or a null gives
     NULL. ``event_type`` picks the trade or quote payload keys.
     """
-    parsed = F.from_json(F.col("value"), _JSON_TEXT_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    stage = lines.select("*", parsed.alias("_j"))
+    # Read as the only element of an array, a line with anything after its object is not valid.
+    parsed = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), _JSON_TEXT_SCHEMA, _JSON_OPTIONS)
+    stage = (lines.select("*", parsed.alias("_objects"))
+             .select(*lines.columns, F.when(F.size("_objects") == 1, F.col("_objects")[0]).alias("_j")))
     trimmed = strip_space(F.col("value"))
-    is_object = (
-        trimmed.startswith("{") & trimmed.endswith("}")
-        & F.col("_j").isNotNull()
-        & F.col("_j._corrupt").isNull()
-    )
-    is_object = F.coalesce(is_object, F.lit(False))
+    is_object = F.coalesce(
+        trimmed.startswith("{") & trimmed.endswith("}") & F.col("_j").isNotNull(), F.lit(False))
 
     def key_text(key: str) -> Column:
         # Only floats are re-rendered, so only float-looking text needs the
-        # literal token from the line.
+        # literal token from the line; a number sent as a string has none.
         text = F.col(f"_j.{key}")
         literal = _literal_number(key)
         float_like = text.rlike(r"^-?[0-9][0-9]*[.eE][0-9eE.+\-]*$")
-        return F.when(float_like & (literal != ""), literal).otherwise(text)
+        same = literal.try_cast("double") == text.try_cast("double")
+        return F.when(float_like & same, literal).otherwise(text)
 
     tag = F.col("_j.event_type")
     cols = {}

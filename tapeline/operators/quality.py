@@ -105,7 +105,7 @@ def correction_audit(events: DataFrame) -> DataFrame:
                         F.struct(*[F.col(c) for c in ["arrival_tm"] + QUOTE_TIEBREAK],
                                  price.alias("p")))
     first = F.struct(F.col("arrival_tm").isNull().alias("_no_arrival"), F.col("arrival_tm"),
-                     price.alias("p"))
+                     price.isNull().alias("_no_price"), price.alias("p"))
     key = ["rec_type"] + RECORD_KEY
     out = versions.groupBy(*key).agg(
         F.count(F.lit(1)).alias("versions"),

@@ -346,12 +346,7 @@ QUALIFY arrival_tm = max(arrival_tm) OVER key_w OR max(arrival_tm) OVER key_w IS
 
 LATEST_VERSIONS_DOCUMENTED_KEY_SQL = """
 SELECT trade_dt, arrival_tm, partition AS rec_type, symbol, event_tm, event_seq_nb, exchange,
-       CASE WHEN partition = 'T' THEN trade_pr END AS trade_pr,
-       CASE WHEN partition = 'T' THEN trade_size END AS trade_size,
-       CASE WHEN partition = 'Q' THEN bid_pr END AS bid_pr,
-       CASE WHEN partition = 'Q' THEN bid_size END AS bid_size,
-       CASE WHEN partition = 'Q' THEN ask_pr END AS ask_pr,
-       CASE WHEN partition = 'Q' THEN ask_size END AS ask_size
+       trade_pr, trade_size, bid_pr, bid_size, ask_pr, ask_size
 FROM tick_events
 WHERE trade_dt IS NOT NULL AND symbol IS NOT NULL AND event_tm IS NOT NULL
   AND event_seq_nb IS NOT NULL
@@ -380,7 +375,7 @@ p AS (SELECT *, CASE WHEN rec_type = 'T' THEN trade_pr ELSE bid_pr END AS price,
       FROM v),
 f AS (SELECT * FROM p QUALIFY row_number() OVER (
         PARTITION BY rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb
-        ORDER BY arrival_tm ASC NULLS LAST, price ASC NULLS FIRST) = 1),
+        ORDER BY arrival_tm ASC NULLS LAST, price ASC NULLS LAST) = 1),
 k AS (SELECT * FROM p WHERE priced QUALIFY row_number() OVER (
         PARTITION BY rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb
         ORDER BY arrival_tm DESC NULLS LAST,

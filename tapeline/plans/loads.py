@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +21,11 @@ from tapeline.operators.corrections import (
 from tapeline.operators.decode import ingest_lines
 from tapeline.plans.tables import feed_lines, tick_events
 from tapeline.schema import (
-    ACCEPTED_FIELDS, ENRICHED_QUOTE_FIELDS, EVENT_FIELDS, QUOTE_TABLE_FIELDS, TRADE_TABLE_FIELDS,
+    ACCEPTED_FIELDS, ACCEPTED_SCHEMA, ENRICHED_QUOTE_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA,
+    QUOTE_TABLE_FIELDS, QUOTE_TABLE_SCHEMA, TRADE_TABLE_FIELDS, TRADE_TABLE_SCHEMA,
 )
 from tapeline.sources.store import (
-    cut_lineage, read_staged, read_table, scratch_path, stage_table, unique_table_name,
+    cut_lineage, read_staged, read_table, scratch_path, stage_table, table_exists, unique_table_name,
     write_accepted, write_daily,
 )
 
@@ -57,15 +57,15 @@ def publish_enriched(enriched: DataFrame, path: str) -> None:
 
 
 def read_trades(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path).select(*TRADE_TABLE_FIELDS)
+    return read_table(spark, path, TRADE_TABLE_SCHEMA).select(*TRADE_TABLE_FIELDS)
 
 
 def read_quotes(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path).select(*QUOTE_TABLE_FIELDS)
+    return read_table(spark, path, QUOTE_TABLE_SCHEMA).select(*QUOTE_TABLE_FIELDS)
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path).select(*ENRICHED_QUOTE_FIELDS, "partition_date")
+    return read_table(spark, path, ENRICHED_QUOTE_SCHEMA)
 
 
 def eod_load_trades(spark: SparkSession, data_dir: str, run_date: str | None = None,
@@ -101,11 +101,11 @@ def write_daily_partitions(spark: SparkSession, data_dir: str, redo_date: str =
     trades = corrected_trades(tick_events(spark, data_dir))
     publish_trades(trades, path)
     publish_trades(trades.where(F.col("trade_dt") == _date(redo_date)), path)
-    return read_table(spark, path).select(*TRADE_TABLE_FIELDS, "date")
+    return read_table(spark, path, TRADE_TABLE_SCHEMA)
 
 
 def _require_trades_on(trades: DataFrame, day: str) -> None:
-    if trades.where(F.col("trade_dt") == _date(day)).limit(1).count() == 0:
+    if trades.where(F.col("trade_dt") == _date(day)).isEmpty():
         raise ValueError(f"no trades on {day}: the prior-day close cannot be computed")
 
 
@@ -129,7 +129,7 @@ def analytical_load(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_
     """
     events = tick_events(spark, data_dir)
     prior = _prev_day(run_date)
-    _require_trades_on(corrected_trades(events.where(F.col("trade_dt") == _date(prior))), prior)
+    _require_trades_on(accepted_records(events).where("rec_type = 'T' AND trade_pr IS NOT NULL"), prior)
     path = out or scratch_path(spark, "enriched")
     publish_enriched(enriched_for_dates(events, run_date, run_date), path)
     return read_enriched(spark, path).where(F.col("partition_date") == _date(run_date))
@@ -179,7 +179,7 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DA
         routed = ingest_lines(feed_lines(spark, data_dir, fmt), fmt)
         write_accepted(routed.select("line_id", *ACCEPTED_FIELDS), accepted,
                        f"{fmt}-{run_date.replace('-', '')}")
-    events = read_table(spark, accepted).select(*EVENT_FIELDS, "partition")
+    events = read_table(spark, accepted, ACCEPTED_SCHEMA).select(*EVENT_FIELDS, "partition")
     publish_trades(corrected_trades(events), f"{root}/trades")
     publish_quotes(corrected_quotes(events), f"{root}/quotes")
     trades = read_trades(spark, f"{root}/trades")
@@ -197,11 +197,12 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DA
 
 
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been published there yet."""
-    try:
-        return read_table(spark, path)
-    except AnalysisException:
-        return None
+    """The records published at ``path``, or None when there is no such table yet.
+
+    A table that exists but cannot be read raises, so that a merge never takes
+    its days for empty.
+    """
+    return read_table(spark, path, EVENT_SCHEMA) if table_exists(spark, path) else None
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
@@ -241,8 +242,8 @@ def merge_late_corrections(spark: SparkSession, data_dir: str, cutoff: str = DEF
         table = f"{root}/{'trades' if rec_type == 'T' else 'quotes'}"
         write_daily(correct_records(early.where(F.col("rec_type") == rec_type)), table)
         merge_batch(spark, batch.where(F.col("rec_type") == rec_type), table)
-    trades = read_table(spark, f"{root}/trades").select(*EVENT_FIELDS)
-    quotes = read_table(spark, f"{root}/quotes").select(*EVENT_FIELDS)
+    trades = read_table(spark, f"{root}/trades", EVENT_SCHEMA)
+    quotes = read_table(spark, f"{root}/quotes", EVENT_SCHEMA)
     return trades.unionByName(quotes)
 
 

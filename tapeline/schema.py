@@ -103,8 +103,16 @@ QUOTE_TABLE_FIELDS = [
     "trade_dt", "rec_type", "symbol", "exchange", "event_tm", "event_seq_nb", "arrival_tm",
     "bid_pr", "bid_size", "ask_pr", "ask_size",
 ]
+TRADE_TABLE_SCHEMA = struct_of([(n, EVENT_TYPES[n]) for n in TRADE_TABLE_FIELDS] + [("date", T.DateType())])
+QUOTE_TABLE_SCHEMA = struct_of([(n, EVENT_TYPES[n]) for n in QUOTE_TABLE_FIELDS] + [("date", T.DateType())])
+ACCEPTED_SCHEMA = struct_of(
+    [("line_id", T.LongType())] + [(n, EVENT_TYPES.get(n, T.StringType())) for n in ACCEPTED_FIELDS])
 ENRICHED_QUOTE_FIELDS = [
     "trade_dt", "rec_type", "symbol", "exchange", "event_tm", "event_seq_nb", "close_pr",
     "bid_pr", "bid_size", "ask_pr", "ask_size", "last_trade_pr", "last_mov_avg_pr",
     "bid_pr_mv", "ask_pr_mv",
 ]
+ENRICHED_QUOTE_SCHEMA = struct_of(
+    [(n, EVENT_TYPES.get(n, PRICE)) for n in ENRICHED_QUOTE_FIELDS[:12]]
+    + [("last_mov_avg_pr", T.DoubleType()), ("bid_pr_mv", MOVE), ("ask_pr_mv", MOVE),
+       ("partition_date", T.DateType())])

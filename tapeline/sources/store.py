@@ -35,6 +35,12 @@ def read_day(spark: SparkSession, path: str, date: str, date_col: str = "trade_d
     return read_table(spark, path, schema).where(F.col(date_col) == F.lit(date).cast("date"))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``, on any file system that Spark reads."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def read_accepted(spark: SparkSession, root: str, rec_type: str | None = None) -> DataFrame:
     """The accepted-event store written by :func:`write_accepted`.
 
@@ -53,13 +59,18 @@ def write_accepted(events: DataFrame, root: str, batch_id: str) -> str:
     batch id replaces exactly that batch and no other.
     """
     path = f"{root.rstrip('/')}/batch_id={batch_id}"
-    (events.write.mode("overwrite").partitionBy("partition", "trade_dt").parquet(path))
+    (events.hint("rebalance", "partition", "trade_dt").write.mode("overwrite")
+     .partitionBy("partition", "trade_dt").parquet(path))
     return path
 
 
 def write_daily(df: DataFrame, path: str, date_col: str = "trade_dt") -> None:
-    """Write partitioned by ``date_col``, replacing only the dates present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write partitioned by ``date_col``, replacing only the dates present in ``df``.
+
+    Rows are first brought together by date, so that a date has few files;
+    adaptive execution splits large dates.
+    """
+    (df.hint("rebalance", date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
 
 

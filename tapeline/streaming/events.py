@@ -10,17 +10,20 @@ tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tapeline.operators.analytics import quote_analytics, trade_moving_average
 from tapeline.operators.corrections import accepted_records
 from tapeline.operators.market import minute_bars
 from tapeline.plans.loads import merge_batch, publish_enriched, read_existing
 from tapeline.schema import (
-    EVENT_FIELDS, EVENT_SCHEMA, QUOTE_TABLE_FIELDS, RECORD_KEY, TRADE_TABLE_FIELDS,
+    EVENT_FIELDS, EVENT_SCHEMA, EVENT_TYPES, QUOTE_TABLE_FIELDS, RECORD_KEY, TRADE_TABLE_FIELDS, struct_of,
 )
-from tapeline.sources.store import write_daily
+from tapeline.sources.store import table_exists, write_daily
 
 
 def _per_batch(work):
@@ -44,28 +47,41 @@ def _start(df: DataFrame, write, checkpoint: str, available_now: bool, mode: str
     return writer.start()
 
 
-def dedup_stream(events: DataFrame, out: str, checkpoint: str, late_tolerance: str = "3 days",
-                 available_now: bool = True):
-    """Emit each distinct accepted event once, when first seen.
+DISTINCT_EVENT_FIELDS = EVENT_FIELDS + ["partition"]
+_DISTINCT_SCHEMA = struct_of([(n, EVENT_TYPES.get(n, T.StringType())) for n in DISTINCT_EVENT_FIELDS]
+                             + [("epoch", T.LongType())])
+
+
+def read_distinct(spark: SparkSession, out: str) -> DataFrame:
+    """The events stored by :func:`dedup_stream`, with the ``epoch`` that brought them."""
+    return spark.read.schema(_DISTINCT_SCHEMA).parquet(out)
+
+
+def dedup_stream(events: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Emit each distinct accepted event once, when first seen, however late it arrives.
 
     Rows equal in the 13 event columns and ``partition`` (NULL equal to NULL)
-    are one event; ``batch_id`` is ignored. The arrival-time watermark lets
-    Spark drop the state of events older than ``late_tolerance`` behind the
-    newest arrival, so state stays bounded while the stream runs for months.
-    Output is appended to a Parquet folder with an exactly-once file sink.
+    are one event; ``batch_id`` is ignored. A micro-batch is compared with the
+    stored events of the trading days it touches, and its new events go to a
+    folder of its own under ``out``. A replayed micro-batch ignores and replaces
+    that folder, so output is exactly once.
     """
-    cols = EVENT_FIELDS + ["partition"]
-    # Watermarks need a zoned timestamp; the copy only bounds state and is a
-    # function of arrival_tm, so adding it to the key changes nothing.
-    stamped = (events.where(F.col("partition").isin("T", "Q")).select(*cols)
-               .withColumn("_arrival", F.col("arrival_tm").cast("timestamp")))
-    distinct = (stamped.withWatermark("_arrival", late_tolerance)
-                .dropDuplicates(cols + ["_arrival"]).select(*cols))
-    writer = (distinct.writeStream.format("parquet").option("path", out)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
+    accepted = events.where(F.col("partition").isin("T", "Q")).select(*DISTINCT_EVENT_FIELDS)
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        new = batch.distinct()
+        if table_exists(spark, out):
+            days = batch.select("trade_dt").distinct()
+            stored = (read_distinct(spark, out).where(F.col("epoch") != epoch).alias("s")
+                      .join(days.alias("d"), F.expr("s.trade_dt <=> d.trade_dt"), "left_semi"))
+            same = reduce(lambda a, b: a & b, [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
+                                               for c in DISTINCT_EVENT_FIELDS])
+            new = new.alias("n").join(stored.alias("s"), same, "left_anti")
+        (new.hint("rebalance", "trade_dt").write.mode("overwrite").partitionBy("trade_dt")
+         .parquet(f"{out}/epoch={epoch}"))
+
+    return _start(accepted, write, checkpoint, available_now)
 
 
 def latest_trade_stream(events: DataFrame, out: str, checkpoint: str, available_now: bool = True):

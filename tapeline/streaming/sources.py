@@ -3,24 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tapeline.schema import FEED_LINE_SCHEMA, TICK_EVENT_SCHEMA
 
 
-def stream_feed_lines(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Landed feed lines as a stream, files taken in the order they landed."""
-    reader = spark.readStream.schema(FEED_LINE_SCHEMA)
+def _stream(spark: SparkSession, schema: StructType, folder: str, files_per_trigger: int | None,
+            names: str | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if names:
+        reader = reader.option("pathGlobFilter", names)
     return reader.parquet(folder)
 
 
-def stream_events(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+def stream_feed_lines(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
+                      names: str | None = None) -> DataFrame:
+    """Landed feed lines as a stream, files taken in the order they landed.
+
+    ``names`` is a pattern for the names of the files to read.
+    """
+    return _stream(spark, FEED_LINE_SCHEMA, folder, files_per_trigger, names)
+
+
+def stream_events(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
+                  names: str | None = None) -> DataFrame:
     """Accepted events as a stream, files taken in the order they landed."""
-    reader = spark.readStream.schema(TICK_EVENT_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return _stream(spark, TICK_EVENT_SCHEMA, folder, files_per_trigger, names)
 
 
 def run_until_caught_up(query) -> None:

@@ -37,11 +37,7 @@ def test_decoding_does_not_shuffle(spark, small_dir):
 
     for fmt in ("csv", "json"):
         path = table_path(small_dir, f"{fmt}_lines")
-        as_stored = read_feed_lines(spark, path, spread=False)
-        assert "Exchange" not in _plan(ingest_lines(as_stored, fmt))
-        # A feed in fewer splits than cores is dealt out round-robin before decoding.
-        spread = read_feed_lines(spark, path)
-        assert "RoundRobinPartitioning" in _plan(ingest_lines(spread, fmt))
+        assert "Exchange" not in _plan(ingest_lines(read_feed_lines(spark, path), fmt))
 
 
 def test_one_day_load_reads_two_days_of_events(spark, small_dir):

@@ -65,7 +65,7 @@ def read_quotes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, ENRICHED_QUOTE_SCHEMA)
+    return read_table(spark, path, ENRICHED_QUOTE_SCHEMA).select(*ENRICHED_QUOTE_SCHEMA.names)
 
 
 def eod_load_trades(spark: SparkSession, data_dir: str, run_date: str | None = None,
@@ -101,7 +101,7 @@ def write_daily_partitions(spark: SparkSession, data_dir: str, redo_date: str =
     trades = corrected_trades(tick_events(spark, data_dir))
     publish_trades(trades, path)
     publish_trades(trades.where(F.col("trade_dt") == _date(redo_date)), path)
-    return read_table(spark, path, TRADE_TABLE_SCHEMA)
+    return read_table(spark, path, TRADE_TABLE_SCHEMA).select(*TRADE_TABLE_SCHEMA.names)
 
 
 def _require_trades_on(trades: DataFrame, day: str) -> None:
@@ -242,8 +242,8 @@ def merge_late_corrections(spark: SparkSession, data_dir: str, cutoff: str = DEF
         table = f"{root}/{'trades' if rec_type == 'T' else 'quotes'}"
         write_daily(correct_records(early.where(F.col("rec_type") == rec_type)), table)
         merge_batch(spark, batch.where(F.col("rec_type") == rec_type), table)
-    trades = read_table(spark, f"{root}/trades", EVENT_SCHEMA)
-    quotes = read_table(spark, f"{root}/quotes", EVENT_SCHEMA)
+    trades = read_table(spark, f"{root}/trades", EVENT_SCHEMA).select(*EVENT_FIELDS)
+    quotes = read_table(spark, f"{root}/quotes", EVENT_SCHEMA).select(*EVENT_FIELDS)
     return trades.unionByName(quotes)
 
 

@@ -54,7 +54,7 @@ _DISTINCT_SCHEMA = struct_of([(n, EVENT_TYPES.get(n, T.StringType())) for n in D
 
 def read_distinct(spark: SparkSession, out: str) -> DataFrame:
     """The events stored by :func:`dedup_stream`, with the ``epoch`` that brought them."""
-    return spark.read.schema(_DISTINCT_SCHEMA).parquet(out)
+    return spark.read.schema(_DISTINCT_SCHEMA).parquet(out).select(*_DISTINCT_SCHEMA.names)
 
 
 def dedup_stream(events: DataFrame, out: str, checkpoint: str, available_now: bool = True):

@@ -108,8 +108,12 @@ def write_token_files(tokens: DataFrame, vocabulary: np.ndarray, folder: str) ->
 
     ``vocabulary`` maps ranks to ids. Rows with a NULL ``doc_id`` come first.
     Repeated rows are written as often as they occur. Each task writes one file
-    under a temporary name and renames it when it is complete.
+    under a temporary name and renames it when it is complete. Documents are
+    parted at quantiles of their ids, found first from the ids alone, so that
+    each is coded once.
     """
+    parts = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = np.array(tokens.approxQuantile("doc_id", [i / parts for i in range(parts)], 0.1 / parts))
     ranks = np.zeros(int(vocabulary.max(initial=0)) + 1, np.uint32)
     ranks[vocabulary] = np.arange(len(vocabulary), dtype=np.uint32)
 
@@ -129,13 +133,15 @@ def write_token_files(tokens: DataFrame, vocabulary: np.ndarray, folder: str) ->
                 coded.append(struct.pack(HEADER, doc or 0, doc is not None, n, end - start)
                              + control[at:to] + data[start:end])
                 at, start = to, end
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(coded, pa.binary())], ["doc_id", "coded"])
+            part = np.searchsorted(cuts, batch.column(0).fill_null(-(1 << 63)), "right")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part, pa.int32()), batch.column(0), pa.array(coded, pa.binary())], ["part", "doc_id", "coded"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         file, documents, total = None, 0, 0
         for batch in batches:
-            for coded in batch.column(1):
+            for coded in batch.column(2):
                 file = file or AtomicFile(folder, f"tokens-{part:06d}.bin")
                 file.write(coded.as_py())
                 documents, total = documents + 1, total + struct.unpack_from(HEADER, coded.as_py())[2]
@@ -145,8 +151,8 @@ def write_token_files(tokens: DataFrame, vocabulary: np.ndarray, folder: str) ->
                 [pa.array([file.name]), pa.array([part], pa.int32()), pa.array([documents]),
                  pa.array([total]), pa.array([file.size])], ["file", "part", "documents", "ids", "bytes"])
 
-    return (tokens.select("doc_id", "ids").mapInArrow(compact, "doc_id long, coded binary")
-            .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "coded")
+    return (tokens.select("doc_id", "ids").mapInArrow(compact, "part int, doc_id long, coded binary")
+            .repartitionById(len(cuts) + 1, "part").sortWithinPartitions("doc_id", "coded")
             .mapInArrow(write, MANIFEST))
 
 

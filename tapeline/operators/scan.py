@@ -81,17 +81,17 @@ def prefix_aggregate(df: DataFrame, by: list[str], pos: str, measures: dict[str,
         widths = stats.select(*by, "_origin",
                               F.greatest(F.ceil(span / buckets), F.lit(1)).cast("long").alias("_width"))
         sized = df.join(widths, on=list(by), how="inner")
-    # One explicit shuffle feeds both the in-bucket window and the bucket
-    # totals, so the input is shuffled once.
     bucket = F.floor((F.col(pos) - F.col("_origin")) / F.col("_width")).cast("long")
-    staged = sized.withColumn(_BUCKET, bucket).drop("_origin", "_width").repartition(*part)
+    bucketed = sized.withColumn(_BUCKET, bucket).drop("_origin", "_width")
     first = F.col(pos).desc() if descending else F.col(pos).asc()
     order = [first] + [F.col(t).asc() for t in tiebreak]
     within = Window.partitionBy(*part).orderBy(*order)
-    local = staged.select(
+    # Rows are shuffled once, by group and bucket, also where the input is already
+    # partitioned by group. Totals are summed up before their shuffle.
+    local = bucketed.repartition(*part).select(
         "*", *[_aggregate(kind, expr).over(within).alias(f"_local_{name}")
                for name, (kind, expr) in measures.items()])
-    per_bucket = staged.groupBy(*part).agg(
+    per_bucket = bucketed.groupBy(*part).agg(
         *[_aggregate(kind, expr).alias(f"_bucket_{name}") for name, (kind, expr) in measures.items()])
     bucket_order = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
     earlier = Window.partitionBy(*by).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
@@ -144,8 +144,9 @@ def moving_average(trades: DataFrame, by: list[str], time: str = "event_tm",
       offset), to subtract,
     * the totals of the ``k`` buckets before, from a small per-bucket table.
 
-    One shuffle of two narrow rows per trade, linear work, exact decimal
-    sums, and no group is processed by one task.
+    Each trade is shuffled once, with a halo row that holds only its price.
+    Totals are summed up before their shuffle. Work is linear, sums are exact
+    decimals, and no group is processed by one task.
     """
     window_us = int(window_seconds * MICROS_PER_SECOND)
     k, width = _dividing_width(window_us, int(bucket_seconds * MICROS_PER_SECOND))
@@ -157,10 +158,13 @@ def moving_average(trades: DataFrame, by: list[str], time: str = "event_tm",
         F.struct(F.lit(0).alias("_kind"), (own + F.lit(k)).alias(_BUCKET)),
     )).alias("_e")
     part = list(by) + [_BUCKET]
+    is_trade = F.col("_kind") == 1
     rows = trades.select("*", pos.alias("_pos"), emitted).select(
-        *trades.columns, "_pos", "_e._kind", F.col(f"_e.{_BUCKET}").alias(_BUCKET)
+        "*", "_e._kind", F.col(f"_e.{_BUCKET}").alias(_BUCKET)
+    ).select(
+        *[F.col(c) if c in (*by, value) else F.when(is_trade, F.col(c)).alias(c) for c in trades.columns],
+        "_pos", "_kind", _BUCKET
     ).repartition(*part)
-    is_trade = F.col("_kind") == 1
     ordered = Window.partitionBy(*part).orderBy("_pos")
     upto = ordered.rangeBetween(Window.unboundedPreceding, 0)
     before = ordered.rangeBetween(Window.unboundedPreceding, -window_us - 1)
@@ -172,7 +176,7 @@ def moving_average(trades: DataFrame, by: list[str], time: str = "event_tm",
         F.sum(F.when(halo, F.col(value))).over(before).alias("_s_before"),
         F.count(F.when(halo, F.col(value))).over(before).alias("_n_before"),
     ).where(is_trade)
-    totals = rows.where(is_trade).groupBy(*part).agg(
+    totals = trades.withColumn(_BUCKET, own).groupBy(*part).agg(
         F.sum(value).alias("_s_bucket"), F.count(value).alias("_n_bucket"))
     previous = (Window.partitionBy(*by).orderBy(_BUCKET)
                 .rangeBetween(-k, -1))

@@ -25,7 +25,7 @@ from tapeline.schema import (
     QUOTE_TABLE_FIELDS, QUOTE_TABLE_SCHEMA, TRADE_TABLE_FIELDS, TRADE_TABLE_SCHEMA,
 )
 from tapeline.sources.store import (
-    cut_lineage, read_staged, read_table, scratch_path, stage_table, table_exists, unique_table_name,
+    read_staged, read_table, scratch_path, stage_table, stored_copy, table_exists, unique_table_name,
     write_accepted, write_daily,
 )
 
@@ -182,20 +182,36 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DA
     events = read_table(spark, accepted, ACCEPTED_SCHEMA).select(*EVENT_FIELDS, "partition")
     publish_trades(corrected_trades(events), f"{root}/trades")
     publish_quotes(corrected_quotes(events), f"{root}/quotes")
-    trades = read_trades(spark, f"{root}/trades")
-    quotes = read_quotes(spark, f"{root}/quotes")
-    prior = _prev_day(run_date)
+    return enrich_published_day(spark, root, run_date)
+
+
+def enrich_published_day(spark: SparkSession, root: str, run_date: str) -> DataFrame:
+    """Enrich one day's quotes from the published trade and quote tables under ``root``.
+
+    Reads that day and the previous day's trades, and replaces the day's
+    partition of the enriched table beside them.
+    """
+    trades, quotes = read_trades(spark, f"{root}/trades"), read_quotes(spark, f"{root}/quotes")
     day = F.col("trade_dt") == _date(run_date)
-    close_trades = trades.where(F.col("trade_dt") == _date(prior))
-    enriched = quote_analytics(trades.where(day), quotes.where(day), close_trades=close_trades)
-    publish_enriched(enriched, f"{root}/enriched")
-    return read_enriched(spark, f"{root}/enriched").where(
-        F.col("partition_date") == _date(run_date))
+    close_trades = trades.where(F.col("trade_dt") == _date(_prev_day(run_date)))
+    publish_enriched(quote_analytics(trades.where(day), quotes.where(day), close_trades=close_trades),
+                     f"{root}/enriched")
+    return read_enriched(spark, f"{root}/enriched").where(F.col("partition_date") == _date(run_date))
 
 
 # --- merges of late corrections ---------------------------------------------------------
 
 
+def _trading_days(df: DataFrame) -> set[dt.date]:
+    """The trade dates in ``df``, at most one per calendar day."""
+    return {r[0] for r in df.select("trade_dt").where("trade_dt IS NOT NULL").distinct().collect()}
+
+
+def _on(df: DataFrame, days: set[dt.date]) -> DataFrame:
+    """The rows of these trade dates; of a partitioned table only their folders are read."""
+    return df.where(F.col("trade_dt").isin(sorted(days)))
+
+
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The records published at ``path``, or None when there is no such table yet.
 
@@ -214,23 +230,24 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """
     if batch.isEmpty():
         return
-    touched = batch.select("trade_dt").distinct()
     rows = batch.select(*EVENT_FIELDS)
     existing = read_existing(spark, table)
-    if existing is not None:
-        current = existing.select(*EVENT_FIELDS).join(touched, on="trade_dt", how="left_semi")
-        rows = current.unionByName(rows)
-    merged = correct_records(rows)
-    # Materialise before overwriting the partitions the merge read from.
-    write_daily(cut_lineage(spark, merged), table)
+    if existing is None:
+        write_daily(correct_records(rows), table)
+        return
+    current = _on(existing.select(*EVENT_FIELDS), _trading_days(batch))
+    # The merge reads the partitions that it overwrites.
+    with stored_copy(spark, correct_records(current.unionByName(rows))) as merged:
+        write_daily(merged, table)
 
 
 def merge_late_corrections(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF,
                            out: str | None = None) -> DataFrame:
-    """Publish records that arrived before ``cutoff``, then upsert the later ones as one batch.
+    """Upsert the records that arrived at or after ``cutoff`` into the trade and quote tables.
 
-    Rows with a NULL arrival belong to the batch. The trade and quote tables
-    are rewritten only in the dates the batch touches; both are returned,
+    Rows with a NULL arrival belong to the batch. A table that ``out`` does not
+    hold yet is first published from the earlier records; one that it holds is
+    rewritten only in the dates the batch touches. Both tables are returned,
     read back, one row per record.
     """
     root = out or scratch_path(spark, "records")
@@ -240,70 +257,67 @@ def merge_late_corrections(spark: SparkSession, data_dir: str, cutoff: str = DEF
     batch = records.where(~before | F.col("arrival_tm").isNull())
     for rec_type in ("T", "Q"):
         table = f"{root}/{'trades' if rec_type == 'T' else 'quotes'}"
-        write_daily(correct_records(early.where(F.col("rec_type") == rec_type)), table)
+        if not table_exists(spark, table):
+            write_daily(correct_records(early.where(F.col("rec_type") == rec_type)), table)
         merge_batch(spark, batch.where(F.col("rec_type") == rec_type), table)
     trades = read_table(spark, f"{root}/trades", EVENT_SCHEMA).select(*EVENT_FIELDS)
     quotes = read_table(spark, f"{root}/quotes", EVENT_SCHEMA).select(*EVENT_FIELDS)
     return trades.unionByName(quotes)
 
 
-def _changed_dates(before: DataFrame, after: DataFrame) -> DataFrame:
+def _changed_days(before: DataFrame, after: DataFrame) -> set[dt.date]:
     """Trade dates on which two corrected tables differ."""
-    return (before.subtract(after).select("trade_dt")
-            .union(after.subtract(before).select("trade_dt")).distinct())
+    return _trading_days(before.subtract(after).union(after.subtract(before)))
+
+
+def restate(spark: SparkSession, events: DataFrame, late: DataFrame, root: str) -> DataFrame:
+    """Bring the trade, quote and enriched tables under ``root`` up to date with ``events``.
+
+    ``late`` holds the events that arrived since the tables were published. A
+    day's corrected records depend only on that day's rows, so only the days of
+    ``late`` are compared with what is published. Affected are the days whose
+    trades or quotes differ, and the day after each whose trades differ (its
+    prior close may move). Only their partitions are rewritten; their enriched
+    quotes are returned.
+    """
+    late_days = _trading_days(late)
+    candidates = _on(events, late_days)
+    trade_days = _changed_days(_on(read_trades(spark, f"{root}/trades"), late_days),
+                               corrected_trades(candidates))
+    quote_days = _changed_days(_on(read_quotes(spark, f"{root}/quotes"), late_days),
+                               corrected_quotes(candidates))
+    one_day = dt.timedelta(days=1)
+    affected = trade_days | quote_days | {d + one_day for d in trade_days}
+    scope = _on(events, affected | {d - one_day for d in affected})
+    trades, quotes = corrected_trades(scope), _on(corrected_quotes(scope), affected)
+    publish_enriched(quote_analytics(_on(trades, affected), quotes, close_trades=trades), f"{root}/enriched")
+    publish_trades(_on(trades, affected), f"{root}/trades")
+    publish_quotes(quotes, f"{root}/quotes")
+    return read_enriched(spark, f"{root}/enriched").where(F.col("partition_date").isin(sorted(affected)))
 
 
 def restate_after_late_corrections(spark: SparkSession, data_dir: str,
                                    cutoff: str = DEFAULT_CUTOFF,
                                    out: str | None = None) -> DataFrame:
-    """Republish enriched quotes for every date that corrections arriving at ``cutoff`` change.
-
-    The tables are first published from the rows that arrived before the
-    cutoff. Affected dates are those whose corrected trades or quotes differ
-    once all rows are in, plus the day after each date whose trades differ
-    (its prior close may move). Only those dates' partitions are rewritten,
-    in the enriched, trade and quote tables; the restated rows are returned.
+    """Republish enriched quotes for every date that events arriving since ``cutoff`` change.
 
-    A day's corrected records depend only on that day's rows, so only days
-    holding rows from on or after the cutoff are compared, and only affected
-    days (and the day before each, for its close) are enriched again.
+    Tables that ``out`` holds are restated as they are; otherwise they are first
+    published from the rows that arrived before the cutoff. See :func:`restate`.
     """
     root = out or scratch_path(spark, "restate")
     events = tick_events(spark, data_dir)
     early_rows = F.col("arrival_tm") < F.lit(cutoff).cast("timestamp_ntz")
-    early = events.where(early_rows)
-    trades_before, quotes_before = corrected_trades(early), corrected_quotes(early)
-    publish_trades(trades_before, f"{root}/trades")
-    publish_quotes(quotes_before, f"{root}/quotes")
-    publish_enriched(quote_analytics(trades_before, quotes_before), f"{root}/enriched")
-
-    late_days = events.where(~early_rows | F.col("arrival_tm").isNull()).select(
-        "trade_dt").distinct()
-
-    def on(df: DataFrame, days: DataFrame) -> DataFrame:
-        return df.join(days, "trade_dt", "left_semi")
-
-    candidates = events.join(late_days, "trade_dt", "left_semi")
-    trades_after, quotes_after = corrected_trades(candidates), corrected_quotes(candidates)
-    trade_days = _changed_dates(on(trades_before, late_days), trades_after)
-    quote_days = _changed_dates(on(quotes_before, late_days), quotes_after)
-    affected = cut_lineage(spark, trade_days.union(quote_days)
-                           .union(trade_days.select(F.date_add("trade_dt", 1).alias("trade_dt")))
-                           .distinct())
-    with_prior = affected.union(affected.select(F.date_sub("trade_dt", 1).alias("trade_dt")))
-    scope = events.join(with_prior.distinct(), "trade_dt", "left_semi")
-    all_trades, all_quotes = corrected_trades(scope), corrected_quotes(scope)
-    restated = quote_analytics(on(all_trades, affected), on(all_quotes, affected),
-                               close_trades=all_trades)
-    publish_enriched(restated, f"{root}/enriched")
-    publish_trades(on(all_trades, affected), f"{root}/trades")
-    publish_quotes(on(all_quotes, affected), f"{root}/quotes")
-    return read_enriched(spark, f"{root}/enriched").join(
-        affected.withColumnRenamed("trade_dt", "partition_date"), "partition_date", "left_semi")
+    if not table_exists(spark, f"{root}/enriched"):
+        trades, quotes = (correct(events.where(early_rows)) for correct in (corrected_trades, corrected_quotes))
+        publish_trades(trades, f"{root}/trades")
+        publish_quotes(quotes, f"{root}/quotes")
+        publish_enriched(quote_analytics(trades, quotes), f"{root}/enriched")
+    return restate(spark, events, events.where(~early_rows | F.col("arrival_tm").isNull()), root)
 
 
 __all__ = [
     "eod_load_trades", "eod_load_quotes", "write_daily_partitions", "analytical_load",
     "analytical_backfill_range", "stage_moving_average_table", "daily_run",
-    "merge_late_corrections", "restate_after_late_corrections", "merge_batch",
+    "merge_late_corrections", "restate_after_late_corrections", "merge_batch", "restate",
+    "enrich_published_day",
 ]

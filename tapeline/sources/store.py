@@ -8,6 +8,8 @@ other days stay untouched.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,11 +122,17 @@ def unique_table_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it.
+@contextmanager
+def stored_copy(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` as written to a new folder under the shared root, which goes when the block ends.
 
-    Used before overwriting a table that ``df`` was read from, and to keep
-    long plans short. Reliable checkpoints survive lost executors.
+    Used to overwrite a table that ``df`` is read from. The copy survives lost
+    executors.
     """
-    shared_root(spark)
-    return df.checkpoint(eager=True)
+    path = scratch_path(spark, "copy")
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tapeline.operators.corrections import accepted_records, corrected_trades
 from tapeline.plans import feeds, loads
-from tapeline.plans.tables import tick_events
-from tapeline.sources.store import read_table
+from tapeline.plans.tables import feed_lines, tick_events
+from tapeline.schema import FEED_LINE_SCHEMA
+from tapeline.sources.feeds import read_feed_text
+from tapeline.sources.store import read_table, shared_root
 
 
 def _rows(df):
@@ -67,6 +69,10 @@ def test_backfill_leaves_other_dates_untouched(spark, small_dir, scratch):
     assert _rows(loads.read_enriched(spark, out)) == full
 
 
+def _files(root):
+    return {os.path.join(folder, f) for folder, _, files in os.walk(root) for f in files if f.endswith(".parquet")}
+
+
 def test_restatement_rewrites_affected_dates_only(spark, small_dir, scratch):
     out = os.path.join(scratch, "restate")
     restated = loads.restate_after_late_corrections(spark, small_dir, out=out)
@@ -74,5 +80,40 @@ def test_restatement_rewrites_affected_dates_only(spark, small_dir, scratch):
 
     affected = {r[0] for r in restated.select("trade_dt").distinct().collect()}
     assert affected
-    expected = quote_analytics(spark, small_dir).where(F.col("trade_dt").isin(list(affected)))
-    assert _rows(restated.drop("partition_date")) == _rows(expected)
+    full = quote_analytics(spark, small_dir)
+    assert _rows(restated.drop("partition_date")) == _rows(full.where(F.col("trade_dt").isin(list(affected))))
+    assert _rows(loads.read_enriched(spark, out + "/enriched").drop("partition_date")) == _rows(full)
+
+    # A later price for one trade of the tables as they stand, made up for this test.
+    events = tick_events(spark, small_dir)
+    trade = corrected_trades(events, run_date="2024-03-06").orderBy("symbol", "event_tm").limit(1)
+    late = trade.withColumns({"arrival_tm": F.expr("TIMESTAMP_NTZ'2030-01-01 00:00:00'"), "partition": F.lit("T"),
+                              "trade_pr": (F.col("trade_pr") + 1).cast("decimal(18,4)")})
+    late = spark.createDataFrame(late.collect(), late.schema)
+    before = _files(out)
+    loads.restate(spark, events.unionByName(late, allowMissingColumns=True), late, out)
+    changed = {f.split("=")[1][:10] for f in before ^ _files(out)}
+    assert changed == {"2024-03-06", "2024-03-07"}
+
+
+def test_merge_rewrites_touched_days_and_leaves_no_copy(spark, small_dir, scratch):
+    loads.merge_late_corrections(spark, small_dir, out=scratch)
+    before = _files(scratch)
+    copies = os.path.join(shared_root(spark).removeprefix("file:"), "tapeline")
+    left = set(os.listdir(copies)) if os.path.exists(copies) else set()
+    batch = accepted_records(tick_events(spark, small_dir)).where("rec_type = 'T' AND trade_dt = DATE'2024-03-06'")
+    loads.merge_batch(spark, batch, f"{scratch}/trades")
+    assert {f.split("=")[1][:10] for f in before ^ _files(scratch)} == {"2024-03-06"}
+    assert not os.path.exists(copies) or set(os.listdir(copies)) == left
+
+
+def test_text_files_are_ingested_like_tables(spark, small_dir, scratch):
+    lines = feed_lines(spark, small_dir, "csv").where("value NOT RLIKE '[\\\\r\\\\n]'").limit(200).collect()
+    folder = os.path.join(scratch, "csv", "2024-03-05", "NRX")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8", newline="") as f:
+        f.writelines(r.value + "\n" for r in lines)
+    from_text = feeds.ingest_feed(read_feed_text(spark, scratch, "csv"), "csv")
+    from_table = feeds.ingest_feed(spark.createDataFrame(lines, FEED_LINE_SCHEMA), "csv")
+    assert from_text.count() == len(lines)
+    assert from_text.drop("line_id").exceptAll(from_table.drop("line_id")).isEmpty()

@@ -74,3 +74,8 @@ def test_moving_average_shuffles_by_bucket_only(spark):
     assert ("trade_dt", "symbol", "exchange", "_bucket") in keys
     assert keys <= {("trade_dt", "symbol", "exchange", "_bucket"),
                     ("trade_dt", "symbol", "exchange")}
+
+
+def test_ordered_scans_shuffle_rows_once(spark, small_dir):
+    for job in (market.trade_moving_average_30m, market.consolidated_last_trade_asof):
+        assert _plan(job(spark, small_dir)).count("REPARTITION_BY_COL") == 1, job.__name__

@@ -14,11 +14,10 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain, filterfalse
 
 _CUT = re.compile(r"(?<=\S)(?= )")
 #: Where a space or mark does not follow a word, only ``_CUT`` is safe.
-_UNSAFE = re.compile(r"\s |[\W_][.,]|\0")
+_UNSAFE = re.compile(r"[ .,\0](?:(?<=\s )|(?<=[\W_][.,])|(?<=\0))")
 
 
 class WordCache:
@@ -39,11 +38,18 @@ class WordCache:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, without added special tokens."""
         known = self.known
-        cut = [self._words(t) for t in texts]
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(cut))))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+        coded, gaps = [], []
+        for text in texts:
+            words = self._words(text)
+            ids = list(map(known.get, words))
+            gaps += [(ids, i, words[i]) for i, found in enumerate(ids) if found is None]
+            coded.append(ids)
+        new = list({word for _, _, word in gaps})
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             known[word] = array("I", found.ids).tobytes()
-        yield from [b"".join(map(known.__getitem__, words)) for words in cut]
+        for ids, i, word in gaps:
+            ids[i] = known[word]
+        yield from map(b"".join, coded)
         if len(known) > self.WORDS:
             for word in new:
                 del known[word]

@@ -16,7 +16,7 @@ from tapeline.operators.closes import daily_close
 from tapeline.operators.scan import (
     DEFAULT_BUCKET_SECONDS, asof_join, carry_forward, prefix_aggregate, time_position,
 )
-from tapeline.schema import MOVE, SERIES, SERIES_DAY
+from tapeline.schema import MOVE, RECORD_KEY, SERIES, SERIES_DAY
 
 
 def trade_bars(trades: DataFrame, by: list[str]) -> DataFrame:
@@ -190,85 +190,62 @@ def consolidated_last_trade(quotes: DataFrame, trades: DataFrame,
                           F.col("cons_event_tm").alias("cons_trade_tm"))
 
 
-def _quote_book(quotes: DataFrame, probes: DataFrame | None, exchanges: list[str] | None,
-                bucket_seconds: float) -> DataFrame:
-    """Every quote (and probe row) with each exchange's standing quote at its time.
+def _best_prices(rows: DataFrame, quotes: DataFrame, listings: DataFrame | None,
+                 bucket_seconds: float) -> DataFrame:
+    """``rows`` with the best bid and offer across exchanges at each row's time.
 
-    An exchange's standing quote at time ``t`` is its latest quote (by time,
-    then sequence number) with ``event_tm <= t``. One running column per
-    exchange code (a pivot over the exchange dimension, small and listed once
-    unless passed in), each evaluated by the bucketed prefix scan over the
-    symbol's day. Adds ``_book``: the non-NULL standing quotes.
+    Each row asks every exchange that quotes its symbol that day for the
+    standing quote: the latest (by time, then sequence number) at or before the
+    row. So work follows the exchanges of a symbol, however many there are in
+    all. Rows must be distinct.
     """
-    if exchanges is None:
-        exchanges = sorted(r[0] for r in quotes.select("exchange").distinct().collect())
-    rows = quotes.withColumn("_probe", F.lit(False))
-    if probes is not None:
-        rows = rows.unionByName(probes.withColumn("_probe", F.lit(True)),
-                                allowMissingColumns=True)
-    rows = rows.withColumn("_pos", time_position("event_tm"))
-    measures = {}
-    # With no quotes at all, one column that never matches keeps the book typed.
-    for i, code in enumerate(exchanges or [None]):
-        matches = F.lit(False) if code is None else F.col("exchange") == F.lit(code)
-        standing = F.when(~F.col("_probe") & matches, F.struct(
-            F.col("_pos"), F.col("event_seq_nb"), F.lit(code or "").alias("ex"), F.col("bid_pr"),
-            F.col("bid_size"), F.col("ask_pr"), F.col("ask_size")))
-        measures[f"_book{i}"] = ("max", standing)
-    scanned = prefix_aggregate(rows, ["trade_dt", "symbol"], "_pos", measures,
-                               bucket_seconds=bucket_seconds)
-    book = F.filter(F.array(*[F.col(name) for name in measures]), lambda s: s.isNotNull())
-    return scanned.withColumn("_book", book)
-
-
-def _best_prices(book: DataFrame) -> DataFrame:
-    bids = F.filter(F.col("_book"), lambda s: s["bid_size"] > 0)
-    asks = F.filter(F.col("_book"), lambda s: s["ask_size"] > 0)
-    staged = book.withColumns({
-        "n_exchanges": F.size("_book").cast("long"),
-        "best_bid_pr": F.array_max(F.transform(bids, lambda s: s["bid_pr"])),
-        "best_ask_pr": F.array_min(F.transform(asks, lambda s: s["ask_pr"])),
-    })
-    return staged.withColumns({
-        "best_bid_exchange": F.array_min(F.transform(
-            F.filter(bids, lambda s: s["bid_pr"] == F.col("best_bid_pr")), lambda s: s["ex"])),
-        "best_ask_exchange": F.array_min(F.transform(
-            F.filter(asks, lambda s: s["ask_pr"] == F.col("best_ask_pr")), lambda s: s["ex"])),
-    })
-
-
-def national_best_bid_offer(quotes: DataFrame, exchanges: list[str] | None = None,
+    listed = (quotes if listings is None else listings).groupBy("trade_dt", "symbol").agg(
+        F.collect_set("exchange").alias("_venues"))
+    asked = rows.join(listed, ["trade_dt", "symbol"], "left").select(
+        *rows.columns, F.explode_outer("_venues").alias("_venue"))
+    prices = ["bid_pr", "bid_size", "ask_pr", "ask_size"]
+    standing = asof_join(asked, quotes.withColumnRenamed("exchange", "_venue"),
+                         ["trade_dt", "symbol", "_venue"], prices, prefix="_", bucket_seconds=bucket_seconds)
+    # The smallest struct holds the best price, ties to the smallest exchange code.
+    bid = F.when((F.col("_bid_size") > 0) & F.col("_bid_pr").isNotNull(),
+                 F.struct((-F.col("_bid_pr")).alias("pr"), "_venue"))
+    ask = F.when((F.col("_ask_size") > 0) & F.col("_ask_pr").isNotNull(),
+                 F.struct(F.col("_ask_pr").alias("pr"), "_venue"))
+    best = standing.groupBy(*rows.columns).agg(
+        F.count("_event_tm").alias("n_exchanges"), F.min(bid).alias("_bid"), F.min(ask).alias("_ask"))
+    return best.select(*rows.columns, "n_exchanges", (-F.col("_bid.pr")).alias("best_bid_pr"),
+                       F.col("_bid._venue").alias("best_bid_exchange"), F.col("_ask.pr").alias("best_ask_pr"),
+                       F.col("_ask._venue").alias("best_ask_exchange"))
+
+
+def national_best_bid_offer(quotes: DataFrame, listings: DataFrame | None = None,
                             bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """At every quote, the best bid and offer across the standing quotes of all exchanges.
 
     Best bid needs a positive bid size, best ask a positive ask size; ties go
-    to the smallest exchange code.
+    to the smallest exchange code. ``quotes`` holds each record key once.
+    ``listings`` may name a cheaper source than ``quotes`` for the exchanges of
+    each ``(trade_dt, symbol)``, such as quotes before corrections.
     """
-    best = _best_prices(_quote_book(quotes, None, exchanges, bucket_seconds))
-    return best.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
-                       "n_exchanges", "best_bid_pr", "best_bid_exchange", "best_ask_pr",
-                       "best_ask_exchange")
+    return _best_prices(quotes.select(*RECORD_KEY), quotes, listings, bucket_seconds)
 
 
-def trade_vs_nbbo(trades: DataFrame, quotes: DataFrame, exchanges: list[str] | None = None,
+def trade_vs_nbbo(trades: DataFrame, quotes: DataFrame, listings: DataFrame | None = None,
                   bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Each trade against the best bid and offer standing across exchanges at its time.
 
     Quotes at the trade's instant count as standing. ``position`` is
     ``inside`` (strictly between bid and ask), ``at_bid``, ``at_ask``,
-    ``outside`` (beyond either side), or NULL without both sides.
+    ``outside`` (beyond either side), or NULL without both sides. ``trades``
+    and ``listings`` are as in :func:`national_best_bid_offer`.
     """
-    probes = trades.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
-                           "trade_pr", "trade_size")
-    best = _best_prices(_quote_book(quotes, probes, exchanges, bucket_seconds)).where("_probe")
+    best = _best_prices(trades.select(*RECORD_KEY, "trade_pr", "trade_size"), quotes, listings, bucket_seconds)
     bid, ask, pr = F.col("best_bid_pr"), F.col("best_ask_pr"), F.col("trade_pr")
     position = (F.when(bid.isNull() | ask.isNull(), F.lit(None).cast("string"))
                 .when((pr > bid) & (pr < ask), "inside")
                 .when(pr == bid, "at_bid").when(pr == ask, "at_ask")
                 .otherwise("outside"))
-    return best.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "trade_pr",
-                       "trade_size", "n_exchanges", "best_bid_pr", "best_bid_exchange",
-                       "best_ask_pr", "best_ask_exchange", position.alias("position"))
+    return best.withColumn("position", position)
 
 
 def quote_mid_price_bars(quotes: DataFrame) -> DataFrame:

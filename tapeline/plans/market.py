@@ -172,7 +172,7 @@ def consolidated_last_trade_asof(spark: SparkSession, data_dir: str) -> DataFram
 def national_best_bid_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each corrected quote, the best bid and offer across exchanges' standing quotes."""
     _, quotes = _corrected(spark, data_dir)
-    return market.national_best_bid_offer(quotes)
+    return market.national_best_bid_offer(quotes, listings=accepted_events_by_type(spark, data_dir, "Q"))
 
 
 def crossed_locked_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +240,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_vs_nbbo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corrected trade against the best bid and offer standing across exchanges."""
     trades, quotes = _corrected(spark, data_dir)
-    return market.trade_vs_nbbo(trades, quotes)
+    return market.trade_vs_nbbo(trades, quotes, listings=accepted_events_by_type(spark, data_dir, "Q"))
 
 
 def quote_mid_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:

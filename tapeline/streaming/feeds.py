@@ -23,14 +23,15 @@ def ingest_stream(lines: DataFrame, fmt: str, out: str, checkpoint: str,
 
     Each micro-batch is written as its own batch folder
     (``<out>/batch_id=<fmt>-<epoch>``), split by record type and trading day,
-    with bad lines quarantined under ``partition=B`` with their reason. A
-    replayed epoch rewrites the same folder, so output is exactly once.
+    with bad lines quarantined under ``partition=B`` with their reason. Lines
+    without an id get one that is unique within their batch. A replayed epoch rewrites the same folder, so output is exactly once.
     Returns the started query.
     """
     decoded = decoded_stream(lines, fmt)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        write_accepted(batch, out, f"{fmt}-{epoch:010d}")
+        numbered = batch.withColumn("line_id", F.coalesce("line_id", F.monotonically_increasing_id()))
+        write_accepted(numbered, out, f"{fmt}-{epoch:010d}")
 
     writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

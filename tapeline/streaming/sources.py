@@ -1,4 +1,4 @@
-"""Streaming readers over folders of landed Parquet files."""
+"""Streaming readers over folders of landed Parquet and text files."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tapeline.schema import FEED_LINE_SCHEMA, TICK_EVENT_SCHEMA
+from tapeline.sources.feeds import text_glob, text_lines
 
 
 def _stream(spark: SparkSession, schema: StructType, folder: str, files_per_trigger: int | None,
@@ -27,6 +28,19 @@ def stream_feed_lines(spark: SparkSession, folder: str, files_per_trigger: int |
     return _stream(spark, FEED_LINE_SCHEMA, folder, files_per_trigger, names)
 
 
+def stream_feed_text(spark: SparkSession, root: str, fmt: str,
+                     files_per_trigger: int | None = None) -> DataFrame:
+    """Text files under ``<root>/<fmt>/<date>/<exchange>/*.txt`` as a stream of feed lines.
+
+    Folders of new days and exchanges are found as they appear. ``line_id`` is
+    NULL; ingestion numbers the lines of each micro-batch.
+    """
+    reader = spark.readStream
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return text_lines(reader.text(text_glob(root, fmt)), fmt)
+
+
 def stream_events(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
                   names: str | None = None) -> DataFrame:
     """Accepted events as a stream, files taken in the order they landed."""

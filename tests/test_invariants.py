@@ -107,3 +107,21 @@ def test_quote_book_on_empty_input(spark, small_dir):
     out = market.trade_vs_nbbo(trades, none).collect()
     assert len(out) == trades.count()
     assert all(r["n_exchanges"] == 0 and r["position"] is None for r in out)
+
+
+def test_best_prices_across_hundreds_of_exchanges(spark):
+    from tapeline.operators import market
+
+    # Made-up quotes: exchange n quotes at second n, with a lower bid and a higher ask than those before.
+    rows = [(f"X{n:03d}", n) for n in range(300)]
+    quotes = spark.createDataFrame(rows, "exchange string, n int").selectExpr(
+        "DATE'2024-03-04' AS trade_dt", "'AAA' AS symbol", "exchange",
+        "TIMESTAMP_NTZ'2024-03-04 10:00:00' + make_dt_interval(0, 0, 0, n) AS event_tm",
+        "CAST(n AS long) AS event_seq_nb", "CAST(500 - n AS decimal(18,4)) AS bid_pr",
+        "CAST(IF(n = 0, 0, 5) AS long) AS bid_size", "CAST(600 + n div 2 AS decimal(18,4)) AS ask_pr",
+        "5L AS ask_size")
+    found = market.national_best_bid_offer(quotes).orderBy("event_tm").collect()
+    assert [r["n_exchanges"] for r in found] == list(range(1, 301))
+    assert found[0]["best_bid_pr"] is None and found[0]["best_bid_exchange"] is None
+    assert all((r["best_bid_pr"], r["best_bid_exchange"]) == (499, "X001") for r in found[1:])
+    assert all((r["best_ask_pr"], r["best_ask_exchange"]) == (600, "X000") for r in found)

@@ -164,3 +164,24 @@ def test_dedup_resumes_without_repeating_events(spark, small_dir, scratch):
     got = read_table(spark, out).select(*cols)
     assert got.count() == want.count()
     assert got.subtract(want).count() == 0 and want.subtract(got).count() == 0
+
+
+def test_text_files_stream_in_as_they_land(spark, small_dir, scratch):
+    from tapeline.operators.decode import ingest_lines
+    from tapeline.schema import ACCEPTED_FIELDS
+    from tapeline.sources.feeds import read_feed_text
+    from tapeline.streaming.sources import stream_feed_text
+
+    values = [r.value for r in feed_lines(spark, small_dir, "csv")
+              .where("value NOT RLIKE '[\\\\r\\\\n]'").limit(120).collect()]
+    root, out, progress = (os.path.join(scratch, n) for n in ("landing", "accepted", "progress"))
+    for n, (day, exchange) in enumerate((("2024-03-05", "NRX"), ("2024-03-06", "GLX"))):
+        folder = os.path.join(root, "csv", day, exchange)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8", newline="") as f:
+            f.writelines(v + "\n" for v in values[60 * n:60 * n + 60])
+        run_until_caught_up(fd.ingest_stream(stream_feed_text(spark, root, "csv"), "csv", out, progress))
+        stored = read_table(spark, out)
+        assert sorted(map(tuple, stored.groupBy("batch_id").count().collect())) == [(f"csv-{i:010d}", 60) for i in range(n + 1)]
+    assert stored.select("batch_id", "line_id").distinct().count() == 120
+    _same(stored.select(*ACCEPTED_FIELDS), ingest_lines(read_feed_text(spark, root, "csv"), "csv"))

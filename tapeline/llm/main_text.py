@@ -65,6 +65,8 @@ def parts(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
 def default_weight(key: str, within_article: bool = False) -> float:
     """The weight of an element that the labelled pages don't have."""
     name, *classes = key.split(".")
+    if name in ("html", "body", "main"):  # their classes describe the page, such as no-sidebar
+        return DEFAULT
     words = {w for c in classes for w in re.split(r"[-_]", c)}
     if name in OTHER or words & OTHER or name == "header" and not within_article:
         return REJECTED
@@ -75,33 +77,45 @@ def learn_weights(pages: DataFrame, sample: int = 2_000) -> dict[str, float]:
     """Weights of enclosing elements from pages that mark their article.
 
     The weight is the log odds that a word in the element belongs to the article,
-    between -1 and 1. At most ``sample`` pages are read, those with the lowest
-    hashes; elements seen in fewer than five of them get no weight.
+    between -1 and 1. Elements that enclose an article on any page, such as body,
+    hold the rest of the page as well and get no weight. Words outside the article
+    count for the outermost element that sets them apart from it. At most
+    ``sample`` pages are read, those with the lowest hashes; elements seen in
+    fewer than five of them get no weight.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inside, outside, seen = Counter(), Counter(), Counter()
+        inside, outside, seen, around = Counter(), Counter(), Counter(), Counter()
         for page in (p for batch in batches for p in batch.column(0).to_pylist()):
-            keys = set()
+            runs, keys, wrappers = [], set(), set()
             for text, _, enclosing in parts(page):
-                words = len(text.split())
-                article = any(key.split(".")[0] == "article" for key in enclosing)
-                for key in set(enclosing) if words else ():
-                    (inside if article else outside)[key] += words
+                at = next((i for i, key in enumerate(enclosing) if key.split(".")[0] == "article"), None)
+                wrappers.update(enclosing[:at] if at is not None else ())
+                if words := len(text.split()):
+                    runs.append((words, at, enclosing))
+            for words, at, enclosing in runs:
+                if at is None:
+                    telling = [key for key in enclosing if key not in wrappers][:1]
+                else:
+                    telling = set(enclosing[at:])
+                for key in telling:
+                    (outside if at is None else inside)[key] += words
                     keys.add(key)
-            seen.update(keys)
+            seen.update(keys | wrappers)
+            around.update(wrappers)
         names = list(seen)
         yield pa.RecordBatch.from_arrays(
             [pa.array(names, pa.string()), *(pa.array([c[n] for n in names], pa.int64())
-                                             for c in (inside, outside, seen))],
-            ["key", "inside", "outside", "pages"])
+                                             for c in (inside, outside, seen, around))],
+            ["key", "inside", "outside", "pages", "around"])
 
     labelled = (pages.where(F.lower("html").contains("<article"))
                 .select("html", F.xxhash64("html").alias("h")))
     last = labelled.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
     labelled = labelled.where(F.col("h") <= F.lit(last)).select("html").distinct()
-    rows = (labelled.mapInArrow(count, "key string, inside long, outside long, pages long")
-            .groupBy("key").agg(F.sum("inside"), F.sum("outside"), F.sum("pages").alias("n"))
-            .where("n >= 5").orderBy(F.desc("n"), "key").limit(10_000).collect())
+    rows = (labelled.mapInArrow(count, "key string, inside long, outside long, pages long, around long")
+            .groupBy("key").agg(F.sum("inside"), F.sum("outside"), F.sum("pages").alias("n"),
+                                F.sum("around").alias("around"))
+            .where("n >= 5 AND around = 0").drop("around").orderBy(F.desc("n"), "key").limit(10_000).collect())
     return {key: max(REJECTED, min(DEFAULT, math.log((i + 0.5) / (o + 0.5)))) for key, i, o, _ in rows}
 
 
@@ -111,9 +125,10 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     known: dict[tuple[str, ...], float] = {}
     for text, tag, enclosing in parts(page or ""):
         if enclosing not in known:
+            # Inside a marked article, only names tell what doesn't belong to it.
             article = any(key.split(".")[0] == "article" for key in enclosing)
-            known[enclosing] = min([DEFAULT, *(min(weights.get(key, DEFAULT), default_weight(key, article))
-                                               for key in enclosing)])
+            known[enclosing] = min([DEFAULT, *(min(DEFAULT if article else weights.get(key, DEFAULT),
+                                                   default_weight(key, article)) for key in enclosing)])
         weight = known[enclosing]
         pieces.append((text if weight > 0 else "") + ("" if tag in INLINE else " "))
         scores.append((len(text.split()) * weight, TAG))

@@ -198,6 +198,17 @@ def test_main_text_without_the_rest_of_the_page():
     assert [main_text.main_text(p, {}) for p in (None, "", "<p", "plain words")] == ["", "", "", "plain words"]
 
 
+def test_main_text_where_the_rest_of_the_page_is_longer(spark):
+    page = ('<html><body class="no-sidebar"><div class="wrap"><div class="x1"><ul><li>{0}</ul></div>'
+            '<{1}><p>Article {2} begins.<ul><li>It has a list.</ul></{1}></div><div class="x2">{0}</div></body></html>')
+    pages = [page.format("other words " * 50, "article", i) for i in range(8)]
+    weights = main_text.learn_weights(spark.createDataFrame([(p,) for p in pages], "html string"))
+    assert weights["div.x1"] == weights["div.x2"] == -1 and not weights.keys() & {"html", "body", "div.wrap"}
+    for tag in ("article", "section"):
+        text = main_text.main_text(page.format("other words " * 50, tag, 9), weights)
+        assert text == "Article 9 begins. It has a list."
+
+
 def test_quality_measures_and_empty_tables(spark, docs):
     weights = quality.bucket_weights(docs, docs.where("doc_id = 1"))
     text = "a b c a b c\na b c a b c\n\n# x\n# x"

@@ -4,7 +4,8 @@ A page is read as a sequence of words and tags. Words score by the elements that
 enclose them, tags score below zero, and one scan finds the contiguous part with
 the largest sum. The weights are learned from pages that mark their article;
 they then also serve pages that don't. Inside the part, text of elements with a
-negative weight is left out.
+negative weight is left out. Within a marked article, or else a main element, such
+text and tags cost nothing, so that the article stays whole around them.
 """
 
 from __future__ import annotations
@@ -121,17 +122,25 @@ def learn_weights(pages: DataFrame, sample: int = 2_000) -> dict[str, float]:
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The text of the best part, blocks joined by one space; empty if there is none."""
+    runs = list(parts(page or ""))
+    marks = {key.split(".")[0] for _, _, enclosing in runs for key in enclosing}
+    mark = "article" if "article" in marks else "main"
     pieces, scores = [], []
-    known: dict[tuple[str, ...], float] = {}
-    for text, tag, enclosing in parts(page or ""):
+    known: dict[tuple[str, ...], tuple[float, bool]] = {}
+    for text, tag, enclosing in runs:
         if enclosing not in known:
+            names = [key.split(".")[0] for key in enclosing]
             # Inside a marked article, only names tell what doesn't belong to it.
-            article = any(key.split(".")[0] == "article" for key in enclosing)
-            known[enclosing] = min([DEFAULT, *(min(DEFAULT if article else weights.get(key, DEFAULT),
-                                                   default_weight(key, article)) for key in enclosing)])
-        weight = known[enclosing]
+            article = "article" in names
+            each = [min(DEFAULT if article else weights.get(key, DEFAULT), default_weight(key, article))
+                    for key in enclosing]
+            inside = mark in names and min(each[:names.index(mark) + 1]) > 0
+            known[enclosing] = min([DEFAULT, *each]), inside
+        weight, inside = known[enclosing]
         pieces.append((text if weight > 0 else "") + ("" if tag in INLINE else " "))
-        scores.append((len(text.split()) * weight, TAG))
+        # Nothing inside the marked element costs, so a long advert doesn't part the article.
+        words = len(text.split()) * weight
+        scores.append((max(words, 0.0), 0.0) if inside else (words, TAG))
     best = total = 0.0
     first = 0
     span = (0, 0)

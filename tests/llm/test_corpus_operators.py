@@ -198,6 +198,14 @@ def test_main_text_without_the_rest_of_the_page():
     assert [main_text.main_text(p, {}) for p in (None, "", "<p", "plain words")] == ["", "", "", "plain words"]
 
 
+def test_main_text_around_long_asides():
+    lead, middle, last = "lead " * 20, "text " * 100, "end " * 5
+    aside = "<aside>" + "<p><a>buy this</a>" * 150 + "</aside>"
+    for tag in ("article", "main"):
+        page = f"<body><nav>menu</nav><{tag}><p>{lead}</p>{aside}<p>{middle}</p>{aside}<p>{last}</p></{tag}>{aside}<p>Imprint"
+        assert main_text.main_text(page, {}) == (lead + middle + last).strip()
+
+
 def test_main_text_where_the_rest_of_the_page_is_longer(spark):
     page = ('<html><body class="no-sidebar"><div class="wrap"><div class="x1"><ul><li>{0}</ul></div>'
             '<{1}><p>Article {2} begins.<ul><li>It has a list.</ul></{1}></div><div class="x2">{0}</div></body></html>')

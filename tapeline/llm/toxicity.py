@@ -8,7 +8,9 @@ the Viterbi path under a character model of the whole corpus is the word meant.
 Then words, and beginnings that several words share, are looked up in a decision
 list learned from labelled documents. The first entry is the word that tells
 toxic documents best; each further entry is the best for the documents that no
-earlier one covers. A document scores as the first entry that it has.
+earlier one covers. Words found in toxic documents only follow. A document scores
+as the best entry that it has. Only words are considered that stand in more toxic
+documents than chance explains, whatever the number of labels.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.llm.storage import Workspace
+
 #: Letters that a sign may stand for.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
@@ -108,18 +112,25 @@ def features(text: str | None, model: np.ndarray, restored: dict[str, str]) -> s
 
 
 def telling_words(docs: DataFrame, labels: DataFrame, model: np.ndarray,
-                  sample: int = 20_000, prior: float = 5.0) -> dict[str, float]:
+                  toxic_sample: int = 5_000, clean_sample: int = 15_000, prior: float = 5.0) -> dict[str, float]:
     """The decision list: features and the share of toxic documents among those they decide.
 
     ``labels`` has ``doc_id`` and ``toxic`` and holds only rows to learn from. At
-    most ``sample`` of them are used, those with the lowest hashes. The share of
-    toxic documents is drawn towards the overall share as by ``prior`` documents.
+    most ``toxic_sample`` toxic and ``clean_sample`` clean ones are used, those with
+    the lowest hashes; clean ones are weighted to keep the shares of all labels. The
+    share of toxic documents is drawn towards the overall share as by ``prior``
+    documents.
     """
-    rows = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-            .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect())
-    if not rows:
+    labels = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
+              .agg((F.max("toxic") > 0).cast("int").alias("toxic")))
+    totals = dict(labels.groupBy("toxic").count().collect())
+    if not totals.get(1):
         return {}
-    share = sum(r[1] for r in rows) / len(rows)
+    rows = [r for value, most in ((1, toxic_sample), (0, clean_sample))
+            for r in labels.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()]
+    share = totals[1] / sum(totals.values())
+    sampled = sum(r[1] for r in rows)
+    clean_weight = totals.get(0, 0) / max(1, len(rows) - sampled) * sampled / totals[1]
     known = docs.sparkSession.createDataFrame(
         pd.DataFrame(rows, columns=["doc_id", "toxic"]), "doc_id long, toxic int")
 
@@ -141,10 +152,19 @@ def telling_words(docs: DataFrame, labels: DataFrame, model: np.ndarray,
              pa.array([all_[n] for n in clean], pa.int64())], ["word", "toxic", "n"])
 
     learning = docs.join(F.broadcast(known), "doc_id").select("text", "toxic").repartition(12)
-    found = (learning.mapInArrow(count, "word string, toxic long, n long")
-             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-             .where("toxic >= 10 AND toxic >= 0.3 * n").orderBy(F.desc("toxic"), "word").limit(20_000).collect())
-    candidates = {r["word"] for r in found}
+    work = Workspace(docs.sparkSession, "toxicity")
+    counts = work.keep(learning.mapInArrow(count, "word string, toxic long, n long")
+                       .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")), "words")
+    least = least_telling(dict(counts.groupBy("n").count().collect()), sampled / len(rows))
+    bounds = docs.sparkSession.createDataFrame(list(least.items()), "n long, least long")
+    found = (counts.join(F.broadcast(bounds), "n")
+             .where(F.expr("toxic >= least") & (F.col("toxic") >= 0.3 * (
+                 F.col("toxic") + clean_weight * (F.col("n") - F.col("toxic")))))
+             .orderBy(F.desc("toxic"), "word").limit(20_000).collect())
+    # A beginning that stands for one word only says no more than the word.
+    whole = {(r["word"][:k], r["n"]) for r in found if "-" not in r["word"] for k in (4, 5)}
+    candidates = {r["word"] for r in found
+                  if "-" not in r["word"] or (r["word"].split("-")[0], r["n"]) not in whole}
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restored: dict[str, str] = {}
@@ -154,17 +174,47 @@ def telling_words(docs: DataFrame, labels: DataFrame, model: np.ndarray,
                                              ["has", "toxic"])
 
     groups = (learning.mapInArrow(present, "has array<string>, toxic int").where("size(has) > 0")
-              .groupBy("has").agg(F.sum("toxic"), F.count("*")).collect())  # at most ``sample`` rows
-    return decision_list([(frozenset(has), toxic, n) for has, toxic, n in groups], share, prior)
+              .groupBy("has").agg(F.sum("toxic"), F.count("*")).collect())  # at most one row per sampled document
+    return decision_list([(frozenset(has), toxic, toxic + clean_weight * (n - toxic)) for has, toxic, n in groups],
+                         share, prior)
+
 
+def least_telling(words: dict[int, int], share: float) -> dict[int, int]:
+    """For words in ``n`` documents, the least number of toxic ones that chance doesn't explain.
 
-def decision_list(groups: list[tuple[frozenset[str], int, int]], share: float, prior: float,
+    ``words`` has the number of words for each ``n``. If toxicity had nothing to do
+    with words, at most one word in as many documents or more would reach the bound.
+    Numbers of documents for which no bound can do that are left out.
+    """
+    if not 0 < share < 1:
+        return {}
+    factorials = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, max(words, default=0) + 1)))])
+    least, total = {}, 0
+    for n in sorted(words, reverse=True):
+        total += words[n]
+        k = np.arange(n, -1, -1)
+        chance = np.exp(factorials[n] - factorials[k] - factorials[n - k]
+                        + k * np.log(share) + (n - k) * np.log1p(-share)).cumsum()
+        if enough := int(np.searchsorted(chance * total, 1.0, "right")):
+            least[n] = n - enough + 1
+    return least
+
+
+def decision_list(groups: list[tuple[frozenset[str], int, float]], share: float, prior: float,
                   least: float = 0.3) -> dict[str, float]:
     """Features in the order of their share of toxic documents among those not yet decided.
 
     ``groups`` lists sets of features with the numbers of toxic and all documents.
+    Features that only toxic documents have are kept as well when others decide
+    those documents, as they may stand alone elsewhere.
     """
     decided: dict[str, float] = {}
+    toxic, total = Counter(), Counter()
+    for has, t, n in groups:
+        for word in has:
+            toxic[word] += t
+            total[word] += n
+    pure = {w: (toxic[w] + share * prior) / (total[w] + prior) for w in total if toxic[w] == total[w]}
     while groups:
         toxic, total = Counter(), Counter()
         for has, t, n in groups:
@@ -176,7 +226,7 @@ def decision_list(groups: list[tuple[frozenset[str], int, int]], share: float, p
             break
         decided[word] = score
         groups = [g for g in groups if word not in g[0]]
-    return decided
+    return {w: score for w, score in pure.items() if score >= least} | decided
 
 
 def toxicity(text: Column, words: dict[str, float], model: np.ndarray) -> Column:

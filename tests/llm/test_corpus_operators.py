@@ -245,3 +245,20 @@ def test_disguised_words_are_restored_and_labels_predict_held_out_documents(spar
     n = {(r.toxic, r.predicted): r["count"] for r in held}
     assert n[1, 1] / (n[1, 1] + n.get((1, 0), 0)) > 0.85
     assert n.get((0, 1), 0) / (n[0, 0] + n.get((0, 1), 0)) < 0.02
+
+
+def test_few_and_rare_toxic_labels_are_enough_to_learn_from(spark):
+    # Made-up texts: each toxic one has two of three insults.
+    random = np.random.default_rng(11)
+    insults = ["moron scum", "scum idiot", "idiot moron"]
+
+    def text(i, toxic):
+        words = random.choice([f"w{chr(97 + a)}{chr(97 + b)}" for a in range(26) for b in range(26)], 30)
+        return " ".join([*words, insults[i % 3] if toxic else ""])
+    for toxic, clean, bound in ((9, 55, 15_000), (9, 900, 300)):
+        rows = [(i, text(i, i < toxic), int(i < toxic)) for i in range(toxic + clean)]
+        labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+        docs, labels = labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic")
+        words = toxicity.telling_words(docs, labels, toxicity.character_model(docs), clean_sample=bound)
+        assert words.keys() >= {"moron", "scum", "idiot"} and min(words.values()) >= 0.3
+        assert len(words) <= 5

@@ -12,7 +12,8 @@ group of copies into one task or lists its pairs:
    form families: connected components over these candidate links.
 3. The texts of a family meet in blocks of bounded size, where links are decided
    exactly. One member stands in all blocks of its family. Members that it does
-   not connect are then compared with all blocks, so that no link is lost.
+   not connect are then compared with all others, two bounded chunks at a time,
+   so that no link is lost.
 4. Connected components over the confirmed links.
 """
 
@@ -161,6 +162,23 @@ def _confirmed(members: DataFrame, texts: DataFrame) -> DataFrame:
             .applyInArrow(_link_block, "a long, b long"))
 
 
+def _pairs_of_chunks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """``(id, family, block)``: blocks in which each member apart meets all others of its family.
+
+    Members apart and the others are cut into chunks of about ``block_shingles``,
+    those apart first. A block holds two chunks, at least one of them apart.
+    """
+    def chunks(which: str):
+        return F.ceil(F.expr(f"coalesce(sum(n_shingles) FILTER (WHERE {which}), 0)") / block_shingles)
+
+    counts = members.groupBy("family").agg(chunks("apart").alias("n_apart"), chunks("NOT apart").alias("n_other"))
+    return (members.join(counts.where("n_apart > 0"), "family")
+            .withColumn("chunk", F.expr("IF(apart, pmod(xxhash64(id), n_apart), "
+                                        "n_apart + pmod(xxhash64(id), n_other))"))
+            .withColumn("other", F.expr("explode(sequence(0L, IF(apart, n_apart + n_other, n_apart) - 1))"))
+            .selectExpr("id", "family", "least(chunk, other) * (n_apart + n_other) + greatest(chunk, other) AS block"))
+
+
 def duplicate_groups(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -210,16 +228,13 @@ def duplicate_groups(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> D
     links = work.keep(_confirmed(
         members.select("id", "family", F.explode(own_block).alias("block")), texts), "links")
 
-    # In families of several blocks, members apart from the first one meet every block.
+    # In families of several blocks, members apart from the first one meet all others.
     large = members.where("blocks > 1")
     if not large.isEmpty():
         reached = connected_components(links, work, "first")
-        apart = (large.join(reached, "id", "left")
-                 .where("coalesce(root, id) <> family").select("id", "family", "blocks"))
-        everywhere = apart.select("id", "family", F.expr("explode(sequence(0, blocks - 1))").alias("block"))
-        at_home = (large.join(apart.select("family").distinct(), "family", "left_semi")
-                   .select("id", "family", F.expr("CAST(pmod(xxhash64(id), blocks) AS int)").alias("block")))
-        links = work.keep(links.union(_confirmed(everywhere.union(at_home).distinct(), texts)), "all_links")
+        standings = (large.join(reached, "id", "left").join(sizes, "id")
+                     .selectExpr("id", "family", "n_shingles", "coalesce(root, id) <> family AS apart"))
+        links = work.keep(links.union(_confirmed(_pairs_of_chunks(standings, block_shingles), texts)), "all_links")
 
     joined = connected_components(links, work, "components")
     roots = (classes.join(joined, "id", "left")

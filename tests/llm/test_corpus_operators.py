@@ -67,6 +67,24 @@ def test_near_duplicates_match_brute_force_whatever_the_block_size(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_families_of_different_documents_are_compared_in_bounded_blocks(spark, monkeypatch):
+    # Made-up documents that share a template, each with an ending of its own.
+    template = " ".join(WORDS[:90])
+    rows = [(i, f"{template} " + " ".join(f"d{i // 2}-{n}" for n in range(25))) for i in range(120)]
+    rows = [(i, t + (" end" if i % 2 else "")) for i, t in rows]
+    largest, confirmed = [], near_duplicates._confirmed
+
+    def observed(members, texts):
+        largest.append(members.groupBy("family", "block").count().agg(F.max("count")).first()[0])
+        return confirmed(members, texts)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", observed)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.duplicate_groups(docs, 2_000).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+    assert len(largest) == 2 and largest[1] < 75
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = near_duplicates.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns

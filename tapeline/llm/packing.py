@@ -53,14 +53,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = C
 
 
 def _exact_fill(gap: int, lengths: list[int], counts: dict[int, int],
-                pairs: dict[int, tuple[int, int]]) -> tuple[int, ...] | None:
+                pairs: dict[int, tuple[int, int] | None]) -> tuple[int, ...] | None:
     """One, two or three available lengths that sum to ``gap``."""
     def available(fill: tuple[int, ...]) -> bool:
         return all(counts.get(x, 0) >= fill.count(x) for x in fill)
 
+    def new_pair(total: int, *others: int) -> tuple[int, int] | None:
+        return next(((b, total - b) for b in reversed(lengths)
+                     if b < total and counts[b] and available((*others, b, total - b))), None)
+
     if available((gap,)):
         return (gap,)
-    if gap in pairs and available(pairs[gap]):
+    if pairs.get(gap) and available(pairs[gap]):
         return pairs[gap]
     for a in reversed(lengths):  # a pair that is used up is looked for anew
         if a < gap and available((a, gap - a)):
@@ -69,7 +73,11 @@ def _exact_fill(gap: int, lengths: list[int], counts: dict[int, int],
     for a in reversed(lengths):
         if a < gap and counts[a]:
             pair = pairs.get(gap - a)
-            if pair and available((a, *pair)):
+            if pair and not available(pair):  # none is left for this sum if none is found
+                pair = pairs[gap - a] = new_pair(gap - a)
+            if pair and not available((a, *pair)):
+                pair = new_pair(gap - a, a)
+            if pair:
                 return (a, *pair)
     return None
 

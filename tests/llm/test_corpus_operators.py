@@ -148,6 +148,11 @@ def test_exact_complements_come_first():
     assert sum(n for _, n in plan) == 6 and all(sum(p) <= 100 for p, _ in plan)
 
 
+def test_triples_are_found_when_the_first_pair_of_a_sum_is_used_up():
+    plan = packing.plan_sequences(dict.fromkeys([95, 5, 50, 33, 27, 25, 20, 18, 12], 1), 100)
+    assert (50, 12, 18, 20) in [(p[0], *sorted(p[1:])) for p, _ in plan]
+
+
 def test_token_files_return_the_tokenizers_ids(docs):
     from tokenizers import Tokenizer
 

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.llm import (exact_search, main_text, mixing, near_duplicates, packing, quality,
-                          secret_scan, token_files, toxicity, warc)
+from tapeline.llm import (exact_search, fill_in_middle, main_text, mixing, near_duplicates, packing, quality,
+                          repeated_text, secret_scan, token_files, toxicity, warc)
 from tapeline.llm.storage import Workspace
 from tapeline.llm.tokens import tokenizer_file
 
@@ -103,3 +103,20 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return (docs.select("doc_id", held_out.alias("held_out"),
                         toxicity.toxicity(docs["text"], words, model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its middle moved to the end: form, lengths, and digests of the result and of its reversal."""
+    moved = fill_in_middle.fill_in_middle(_documents(spark, data_dir).select("doc_id", "text"))
+    original = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return moved.select("row.doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(original, 256).alias("restored_sha256"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur more than once."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    size = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
+    return repeated_text.remove_repeats(docs).select(
+        "row.doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -144,9 +144,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
     return pairs.mapInArrow(search, "query_id long, rank int, vec_id long, score long")
 
 
-def whole_components(embeddings: DataFrame, scale: int = 64) -> DataFrame:
-    """``(vec_id, vector)`` with components floor(scale * x), without NULL or non-finite ones."""
+def whole_components(embeddings: DataFrame, scale: int = 64, *others: str) -> DataFrame:
+    """``(vec_id, *others, vector)`` with components floor(scale * x), without NULL or non-finite ones."""
     return (embeddings.where("vec_id IS NOT NULL AND embedding IS NOT NULL").where(
                 "NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('Infinity'))")
-            .select(F.col("vec_id").cast("long"),
+            .select(F.col("vec_id").cast("long"), *others,
                     F.expr(f"transform(embedding, x -> floor({scale} * double(x)))").alias("vector")))

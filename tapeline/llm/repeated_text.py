@@ -39,7 +39,11 @@ GRAM = 32
 BLOCK, MOST_STARTS = 1 << 20, 1 << 10
 #: Segments in a shard, and different segments of one anchor in a shard.
 SHARD_SEGMENTS, ANCHOR_SEGMENTS = 4_000, 1_000
+#: Merges of an anchor's strings, for each shard that it is spread over.
+MERGES_PER_PART = 4
 _FIRST_BYTES = 5
+#: A string that other shards may hold: whether it is still to be found twice, and where it starts.
+_STRING = np.dtype([("hash", "<i8"), ("open", "?"), ("id", "<i8"), ("content", "<i8"), ("first", "<i8")])
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -235,31 +239,42 @@ def _search_shard(shard: pa.Table, length: int) -> pa.Table:
     heads = np.flatnonzero(run)
     at, runs = marked[heads], np.diff(heads, append=len(marked))
 
-    # One of each string whose anchor has segments in other shards.
+    runs = {"id": shard.column("id").take(pa.array(segment[at])), "content": shard.column("content").take(
+        pa.array(segment[at])), "first": first[segment[at]] + inner[at], "starts": runs}
+
+    # One of each string whose anchor has segments in other shards, in a sorted list for each merge.
     parts = shard.column("parts").to_numpy()
     distinct = by_rank[~equal]
     distinct = distinct[parts[segment[distinct]] > 1]
-    text = (_hashes(_words(data), length).view(np.int64)[places[distinct]] if len(distinct) else np.zeros(0, np.int64))
-    open_ = ~(repeated[distinct] | (copies[segment[distinct]] > 1))
-    rows = np.concatenate([at, distinct])
-    of = pa.array(segment[rows])
-    merge = np.arange(len(rows)) >= len(at)
-    return pa.table({
-        "id": shard.column("id").take(of), "content": shard.column("content").take(of),
-        "first": first[segment[rows]] + inner[rows], "starts": np.concatenate([runs, np.ones(len(distinct), np.int64)]),
-        "anchor": shard.column("anchor").take(of),
-        "string": pa.array(np.concatenate([np.zeros(len(at), np.int64), text]), mask=~merge),
-        "part": np.where(merge, np.concatenate([np.zeros(len(at), np.int64), text]) % parts[segment[rows]], 0),
-        "open": np.concatenate([np.zeros(len(at), bool), open_])})
-
-
-def _merge_shards(strings: pa.Table) -> pa.Table:
-    """The places whose string another shard holds as well."""
-    string = strings.column("string").to_numpy()
-    known = np.sort(string)
-    copies = np.searchsorted(known, string, "right") - np.searchsorted(known, string)
-    shared = (copies > 1) & strings.column("open").to_numpy()
-    return strings.filter(pa.array(shared)).select(["id", "content", "first", "starts"])
+    strings = np.zeros(len(distinct), _STRING)
+    of = segment[distinct]
+    if len(distinct):
+        strings["hash"] = _hashes(_words(data), length).view(np.int64)[places[distinct]]
+    strings["open"] = ~repeated[distinct] & (copies[of] == 1)
+    strings["id"], strings["content"] = (shard.column(c).to_numpy()[of] for c in ("id", "content"))
+    strings["first"] = first[of] + inner[distinct]
+    anchor, part = shard.column("anchor").to_numpy()[of], strings["hash"] % (MERGES_PER_PART * parts[of])
+    order = np.lexsort((strings["hash"], part, anchor))
+    strings, anchor, part = strings[order], anchor[order], part[order]
+    new = np.flatnonzero(np.diff(anchor, prepend=anchor[:1] - 1).astype(bool) | np.diff(part, prepend=-1).astype(bool))
+    lists = {"anchor": anchor[new], "part": part[new],
+             "strings": pa.array([a.tobytes() for a in np.split(strings, new[1:])] if len(new) else [], pa.binary())}
+    schema = pa.schema([(c, pa.int64()) for c in (*runs, "anchor", "part")] + [("strings", pa.binary())])
+
+    def table(columns: dict, rows: int) -> pa.Table:
+        return pa.table([columns.get(f.name, pa.nulls(rows, f.type)) for f in schema], schema=schema)
+
+    return pa.concat_tables([table(runs, len(at)), table(lists, len(new))]).combine_chunks()
+
+
+def _merge_shards(lists: pa.Table) -> pa.Table:
+    """The places whose string another shard holds as well, by binary search in the merged lists."""
+    strings = np.concatenate([np.frombuffer(s.as_py(), _STRING) for s in lists.column("strings")])
+    known = np.sort(strings["hash"])
+    copies = np.searchsorted(known, strings["hash"], "right") - np.searchsorted(known, strings["hash"])
+    shared = strings[(copies > 1) & strings["open"]]
+    return pa.table({"id": shared["id"], "content": shared["content"], "first": shared["first"],
+                     "starts": np.ones(len(shared), np.int64)})
 
 
 _RUNS = "id long, content long, first long, starts long"
@@ -300,9 +315,9 @@ def repeated_runs(rows: DataFrame, length: int = LENGTH) -> DataFrame:
                  f"inline(transform(segments, s -> struct({', '.join(f's.{c}' for c in columns)}, {bytes_of} AS bytes)))")))
     found = work.keep(texts.groupBy("shard").applyInArrow(
         lambda shard: _search_shard(shard, length),
-        _RUNS + ", anchor long, string long, part long, open boolean"), "found")
-    merged = found.where("string IS NOT NULL").groupBy("anchor", "part").applyInArrow(_merge_shards, _RUNS)
-    within = found.where("string IS NULL").select("id", "content", "first", "starts")
+        _RUNS + ", anchor long, part long, strings binary"), "found")
+    merged = found.where("strings IS NOT NULL").groupBy("anchor", "part").applyInArrow(_merge_shards, _RUNS)
+    within = found.where("strings IS NULL").select("id", "content", "first", "starts")
     return equal.unionByName(within).unionByName(merged)
 
 

@@ -62,34 +62,35 @@ def decode_csv(lines: DataFrame) -> DataFrame:
                         *[cols[name].alias(name) for name in TEXT_FIELDS])
 
 
+_END_KEY = "_end"
 _JSON_TEXT_SCHEMA = T.ArrayType(T.StructType(
-    [T.StructField(k, T.StringType()) for k in JSON_KEY_TO_FIELD]))
+    [T.StructField(k, T.StringType()) for k in [*JSON_KEY_TO_FIELD, _END_KEY]]))
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_HAS_FLOAT = r":\s*-?[0-9]+[.eE]"
+_FLOAT = r"^-?[0-9]+[.eE][0-9eE.+\-]*$"
 
 
 def _top_level(value: Column) -> Column:
-    """A JSON object without string values, nested objects and arrays.
-
-    Handles nesting up to four levels. Lines without nesting are returned as they are.
-    """
+    """A JSON object without string values, and with ``null`` for nested objects and arrays."""
     text = r'"(?:[^"\\]|\\.)*+"'
-    flat = F.regexp_replace(value, rf"({text}\s*:)|{text}", "$1")
-    flat = F.regexp_replace(flat, r"^\s*\{|\}\s*$", "")
-    for _ in range(4):
-        flat = F.regexp_replace(flat, r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]", "null")
-    return F.when(value.rlike(r"(?s)\{.*[{\[]"), F.concat(flat, F.lit("}"))).otherwise(value)
+    bare = F.regexp_replace(value, rf"({text}\s*:)|{text}", "$1")
+    inner = F.regexp_replace(bare, r"^\s*\{|\}\s*$", "")
+    # Each pass takes out the innermost level; there are at most as many levels as opening brackets.
+    openings = F.length(inner) - F.length(F.translate(inner, "{[", ""))
+    flat = F.aggregate(F.sequence(F.lit(1), openings), inner,
+                       lambda rest, _: F.regexp_replace(rest, r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]", "null"))
+    return F.concat(F.when(openings > 0, flat).otherwise(inner), F.lit("}"))
 
 
-def _literal_number(key: str) -> Column:
-    """The number token of top-level ``key`` exactly as written, or NULL.
+def _literal_number(top_level: Column, key: str) -> Column:
+    """The number token of ``key`` exactly as written, or NULL.
 
     Spark's JSON readers re-render floats (``12.50`` becomes ``12.5``), so the
     token is taken from the line itself; of a repeated key the last one counts,
-    as it does for the reader. A key inside a string value is escaped
-    (``\\"key\\"``) and does not match.
+    as it does for the reader.
     """
     tokens = F.regexp_extract_all(
-        _top_level(F.col("value")), F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+\-]*)\s*(?=[,}}])'), F.lit(1))
+        top_level, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+\-]*)\s*(?=[,}}])'), F.lit(1))
     return F.try_element_at(tokens, F.lit(-1))
 
 
@@ -102,10 +103,15 @@ def decode_json(lines: DataFrame) -> DataFrame:
     numbers and booleans their literal text; an absent key or a null gives
     NULL. ``event_type`` picks the trade or quote payload keys.
     """
-    # Read as the only element of an array, a line with anything after its object is not valid.
-    parsed = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), _JSON_TEXT_SCHEMA, _JSON_OPTIONS)
+    # The line is read as the first of two array elements. The second, which no line can
+    # foresee, is reached only if exactly one value comes before it.
+    end = F.xxhash64("value").cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(f',{{"{_END_KEY}":"'), end, F.lit('"}]')),
+                         _JSON_TEXT_SCHEMA, _JSON_OPTIONS)
+    complete = (F.size("_objects") == 2) & (F.col("_objects")[1][_END_KEY] == end)
     stage = (lines.select("*", parsed.alias("_objects"))
-             .select(*lines.columns, F.when(F.size("_objects") == 1, F.col("_objects")[0]).alias("_j")))
+             .select(*lines.columns, F.when(complete, F.col("_objects")[0]).alias("_j"),
+                     F.when(F.col("value").rlike(_HAS_FLOAT), _top_level(F.col("value"))).alias("_top")))
     trimmed = strip_space(F.col("value"))
     is_object = F.coalesce(
         trimmed.startswith("{") & trimmed.endswith("}") & F.col("_j").isNotNull(), F.lit(False))
@@ -114,10 +120,9 @@ def decode_json(lines: DataFrame) -> DataFrame:
         # Only floats are re-rendered, so only float-looking text needs the
         # literal token from the line; a number sent as a string has none.
         text = F.col(f"_j.{key}")
-        literal = _literal_number(key)
-        float_like = text.rlike(r"^-?[0-9][0-9]*[.eE][0-9eE.+\-]*$")
+        literal = _literal_number(F.col("_top"), key)
         same = literal.try_cast("double") == text.try_cast("double")
-        return F.when(float_like & same, literal).otherwise(text)
+        return F.when(text.rlike(_FLOAT) & same, literal).otherwise(text)
 
     tag = F.col("_j.event_type")
     cols = {}

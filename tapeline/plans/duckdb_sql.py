@@ -704,3 +704,39 @@ SELECT trade_dt, symbol, exchange, count(*) AS quotes, sum(weight) AS standing_s
          AS time_weighted_spread
 FROM w GROUP BY ALL
 """
+
+
+def _as_known(runs: str, condition: str) -> str:
+    """Enriched quotes of every run, each from the events that had arrived by then.
+
+    A run's events get exchange names of their own, so that the runs don't mix.
+    """
+    known = f"""
+(SELECT e.* REPLACE (exchange || '@' || CAST(run_dt AS VARCHAR) AS exchange)
+ FROM tick_events e JOIN ({runs}) r
+   ON e.arrival_tm < run_dt + INTERVAL 17 HOUR AND {condition}) known_events"""
+    return f"""
+SELECT * REPLACE (exchange[:-12] AS exchange), CAST(exchange[-10:] AS DATE) AS run_dt
+FROM ({ENRICHED_QUOTES_SQL.replace("FROM tick_events", "FROM " + known)}) enriched"""
+
+
+SCHEDULED_LOADS_SQL = f"""
+SELECT * EXCLUDE (run_dt), trade_dt AS partition_date FROM ({_as_known(
+    "SELECT DISTINCT trade_dt AS run_dt FROM tick_events WHERE partition IN ('T', 'Q')",
+    "trade_dt BETWEEN run_dt - 1 AND run_dt")}) k
+WHERE trade_dt = run_dt
+"""
+
+QUOTE_CHANGES_SQL = f"""
+WITH states AS (
+  SELECT *, lag({{'close': close_pr, 'bid': bid_pr, 'bids': bid_size, 'ask': ask_pr, 'asks': ask_size,
+                 'trade': last_trade_pr}}) OVER w AS old,
+         lag(last_mov_avg_pr) OVER w AS old_average, row_number() OVER w AS nth
+  FROM ({_as_known("SELECT DISTINCT CAST(arrival_tm + INTERVAL 7 HOUR AS DATE) AS run_dt FROM tick_events", "true")}) k
+  WINDOW w AS (PARTITION BY trade_dt, symbol, exchange, event_tm, event_seq_nb ORDER BY run_dt))
+SELECT * EXCLUDE (old, old_average, nth), CASE WHEN nth = 1 THEN 'added' ELSE 'changed' END AS change
+FROM states
+WHERE nth = 1 OR (close_pr, bid_pr, bid_size, ask_pr, ask_size, last_trade_pr)
+    IS DISTINCT FROM (old.close, old.bid, old.bids, old.ask, old.asks, old.trade)
+  OR (last_mov_avg_pr IS NULL) <> (old_average IS NULL) OR abs(last_mov_avg_pr - old_average) > 0.0000001
+"""

@@ -126,3 +126,16 @@ def test_json_text_agrees_with_duckdb_up_to_number_rendering(spark, odd_dir):
             elif a != b:
                 # Only number tokens may differ, and only in how they are written.
                 assert float(a) == float(b), (line_id, f, a, b)
+
+
+def test_json_lines_hold_exactly_one_object(spark):
+    # Lines made up for the test: text after or before the object, several objects, deep nesting.
+    event = '{"event_type":"T","price":12.50,"size":1e2}'
+    deep = '{"x":' + '[{"price":9.75,"y":' * 8 + "1" + "}]" * 8 + ',"event_type":"T","price":12.50}'
+    good = [event, f" {event}\t", deep, '{"note":"] } , {","event_type":"T","price":12.50}']
+    bad = [event + "] junk }", event + '] [{"x":1}', event + event, f"{event},{event}", event + "}", "[" + event + "]",
+           event + ',{"_end":"1"}] }', "{", "", "7", "null"]
+    rows = decode_json(lines_frame(spark, good + bad, "json")).orderBy("line_id").collect()
+    assert [r.is_object for r in rows] == [True] * len(good) + [False] * len(bad)
+    assert {r.trade_pr for r in rows[:len(good)]} == {"12.50"}
+    assert rows[0].trade_size == "1e2"

@@ -25,7 +25,7 @@ from tapeline.schema import (
     QUOTE_TABLE_FIELDS, QUOTE_TABLE_SCHEMA, TRADE_TABLE_FIELDS, TRADE_TABLE_SCHEMA,
 )
 from tapeline.sources.store import (
-    read_staged, read_table, scratch_path, stage_table, stored_copy, table_exists, unique_table_name,
+    read_staged, read_table, scratch_path, stage_table, table_exists, unique_table_name,
     write_accepted, write_daily,
 )
 
@@ -236,9 +236,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
         write_daily(correct_records(rows), table)
         return
     current = _on(existing.select(*EVENT_FIELDS), _trading_days(batch))
-    # The merge reads the partitions that it overwrites.
-    with stored_copy(spark, correct_records(current.unionByName(rows))) as merged:
-        write_daily(merged, table)
+    # The merge reads the partitions that it replaces: Spark swaps them when all tasks are done.
+    write_daily(correct_records(current.unionByName(rows)), table)
 
 
 def merge_late_corrections(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF,

@@ -107,6 +107,10 @@ TRADE_TABLE_SCHEMA = struct_of([(n, EVENT_TYPES[n]) for n in TRADE_TABLE_FIELDS]
 QUOTE_TABLE_SCHEMA = struct_of([(n, EVENT_TYPES[n]) for n in QUOTE_TABLE_FIELDS] + [("date", T.DateType())])
 ACCEPTED_SCHEMA = struct_of(
     [("line_id", T.LongType())] + [(n, EVENT_TYPES.get(n, T.StringType())) for n in ACCEPTED_FIELDS])
+# Events read from text files, with the parts of the file's path.
+TEXT_EVENT_SCHEMA = struct_of(
+    [("feed", T.StringType()), ("feed_date", T.DateType()), ("feed_exchange", T.StringType()), ("file_name", T.StringType())]
+    + [(f.name, f.dataType) for f in ACCEPTED_SCHEMA if f.name != "line_id"])
 ENRICHED_QUOTE_FIELDS = [
     "trade_dt", "rec_type", "symbol", "exchange", "event_tm", "event_seq_nb", "close_pr",
     "bid_pr", "bid_size", "ask_pr", "ask_size", "last_trade_pr", "last_mov_avg_pr",

@@ -8,14 +8,12 @@ other days stay untouched.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapeline.schema import TICK_EVENT_SCHEMA
+from tapeline.schema import ACCEPTED_SCHEMA, TICK_EVENT_SCHEMA
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
@@ -43,12 +41,27 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
-def read_accepted(spark: SparkSession, root: str, rec_type: str | None = None) -> DataFrame:
-    """The accepted-event store written by :func:`write_accepted`.
+def any_file(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a path pattern, on any file system that Spark reads."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
+    return found is not None and len(found) > 0
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path`` in the columns of ``schema``; without rows when nothing was stored yet."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return read_table(spark, path, schema).select(*schema.names)
+
+
+def read_accepted(spark: SparkSession, root: str, rec_type: str | None = None,
+                  schema: T.StructType = ACCEPTED_SCHEMA) -> DataFrame:
+    """The accepted-event store written by :func:`write_accepted`, also while it is empty.
 
     With ``rec_type`` only that record type's partition directories are read.
     """
-    df = spark.read.parquet(root)
+    df = read_or_empty(spark, root, schema)
     if rec_type is not None:
         df = df.where(F.col("partition") == rec_type)
     return df
@@ -120,19 +133,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def unique_table_name(label: str) -> str:
     """A catalog table name that no earlier run used."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
-
-
-@contextmanager
-def stored_copy(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
-    """``df`` as written to a new folder under the shared root, which goes when the block ends.
-
-    Used to overwrite a table that ``df`` is read from. The copy survives lost
-    executors.
-    """
-    path = scratch_path(spark, "copy")
-    try:
-        df.write.parquet(path)
-        yield spark.read.schema(df.schema).parquet(path)
-    finally:
-        location = spark._jvm.org.apache.hadoop.fs.Path(path)
-        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)

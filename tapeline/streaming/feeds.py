@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.operators.decode import ingest_lines
-from tapeline.schema import ACCEPTED_FIELDS
-from tapeline.sources.store import write_accepted
+from tapeline.operators.corrections import accepted_records
+from tapeline.operators.decode import ingest_lines, merge_feeds
+from tapeline.plans.loads import merge_batch
+from tapeline.schema import ACCEPTED_FIELDS, ACCEPTED_SCHEMA
+from tapeline.sources.feeds import FEED_FORMATS
+from tapeline.sources.store import read_accepted, write_accepted
 from tapeline.streaming.sources import run_until_caught_up
 
 
@@ -39,6 +42,33 @@ def ingest_stream(lines: DataFrame, fmt: str, out: str, checkpoint: str,
     return writer.start()
 
 
+def text_to_tables_stream(lines: DataFrame, out: str, available_now: bool = True):
+    """Carry text feed files of both formats to the trade and quote tables as they land.
+
+    ``lines`` comes from ``stream_feed_text``. Each micro-batch is decoded into a batch
+    of its own under ``accepted``, bad lines quarantined, and its events are merged
+    into ``trades`` and ``quotes``. The merge keeps each record's latest version,
+    whatever the order of files. Progress is kept under ``out`` as well: a restarted
+    stream goes on with new files, and a micro-batch that is done again changes nothing.
+    Returns the started query.
+    """
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        events = merge_feeds(*[
+            ingest_lines(batch.where(F.col("file_path").startswith(f"{fmt}/")), fmt).select(*ACCEPTED_FIELDS)
+            for fmt in FEED_FORMATS])
+        path = write_accepted(events.withColumn("line_id", F.monotonically_increasing_id())
+                              .select(*ACCEPTED_SCHEMA.names), f"{out}/accepted", f"text-{epoch:010d}")
+        records = accepted_records(read_accepted(spark, path))
+        merge_batch(spark, records.where("rec_type = 'T'"), f"{out}/trades")
+        merge_batch(spark, records.where("rec_type = 'Q'"), f"{out}/quotes")
+
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/progress")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="1 minute")
+    return writer.start()
+
+
 def reject_counts_stream(streams: dict[str, DataFrame], out: str, checkpoint: str,
                          available_now: bool = True):
     """Running counts of bad lines per feed and reason, rewritten after every micro-batch.
@@ -64,4 +94,4 @@ def reject_counts_stream(streams: dict[str, DataFrame], out: str, checkpoint: st
     return writer.start()
 
 
-__all__ = ["decoded_stream", "ingest_stream", "reject_counts_stream", "run_until_caught_up"]
+__all__ = ["decoded_stream", "ingest_stream", "text_to_tables_stream", "reject_counts_stream", "run_until_caught_up"]

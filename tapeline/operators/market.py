@@ -190,7 +190,7 @@ def consolidated_last_trade(quotes: DataFrame, trades: DataFrame,
                           F.col("cons_event_tm").alias("cons_trade_tm"))
 
 
-def _best_prices(rows: DataFrame, quotes: DataFrame, listings: DataFrame | None,
+def best_prices(rows: DataFrame, quotes: DataFrame, listings: DataFrame | None,
                  bucket_seconds: float) -> DataFrame:
     """``rows`` with the best bid and offer across exchanges at each row's time.
 
@@ -227,7 +227,7 @@ def national_best_bid_offer(quotes: DataFrame, listings: DataFrame | None = None
     ``listings`` may name a cheaper source than ``quotes`` for the exchanges of
     each ``(trade_dt, symbol)``, such as quotes before corrections.
     """
-    return _best_prices(quotes.select(*RECORD_KEY), quotes, listings, bucket_seconds)
+    return best_prices(quotes.select(*RECORD_KEY), quotes, listings, bucket_seconds)
 
 
 def trade_vs_nbbo(trades: DataFrame, quotes: DataFrame, listings: DataFrame | None = None,
@@ -239,7 +239,7 @@ def trade_vs_nbbo(trades: DataFrame, quotes: DataFrame, listings: DataFrame | No
     ``outside`` (beyond either side), or NULL without both sides. ``trades``
     and ``listings`` are as in :func:`national_best_bid_offer`.
     """
-    best = _best_prices(trades.select(*RECORD_KEY, "trade_pr", "trade_size"), quotes, listings, bucket_seconds)
+    best = best_prices(trades.select(*RECORD_KEY, "trade_pr", "trade_size"), quotes, listings, bucket_seconds)
     bid, ask, pr = F.col("best_bid_pr"), F.col("best_ask_pr"), F.col("trade_pr")
     position = (F.when(bid.isNull() | ask.isNull(), F.lit(None).cast("string"))
                 .when((pr > bid) & (pr < ask), "inside")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.operators.scan import previous_row
 from tapeline.schema import EVENT_FIELDS, QUOTE_TIEBREAK, RECORD_KEY, REJECT_REASONS, TRADE_TIEBREAK
 from tapeline.sources.feeds import with_lineage
 
@@ -136,3 +137,22 @@ def cross_exchange_key_overlap(events: DataFrame) -> DataFrame:
             .withColumn("n_exchanges", F.size("exchanges").cast("long"))
             .where(F.col("n_exchanges") >= 2)
             .select(*key, "n_exchanges", "exchanges"))
+
+
+def sequence_gaps(events: DataFrame, numbers_per_range: int = 100_000) -> DataFrame:
+    """Sequence numbers that never arrived, per trading day and exchange.
+
+    One row per two successive numbers among accepted events with others missing
+    between them, with the latest time at the lower and the earliest at the higher.
+    Numbers are first reduced to one row each; an exchange's day is then searched in
+    ranges of ``numbers_per_range``, so that no task holds all of it.
+    """
+    numbers = events.where(F.col("partition").isin("T", "Q")).groupBy("trade_dt", "exchange", "event_seq_nb").agg(
+        F.max("event_tm").alias("last_tm"), F.min("event_tm").alias("first_tm"))
+    pairs = previous_row(numbers, ["trade_dt", "exchange"], "event_seq_nb", ["event_seq_nb", "first_tm"],
+                         width=numbers_per_range, prefix="next_", descending=True)
+    missing = F.col("next_event_seq_nb").cast("decimal(20,0)") - F.col("event_seq_nb") - 1
+    return pairs.select(
+        "trade_dt", "exchange", F.col("event_seq_nb").alias("last_seq_nb"),
+        F.col("next_event_seq_nb").alias("next_seq_nb"), missing.cast("decimal(20,0)").alias("missing"), "last_tm",
+        F.col("next_first_tm").alias("next_tm")).where("missing > 0")

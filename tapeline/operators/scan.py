@@ -105,6 +105,34 @@ def prefix_aggregate(df: DataFrame, by: list[str], pos: str, measures: dict[str,
           for name, (kind, _) in measures.items()])
 
 
+def previous_row(df: DataFrame, by: list[str], pos: str, values: list[str], tiebreak: list[str] = (),
+                 width: int = DEFAULT_BUCKET_SECONDS * MICROS_PER_SECOND, prefix: str = "prev_",
+                 descending: bool = False) -> DataFrame:
+    """Add ``prefix + c`` for each of ``values``: from the row just before in ``(pos, *tiebreak)`` order.
+
+    ``descending`` gives the row just after. NULL for the first row of a ``by``
+    group. Each group is cut into ranges of ``pos``, ``width`` wide, that are worked on
+    apart; a small table of each range's last row links them. ``df`` should hold only
+    the columns needed, so that both steps share one shuffle.
+    """
+    part = list(by) + [_BUCKET]
+    rows = df.withColumn(_BUCKET, F.floor(F.col(pos) / F.lit(width)).cast("long")).repartition(*part)
+
+    def order(c: str) -> Column:
+        return F.col(c).desc() if descending else F.col(c).asc()
+
+    within = Window.partitionBy(*part).orderBy(*map(order, [pos, *tiebreak]))
+    near = rows.select("*", F.lag(F.struct(*values)).over(within).alias("_near"))
+    last = F.min if descending else F.max
+    others = [c for c in df.columns if c not in (*by, pos, *tiebreak)]
+    ends = rows.groupBy(*part).agg(last(F.struct(pos, *tiebreak, *others)).alias("_end"))
+    across = Window.partitionBy(*by).orderBy(order(_BUCKET))
+    before = ends.select(*part, F.lag("_end").over(across).alias("_far")).where("_far IS NOT NULL")
+    return near.join(before, part, "left").select(*df.columns, *[
+        F.when(F.col("_near").isNotNull(), F.col(f"_near.{c}")).otherwise(F.col(f"_far.{c}")).alias(prefix + c)
+        for c in values])
+
+
 def time_position(time: str, resolution: str = "us") -> Column:
     """Position of a zone-free timestamp in microseconds, floored to whole seconds for ``s``."""
     micros = epoch_micros(time)
@@ -126,12 +154,13 @@ def _dividing_width(window_us: int, bucket_us: int) -> tuple[int, int]:
 def moving_average(trades: DataFrame, by: list[str], time: str = "event_tm",
                    value: str = "trade_pr", window_seconds: int = 1800,
                    resolution: str = "us", out: str = "mov_avg_pr",
-                   bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: float = DEFAULT_BUCKET_SECONDS, side: str | None = None) -> DataFrame:
     """Add the mean of ``value`` over ``[t - window, t]`` within each ``by`` group.
 
     Both ends are inclusive and rows at the same position see each other;
     NULL values are left out of the mean. ``resolution='s'`` floors times to
-    whole seconds first.
+    whole seconds first. ``side`` names a further column: 1, 0 or -1 as the value is
+    above, at or below its mean, compared exactly.
 
     Time is cut into buckets whose width divides the window exactly
     (``window = k * width``), so ``t - window`` always falls in the bucket
@@ -187,7 +216,8 @@ def moving_average(trades: DataFrame, by: list[str], time: str = "event_tm",
     total = (F.coalesce(F.col("_s_mid"), zero) + F.col("_s_upto")
              - F.coalesce(F.col("_s_before"), zero))
     count = (F.coalesce(F.col("_n_mid"), zero) + F.col("_n_upto") - F.col("_n_before"))
-    return joined.select(*trades.columns, (total.cast("double") / count).alias(out))
+    sides = [] if side is None else [F.signum(F.col(value) * count - total).cast("int").alias(side)]
+    return joined.select(*trades.columns, (total.cast("double") / count).alias(out), *sides)
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: list[str], values: list[str],

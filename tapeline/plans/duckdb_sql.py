@@ -740,3 +740,74 @@ WHERE nth = 1 OR (close_pr, bid_pr, bid_size, ask_pr, ask_size, last_trade_pr)
     IS DISTINCT FROM (old.close, old.bid, old.bids, old.ask, old.asks, old.trade)
   OR (last_mov_avg_pr IS NULL) <> (old_average IS NULL) OR abs(last_mov_avg_pr - old_average) > 0.0000001
 """
+
+CROSSED_MARKET_EPISODES_SQL = f"""
+WITH n AS (SELECT DISTINCT trade_dt, symbol, event_tm, best_bid_pr - best_ask_pr AS gap
+           FROM ({NATIONAL_BEST_BID_OFFER_SQL}) b
+           QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, event_tm ORDER BY exchange) = 1),
+s AS (SELECT *, coalesce(gap > 0, false) AS crossed, lead(event_tm) OVER w AS next_tm,
+             row_number() OVER w - row_number() OVER (PARTITION BY trade_dt, symbol, coalesce(gap > 0, false)
+                                                      ORDER BY event_tm) AS run
+      FROM n WINDOW w AS (PARTITION BY trade_dt, symbol ORDER BY event_tm))
+SELECT trade_dt, symbol, min(event_tm) AS start_tm,
+       CASE WHEN count(next_tm) = count(*) THEN max(next_tm) END AS end_tm, count(*) AS instants, max(gap) AS max_gap_pr
+FROM s WHERE crossed GROUP BY trade_dt, symbol, run
+"""
+
+MOVING_AVERAGE_CROSSINGS_SQL = f"""
+WITH m AS (SELECT *, sign(trade_pr * count(*) OVER w - sum(trade_pr) OVER w) AS side FROM ({MOVING_AVERAGE_30M_SQL}) a
+           WINDOW w AS (PARTITION BY trade_dt, symbol, exchange ORDER BY event_tm
+                        RANGE BETWEEN INTERVAL 1800 SECOND PRECEDING AND CURRENT ROW))
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_pr, mov_avg_pr,
+       CASE WHEN side > 0 THEN 'up' ELSE 'down' END AS direction
+FROM m WHERE side <> 0
+QUALIFY lag(side) OVER (PARTITION BY trade_dt, symbol, exchange ORDER BY event_tm, event_seq_nb) <> side
+"""
+
+
+def _mid_at(time: str) -> str:
+    return f"""(SELECT max_by(bid_pr + ask_pr, (q.event_tm, q.event_seq_nb)) FROM q
+                WHERE q.trade_dt = t.trade_dt AND q.symbol = t.symbol AND q.exchange = t.exchange
+                  AND q.event_tm <= {time})"""
+
+
+TRADE_SIGN_IMBALANCE_SQL = f"""
+WITH q AS ({CORRECTED_QUOTES_SQL}), t AS ({CORRECTED_TRADES_SQL}),
+s AS (SELECT trade_dt, symbol, exchange, date_trunc('minute', event_tm) AS minute_tm, coalesce(trade_size, 0) AS size,
+             coalesce(sign(2 * trade_pr - {_mid_at("t.event_tm")}), 0) AS side FROM t)
+SELECT trade_dt, symbol, exchange, minute_tm, coalesce(sum(size) FILTER (side > 0), 0) AS buy_volume,
+       coalesce(sum(size) FILTER (side < 0), 0) AS sell_volume,
+       coalesce(sum(size) FILTER (side = 0), 0) AS unsigned_volume,
+       CAST(sum(size * side) AS DOUBLE) / nullif(sum(size * abs(side)), 0) AS imbalance
+FROM s GROUP BY ALL
+"""
+
+TRADE_COST_BREAKDOWN_SQL = f"""
+WITH q AS ({CORRECTED_QUOTES_SQL}), t AS ({CORRECTED_TRADES_SQL}),
+m AS (SELECT *, {_mid_at("t.event_tm")} AS now, {_mid_at("t.event_tm + INTERVAL 300 SECOND")} AS later
+      FROM t WHERE trade_size > 0),
+c AS (SELECT *, sign(2 * trade_pr - now) AS side FROM m WHERE now IS NOT NULL)
+SELECT trade_dt, symbol, exchange, count(*) AS trades, sum(trade_size) AS volume,
+       CAST(sum(side * (2 * trade_pr - now) * trade_size) AS DOUBLE) / sum(trade_size) AS effective_spread,
+       CAST(sum(side * (later - now) * trade_size) AS DOUBLE) / sum(trade_size) AS price_impact,
+       CAST(sum(side * (2 * trade_pr - later) * trade_size) AS DOUBLE) / sum(trade_size) AS realized_spread
+FROM c GROUP BY ALL
+"""
+
+REALIZED_VOLATILITY_SQL = f"""
+WITH p AS (SELECT trade_dt, symbol, exchange, time_bucket(INTERVAL 5 MINUTE, event_tm) AS start_tm,
+                  CAST(max_by(trade_pr, (event_tm, event_seq_nb)) AS DOUBLE) AS price
+           FROM ({CORRECTED_TRADES_SQL}) t WHERE trade_pr > 0 GROUP BY ALL),
+r AS (SELECT *, ln(price) - ln(lag(price) OVER (PARTITION BY trade_dt, symbol, exchange ORDER BY start_tm)) AS r FROM p)
+SELECT trade_dt, symbol, exchange, count(r) AS returns, sqrt(sum(r * r)) AS volatility FROM r GROUP BY ALL
+"""
+
+FEED_SEQUENCE_GAPS_SQL = f"""
+WITH n AS (SELECT trade_dt, exchange, event_seq_nb, min(event_tm) AS first_tm, max(event_tm) AS last_tm
+           FROM ({ROUTED_LINES_SQL}) r WHERE partition IN ('T', 'Q') GROUP BY ALL),
+p AS (SELECT *, lead(event_seq_nb) OVER w AS next_seq_nb, lead(first_tm) OVER w AS next_tm
+      FROM n WINDOW w AS (PARTITION BY trade_dt, exchange ORDER BY event_seq_nb))
+SELECT trade_dt, exchange, event_seq_nb AS last_seq_nb, next_seq_nb,
+       CAST(next_seq_nb AS HUGEINT) - event_seq_nb - 1 AS missing, last_tm, next_tm
+FROM p WHERE missing > 0
+"""

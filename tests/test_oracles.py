@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from tapeline.plans import feeds, loads, market
+from tapeline.plans import feeds, loads, market, signals
 from tapeline.plans import duckdb_sql as sql
 from tests.frames import assert_same
 
@@ -55,6 +55,12 @@ CASES = {
     "quote_mid_price_bars": (market.quote_mid_price_bars, sql.QUOTE_MID_PRICE_BARS_SQL),
     "quote_time_weighted_spread": (market.quote_time_weighted_spread,
                                    sql.QUOTE_TIME_WEIGHTED_SPREAD_SQL),
+    "feed_sequence_gaps": (feeds.feed_sequence_gaps, sql.FEED_SEQUENCE_GAPS_SQL),
+    "crossed_market_episodes": (signals.crossed_market_episodes, sql.CROSSED_MARKET_EPISODES_SQL),
+    "moving_average_crossings": (signals.moving_average_crossings, sql.MOVING_AVERAGE_CROSSINGS_SQL),
+    "trade_sign_imbalance": (signals.trade_sign_imbalance, sql.TRADE_SIGN_IMBALANCE_SQL),
+    "trade_cost_breakdown": (signals.trade_cost_breakdown, sql.TRADE_COST_BREAKDOWN_SQL),
+    "realized_volatility": (signals.realized_volatility, sql.REALIZED_VOLATILITY_SQL),
     "eod_load_trades": (loads.eod_load_trades, sql.CORRECTED_TRADES_SQL),
     "eod_load_quotes": (loads.eod_load_quotes, sql.CORRECTED_QUOTES_SQL),
     "write_daily_partitions": (loads.write_daily_partitions, sql.PUBLISHED_TRADES_SQL),

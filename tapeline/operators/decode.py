@@ -157,9 +157,12 @@ def classify(decoded: DataFrame) -> DataFrame:
     and drops the text fields. Other columns pass through.
     """
     keep = [c for c in decoded.columns if c not in TEXT_FIELDS]
-    # First step: typed values next to their text, so each pattern test runs once.
+    # First step: typed values next to their text, so each pattern test runs once. The
+    # task number keeps them there: Spark moves no filter past a column that depends on the
+    # task, and would otherwise copy all of decoding into each filter on a decoded column.
     typed = decoded.select(
         *keep,
+        F.spark_partition_id().alias("_task"),
         *[F.col(n).alias(f"_s_{n}") for n in TEXT_FIELDS],
         *[parse_as(F.col(n), FIELD_KIND[n]).alias(f"_v_{n}") for n in TEXT_FIELDS],
     )
@@ -176,7 +179,7 @@ def classify(decoded: DataFrame) -> DataFrame:
     is_trade = F.coalesce(tag == "T", F.lit(False))
     is_quote = F.coalesce(tag == "Q", F.lit(False))
     reason = (
-        F.when(~F.col(STRUCTURE_OK), F.lit("malformed"))
+        F.when(~F.col(STRUCTURE_OK) | (F.col("_task") < 0), F.lit("malformed"))
         .when(~(is_trade | is_quote), F.lit("unknown_type"))
         .when((is_trade & missing(trade_fields)) | (is_quote & missing(quote_fields)),
               F.lit("missing_field"))

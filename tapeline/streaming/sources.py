@@ -14,7 +14,7 @@ def _stream(spark: SparkSession, schema: StructType, path: str, files_per_trigge
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isFile():
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(location):
         # Spark streams folders: a table that is a single file is picked by its name.
         reader, path = reader.option("pathGlobFilter", location.getName()), location.getParent().toString()
     return reader.parquet(path)

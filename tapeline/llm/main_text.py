@@ -116,7 +116,7 @@ def learn_weights(pages: DataFrame, sample: int = 2_000) -> dict[str, float]:
     rows = (labelled.mapInArrow(count, "key string, inside long, outside long, pages long, around long")
             .groupBy("key").agg(F.sum("inside"), F.sum("outside"), F.sum("pages").alias("n"),
                                 F.sum("around").alias("around"))
-            .where("n >= 5 AND around = 0").drop("around").orderBy(F.desc("n"), "key").limit(10_000).collect())
+            .where("n >= 5 AND around = 0").drop("around").collect())
     return {key: max(REJECTED, min(DEFAULT, math.log((i + 0.5) / (o + 0.5)))) for key, i, o, _ in rows}
 
 

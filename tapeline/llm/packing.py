@@ -6,7 +6,9 @@ corpus. Exact complements come first: taking the longest length still open, the
 gap that it leaves is filled by one piece, a pair or a triple whose lengths sum
 to it exactly, as often as the counts allow. Sums of pairs are found in a hash
 table, triples as one length plus a pair. What has no exact complement is packed
-best fit: the longest piece that fits goes in first.
+best fit: from the longest on, each piece goes where it leaves the least room.
+Exact fills can use up short pieces that other gaps need. So the histogram is also
+packed best fit throughout, and the plan with fewer sequences is taken.
 """
 
 from __future__ import annotations
@@ -82,16 +84,54 @@ def _exact_fill(gap: int, lengths: list[int], counts: dict[int, int],
     return None
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
-    """Patterns of lengths, each with the number of sequences that use it."""
+Plan = list[tuple[tuple[int, ...], int]]
+
+
+def best_fit(counts: dict[int, int], capacity: int) -> Plan:
+    """Best-fit decreasing for all pieces of a length, and all sequences with equal content, at once."""
+    open_: dict[int, list[tuple[tuple[int, ...], int]]] = {}
+    rooms: list[int] = []
+
+    def put(room: int, pattern: tuple[int, ...], times: int) -> None:
+        if times:
+            if not open_.get(room):
+                open_[room] = []
+                bisect.insort(rooms, room)
+            open_[room].append((pattern, times))
+
+    for length in sorted(counts, reverse=True):
+        left = counts[length]
+        while left:
+            at = bisect.bisect_left(rooms, length)
+            if at == len(rooms):
+                room, pattern, times = capacity, (), left  # as many new sequences as could be needed
+            else:
+                room = rooms[at]
+                pattern, times = open_[room].pop()
+                if not open_[room]:
+                    del rooms[at]
+            each = room // length  # once chosen, a sequence stays the best fit until it is full
+            full, rest = min(times, left // each), 0
+            put(room - each * length, pattern + (length,) * each, full)
+            left -= full * each
+            if full < times and left:
+                rest, left = left, 0
+                put(room - rest * length, pattern + (length,) * rest, 1)
+            if pattern:
+                put(room, pattern, times - full - bool(rest))
+    return [group for room in rooms for group in open_[room]]
+
+
+def exact_fills(histogram: dict[int, int], capacity: int) -> Plan:
+    """Fill gaps exactly as long as lengths allow, then pack the rest best fit."""
     counts = {length: n for length, n in histogram.items() if n}
     lengths = sorted(counts)
-    pairs: dict[int, tuple[int, int]] = {}
+    pairs: dict[int, tuple[int, int] | None] = {}
     for i, a in enumerate(lengths):
         for b in lengths[i:]:
             if a + b <= capacity:
                 pairs.setdefault(a + b, (a, b))
-    plan, rest = [], []
+    plan, rest = [], {}
 
     def use(pattern: tuple[int, ...]) -> int:
         times = min(counts[x] // pattern.count(x) for x in pattern)
@@ -108,29 +148,17 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[
             fill = _exact_fill(capacity - longest, lengths, counts, pairs)
             counts[longest] += 1
             if fill is None:
-                rest.append((longest, counts[longest]))
+                rest[longest] = counts[longest]
                 counts[longest] = 0
             else:
                 plan.append(((longest, *fill), use((longest, *fill))))
+    return plan + best_fit(rest, capacity)
+
 
-    # Best fit for what is left, longest first, again for many equal sequences at once.
-    counts = dict(rest)
-    open_lengths = sorted(counts)
-    while open_lengths:
-        pattern, free, taken = [], capacity, dict[int, int]()
-        at = len(open_lengths)
-        while at:
-            at = bisect.bisect_right(open_lengths, free, 0, at)
-            while at and taken.get(open_lengths[at - 1], 0) >= counts[open_lengths[at - 1]]:
-                at -= 1
-            if at:
-                x = open_lengths[at - 1]
-                pattern.append(x)
-                taken[x] = taken.get(x, 0) + 1
-                free -= x
-        plan.append((tuple(pattern), use(tuple(pattern))))
-        open_lengths = [x for x in open_lengths if counts[x]]
-    return plan
+def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> Plan:
+    """Patterns of lengths, each with the number of sequences that use it; never more than best fit needs."""
+    plans = exact_fills(histogram, capacity), best_fit(histogram, capacity)
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -31,12 +31,11 @@ class WordCache:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # in a text they are ordinary characters
         self.ignores_case = "Lowercase" in str(self.tokenizer.normalizer)
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text, without added special tokens."""
+        """The ids of each text, as the library gives them without adding special tokens."""
         known = self.known
         coded, gaps = [], []
         for text in texts:
@@ -55,7 +54,8 @@ class WordCache:
                 del known[word]
 
     def _words(self, text: str) -> list[str]:
-        if self.ignores_case and "\u03a3" not in text:  # a final capital sigma has two lower cases
+        # A final capital sigma has two lower cases. Tokens in angle brackets are told by their case.
+        if self.ignores_case and "\u03a3" not in text and "<" not in text:
             text = text.lower()
         if _UNSAFE.search(text):
             return _CUT.split(text)

@@ -160,7 +160,7 @@ def telling_words(docs: DataFrame, labels: DataFrame, model: np.ndarray,
     found = (counts.join(F.broadcast(bounds), "n")
              .where(F.expr("toxic >= least") & (F.col("toxic") >= 0.3 * (
                  F.col("toxic") + clean_weight * (F.col("n") - F.col("toxic")))))
-             .orderBy(F.desc("toxic"), "word").limit(20_000).collect())
+             .collect())  # the sample of labelled rows bounds the number of words
     # A beginning that stands for one word only says no more than the word.
     whole = {(r["word"][:k], r["n"]) for r in found if "-" not in r["word"] for k in (4, 5)}
     candidates = {r["word"] for r in found

@@ -153,12 +153,51 @@ def test_triples_are_found_when_the_first_pair_of_a_sum_is_used_up():
     assert (50, 12, 18, 20) in [(p[0], *sorted(p[1:])) for p, _ in plan]
 
 
+def _best_fit_decreasing(pieces, capacity):
+    rooms = []
+    for x in sorted(pieces, reverse=True):
+        fits = [r for r in rooms if r >= x]
+        if fits:
+            rooms.remove(min(fits))
+        rooms.append((min(fits) if fits else capacity) - x)
+    return len(rooms)
+
+
+def test_never_more_sequences_than_best_fit_decreasing():
+    random = np.random.default_rng(11)
+    for trial in range(60):
+        capacity = int(random.integers(20, 120))
+        most = capacity if trial % 2 else capacity // 3
+        pieces = random.integers(1, most + 1, random.integers(1, 300)).tolist()
+        histogram = collections.Counter(pieces)
+        plan = packing.plan_sequences(dict(histogram), capacity)
+        used = collections.Counter()
+        for pattern, times in plan:
+            assert times > 0 and sum(pattern) <= capacity
+            used.update({x: n * times for x, n in collections.Counter(pattern).items()})
+        assert used == histogram
+        plain = _best_fit_decreasing(pieces, capacity)
+        assert sum(times for _, times in packing.best_fit(dict(histogram), capacity)) == plain
+        assert sum(times for _, times in plan) <= plain
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_equal_the_librarys_plain_call(name):
+    from tokenizers import Tokenizer
+
+    from tapeline.llm.tokens import token_ids
+
+    texts = [t or "" for _, t in TEXTS] + ["a<|endoftext|>b", "x <|endoftext|>. y", "<|EndOfText|> Z", "<|startoftext|>"]
+    plain = Tokenizer.from_file(tokenizer_file(name))
+    expected = [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(token_ids(iter(texts), tokenizer_file(name))) == expected
+
+
 def test_token_files_return_the_tokenizers_ids(docs):
     from tokenizers import Tokenizer
 
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     found = sorted(token_files.token_archive(docs, path, 2).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in found] == sorted((i for i, _ in TEXTS), key=lambda i: i or 0)
     expected = collections.Counter(

@@ -10,7 +10,8 @@ from tapeline.llm import queries
 TABLES = ("documents", "pages", "embeddings", "labels")
 JOBS = (queries.archived_pages, queries.document_secrets, queries.similar_vectors, queries.document_toxicity,
         queries.token_archive, queries.page_texts, queries.document_quality, queries.source_mix,
-        queries.near_duplicate_groups, queries.packed_documents, corpus_pipeline.run)
+        queries.near_duplicate_groups, queries.packed_documents, queries.middle_last_texts,
+        queries.texts_without_repeats, corpus_pipeline.run)
 
 
 def test_empty_tables_give_empty_results(spark, small_dir, scratch):

@@ -115,20 +115,47 @@ def test_secrets_are_masked_and_nothing_else_changes(docs):
     assert all(texts[n] == TEXTS[n][1] for n in range(12))
 
 
-def test_each_source_stays_within_a_block_of_its_weight(spark):
-    rows = [(i, "abc"[min(2, i % 7)], 50 + i % 90) for i in range(900)] + [(9999, None, None)]
+@pytest.mark.parametrize("weights", [
+    {"a": 0.5, "b": 0.2, "c": 0.3}, {"a": 3.0, "b": 2 ** 0.5, "c": 0.3, None: 1.0},
+])
+def test_each_source_stays_within_a_block_of_its_exact_weight(spark, weights):
+    names = list(weights)
+    rows = [(i, names[i % 7 % len(names)], 50 + i % 90 if i % 50 else None) for i in range(1200)] * 2
     docs = spark.createDataFrame(rows, "doc_id long, source string, slot int")
-    weights = spark.createDataFrame([("a", 0.5), ("b", 0.2), ("c", 0.3)], "source string, weight double")
-    mixed = mixing.mix_sources(docs, F.col("slot"), weights, block_chars=40, period=64)
+    given = spark.createDataFrame(list(weights.items()), "source string, weight double")
+    mixed = mixing.mix_sources(docs, F.col("slot"), given, block_chars=40, segment_slots=64)
     found = mixed.select("row.doc_id", "row.source", "slot", "released", "due").collect()
     assert {r.doc_id for r in found} == {r[0] for r in rows}
     assert all(r.released <= r.slot < r.due for r in found)
-    order = mixing.period_order(mixing.turns_per_period(weights, 64)).orderBy("turn_slot").collect()
-    turns = collections.Counter(r.source for r in order)
+
+    work = Workspace(spark, "test")
+    volumes = spark.createDataFrame([(n, 1500) for n in names], "source string, blocks long")
+    shares = work.keep(mixing.source_shares(volumes, given), "shares")
+    sources = {r.i: r.source for r in shares.collect()}
+    total = sum(r.share for r in shares.collect())
+    exact = {r.source: r.share for r in shares.collect()}
+    assert all(abs(exact[s] / total - w / sum(weights.values())) < 2e-9 for s, w in weights.items())
+    order = mixing.deadline_order(shares, work, 64).orderBy("slot").collect()
+    assert [r.slot for r in order] == list(range(len(order))) and len(order) > 20 * 64
     done = collections.Counter()
-    for i, r in enumerate(order, 1):
-        done[r.source] += 1
-        assert all(abs(done[s] - i * n / 64) < 1 for s, n in turns.items())
+    for r in order:
+        assert r.turn == done[sources[r.i]]
+        done[sources[r.i]] += 1
+        assert all(abs(done[s] * total - (r.slot + 1) * w) < total for s, w in exact.items())
+    assert min(done.values()) >= 1500
+
+
+def test_sources_without_weight_get_one_pass_and_tiny_ones_few(spark):
+    rows = [(i, "large" if i else "tiny", "x" * 3000) for i in range(3000)] + [(9999, None, None), (9998, "none", "y")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixing.in_mixed_order(docs)
+    assert mixed.columns == docs.columns
+    times = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    assert times.keys() == {r[0] for r in rows}
+    assert times[0] <= 5 and times[9999] <= 10 and times[9999] % 2 == 0
+    given = spark.createDataFrame([("large", 1.0), ("tiny", 0.0), ("none", None)], "source string, weight double")
+    times = {r.doc_id: r["count"] for r in mixing.in_mixed_order(docs, given).groupBy("doc_id").count().collect()}
+    assert times.keys() == {r[0] for r in rows} and times[0] <= 2 and times[9998] <= 4
 
 
 def test_pieces_fill_sequences_without_gaps(docs):

@@ -116,36 +116,59 @@ def sketch_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((x == y).mean(axis=1))
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The whole numbers of several ranges, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
 def link_members(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Exact links that connect each component among ``sets``: one per member and its root.
 
-    Searches breadth first. Each reached member is compared at once with all
-    members not yet reached, so a group of mutual copies costs a few passes.
+    Similar sets share at least one of their rarest shingles, those in the first
+    quarter by frequency. An index of these gives the members to compare, so
+    different documents with a common template are not compared. Members that
+    have been reached leave the index once they make up most of what it returns.
     """
     sizes = np.array([len(s) for s in sets])
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    present = np.zeros(codes.max() + 1, bool)
-    starts = np.concatenate([[0], np.cumsum(sizes)])
-    parts = [codes[a:b] for a, b in zip(starts, starts[1:])]
-    waiting, links = np.argsort(ids, kind="stable"), []
-    while len(waiting):
-        root, waiting = waiting[0], waiting[1:]
+    starts = np.cumsum(sizes) - sizes
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    by_rarity = np.empty(len(counts), np.int64)
+    by_rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    codes = by_rarity[codes]
+    codes = codes[np.lexsort((codes, owners))]
+
+    rare = sizes - -(-SIMILAR_PERCENT * sizes // 100) + 1
+    places = _ranges(starts, rare)
+    places = places[np.argsort(codes[places], kind="stable")]
+    keys, holders = codes[places], owners[places]
+    present = np.zeros(len(counts), bool)
+    waiting, left, stale, links = np.ones(len(sets), bool), len(sets), 0, []
+    for root in np.argsort(ids, kind="stable"):
+        if not waiting[root]:
+            continue
+        waiting[root], left = False, left - 1
         reached = [root]
-        flat = None
-        while reached and len(waiting):
+        while reached and left:
             member = reached.pop()
-            if flat is None:
-                flat = np.concatenate([parts[i] for i in waiting])
-                offsets = np.concatenate([[0], np.cumsum(sizes[waiting])[:-1]])
-            present[parts[member]] = True
-            shared = np.add.reduceat(present[flat], offsets, dtype=np.int64)
-            present[parts[member]] = False
-            union = sizes[member] + sizes[waiting] - shared
-            linked = 100 * shared >= SIMILAR_PERCENT * union
-            if linked.any():
-                links += [(int(ids[i]), int(ids[root])) for i in waiting[linked]]
-                reached += list(waiting[linked])
-                waiting, flat = waiting[~linked], None
+            own = codes[starts[member]:starts[member] + sizes[member]]
+            first = np.searchsorted(keys, own[:rare[member]], "left")
+            found = holders[_ranges(first, np.searchsorted(keys, own[:rare[member]], "right") - first)]
+            near = found[waiting[found]]
+            stale += len(found) - len(near)
+            near = np.unique(near)
+            if len(near):
+                present[own] = True
+                shared = np.add.reduceat(present[codes[_ranges(starts[near], sizes[near])]],
+                                         np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+                present[own] = False
+                near = near[100 * shared >= SIMILAR_PERCENT * (sizes[member] + sizes[near] - shared)]
+                links += [(int(ids[i]), int(ids[root])) for i in near]
+                reached += list(near)
+                waiting[near], left = False, left - len(near)
+            if stale > len(keys):
+                keys, holders, stale = keys[waiting[holders]], holders[waiting[holders]], 0
     return links
 
 

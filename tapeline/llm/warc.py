@@ -27,7 +27,6 @@ from tapeline.llm.storage import AtomicFile, Workspace, one_task_per_file, open_
 #: Payloads from this size on are written once.
 REVISIT_BYTES = 1_000
 SHARD_BYTES = 64 << 20
-MAX_SHARDS = 10_000
 FILE_BYTES = 1 << 30
 CRAWL_DATE = "2024-01-01T00:00:00Z"
 MANIFEST = "file string, shard int, records long, bytes long"
@@ -38,14 +37,16 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 def shard_bounds(pages: DataFrame, shard_bytes: int) -> np.ndarray:
     """The first ``page_id`` of every shard but the first.
 
-    They are quantiles of a sample, the pages with the lowest hashes: 20 for
-    each shard. The sample decides only where shards end; all pages are written.
+    They are quantiles of a sample, the pages with the lowest hashes: about 30
+    for each shard. The sample decides only where shards end; all pages are written.
     """
     size = pages.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
-    shards = min(MAX_SHARDS, size // shard_bytes + 1)
-    ids = sorted(r[0] for r in pages.where("page_id IS NOT NULL").select("page_id").distinct()
-                 .orderBy(F.xxhash64("page_id"), "page_id").limit(20 * shards).collect())
-    return np.unique(np.array([ids[len(ids) * i // shards] for i in range(1, shards)] if ids else [], np.int64))
+    shards = size // shard_bytes + 1
+    numbers = pages.where("page_id IS NOT NULL").select("page_id").distinct()
+    share = min(1.0, 30 * shards / max(1, numbers.count()))
+    ids = np.sort(numbers.where((F.xxhash64("page_id").bitwiseAND((1 << 63) - 1)) <= int(share * ((1 << 63) - 1024)))
+                  .toArrow()["page_id"].to_numpy())
+    return np.unique(ids[len(ids) * np.arange(1, shards) // shards]) if len(ids) else np.empty(0, np.int64)
 
 
 def revisits(pages: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:

@@ -67,6 +67,20 @@ def test_near_duplicates_match_brute_force_whatever_the_block_size(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_links_in_a_block_join_what_is_similar():
+    random = np.random.default_rng(8)
+    for _ in range(100):
+        bases = [random.integers(0, 60, random.integers(1, 30)) for _ in range(4)]
+        sets = []
+        for _ in range(random.integers(1, 50)):
+            words = bases[random.integers(4)].copy()
+            words[random.integers(len(words))] = random.integers(0, 80)
+            sets.append(np.unique(words).astype(np.uint64))
+        ids = random.permutation(len(sets))
+        root = {int(i): int(i) for i in ids} | dict(near_duplicates.link_members(ids, sets))
+        assert root == _components([(int(i), set(x.tolist())) for i, x in zip(ids, sets)])
+
+
 def test_families_of_different_documents_are_compared_in_bounded_blocks(spark, monkeypatch):
     # Made-up documents that share a template, each with an ending of its own.
     template = " ".join(WORDS[:90])
@@ -263,7 +277,10 @@ def test_archives_round_trip_and_do_not_depend_on_partitions(spark, scratch):
     assert digests[0] == digests[1]
 
 
-def test_search_is_exact(spark):
+@pytest.mark.parametrize("shard_rows", [exact_search.SHARD_ROWS, 100])
+def test_search_is_exact(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(exact_search, "SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(exact_search, "SPAN_SHARDS", 3)
     random = np.random.default_rng(5)
     vectors = random.integers(-9, 9, (1500, 6)).tolist()
     rows = [(i, v) for i, v in enumerate(vectors)] + [(2000, None), (2001, []), (None, [1] * 6), (2002, [1, 2])]

@@ -368,3 +368,31 @@ def test_few_and_rare_toxic_labels_are_enough_to_learn_from(spark):
         words = toxicity.telling_words(docs, labels, toxicity.character_model(docs), clean_sample=bound)
         assert words.keys() >= {"moron", "scum", "idiot"} and min(words.values()) >= 0.3
         assert len(words) <= 5
+
+
+def test_disguised_insults_count_only_through_restoration(spark, data_root, monkeypatch):
+    # Made-up texts: insults are plain in the labelled ones and disguised in the new ones.
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text")
+    model = toxicity.character_model(docs)
+    plain = [f"people met near the river on day {i} and talked" for i in range(200)]
+    labelled = spark.createDataFrame([(i, t + (" you idiot" if i < 40 else ""), int(i < 40))
+                                      for i, t in enumerate(plain)], "doc_id long, text string, toxic int")
+    words = toxicity.telling_words(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"), model)
+    hidden = [f"they called the neighbour an {w} again" for w in ("1d10t", "i d i o t", "i.d.i.o.t", "idiooot")]
+    clean = ["the bus 1d10 left at 10.15", "a b c d e is how it begins"]
+    new = spark.createDataFrame([(t,) for t in hidden + clean], "text string")
+    scores = {r.text: r.score for r in new.select("text", toxicity.toxicity(new["text"], words, model).alias("score")).collect()}
+    assert all(scores[t] >= 0.3 for t in hidden) and all(scores[t] < 0.3 for t in clean)
+    monkeypatch.setattr(toxicity, "DISGUISED", re.compile("(?!)"))
+    assert not any(words.keys() & toxicity.features(t, model, {}) for t in hidden)
+
+
+def test_blocks_with_meaningless_names_are_told_apart_by_learned_weights(spark):
+    page = ('<html><body><div class="k1">Offers {0} today only</div>{1}<div class="k2">The dam was finished in year {0}.'
+            '</div>{2}<div class="k3">More {0} from us</div></body></html>')
+    pages = spark.createDataFrame([(i, page.format(i, "<article>", "</article>")) for i in range(20)],
+                                  "page_id long, html string")
+    weights = main_text.learn_weights(pages)
+    unmarked = page.format(1950, "", "")
+    assert main_text.main_text(unmarked, weights) == "The dam was finished in year 1950."
+    assert "Offers" in main_text.main_text(unmarked, {})

@@ -233,15 +233,16 @@ def national_best_bid_offer(quotes: DataFrame, listings: DataFrame | None = None
 
 
 def trade_vs_nbbo(trades: DataFrame, quotes: DataFrame, listings: DataFrame | None = None,
-                  bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                  bucket_seconds: float = DEFAULT_BUCKET_SECONDS, partitions: int | None = None) -> DataFrame:
     """Each trade against the best bid and offer standing across exchanges at its time.
 
     Quotes at the trade's instant count as standing. ``position`` is
     ``inside`` (strictly between bid and ask), ``at_bid``, ``at_ask``,
-    ``outside`` (beyond either side), or NULL without both sides. ``trades``
-    and ``listings`` are as in :func:`national_best_bid_offer`.
+    ``outside`` (beyond either side), or NULL without both sides. ``trades``,
+    ``listings`` and ``partitions`` are as in :func:`national_best_bid_offer`.
     """
-    best = best_prices(trades.select(*RECORD_KEY, "trade_pr", "trade_size"), quotes, listings, bucket_seconds)
+    best = best_prices(trades.select(*RECORD_KEY, "trade_pr", "trade_size"), quotes, listings, bucket_seconds,
+                       partitions)
     bid, ask, pr = F.col("best_bid_pr"), F.col("best_ask_pr"), F.col("trade_pr")
     position = (F.when(bid.isNull() | ask.isNull(), F.lit(None).cast("string"))
                 .when((pr > bid) & (pr < ask), "inside")

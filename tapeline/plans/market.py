@@ -242,7 +242,8 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_vs_nbbo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corrected trade against the best bid and offer standing across exchanges."""
     trades, quotes = _corrected(spark, data_dir)
-    return market.trade_vs_nbbo(trades, quotes, listings=accepted_events_by_type(spark, data_dir, "Q"))
+    return market.trade_vs_nbbo(trades, quotes, listings=accepted_events_by_type(spark, data_dir, "Q"),
+                                partitions=shuffle_partitions(spark, data_dir))
 
 
 def quote_mid_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ def events_dir(spark, scratch):
 
 @pytest.mark.parametrize("query", [
     market.national_best_bid_offer,
+    market.trade_vs_nbbo,
 ])
 def test_tasks_follow_the_size_of_the_table(spark, events_dir, monkeypatch, query):
     assert tables.shuffle_partitions(spark, events_dir) is None

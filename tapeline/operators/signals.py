@@ -16,21 +16,24 @@ from tapeline.operators.scan import asof_join, moving_average, prefix_aggregate,
 from tapeline.schema import MOVE, RECORD_KEY, SERIES_DAY
 
 
-def crossed_market_episodes(quotes: DataFrame, listings: DataFrame | None = None) -> DataFrame:
+def crossed_market_episodes(quotes: DataFrame, listings: DataFrame | None = None,
+                            partitions: int | None = None) -> DataFrame:
     """Unbroken periods in which a symbol's best bid across exchanges stood above its best offer.
 
     The market is judged at every instant with a quote of the symbol. An episode
     starts at its first crossed instant and ends at the next one that is not crossed
     (``end_tm`` is NULL when the day ends first). ``instants`` counts the crossed ones,
-    ``max_gap_pr`` is the widest gap. ``listings`` is as in ``national_best_bid_offer``.
+    ``max_gap_pr`` is the widest gap. ``listings`` and ``partitions`` are as in
+    ``national_best_bid_offer``.
     """
     instants = quotes.select("trade_dt", "symbol", "event_tm").distinct()
     gap = F.col("best_bid_pr") - F.col("best_ask_pr")
-    states = best_prices(instants, quotes, listings, bucket_seconds=300).select(
+    states = best_prices(instants, quotes, listings, bucket_seconds=300, partitions=partitions).select(
         "trade_dt", "symbol", "event_tm", time_position("event_tm").alias("_pos"),
         F.when(gap > 0, gap).alias("_gap"))
     crossed = F.col("_gap").isNotNull()
-    counted = prefix_aggregate(states, ["trade_dt", "symbol"], "_pos", {"_calm": ("count", F.when(~crossed, 1))})
+    counted = prefix_aggregate(states, ["trade_dt", "symbol"], "_pos", {"_calm": ("count", F.when(~crossed, 1))},
+                               partitions=partitions)
     # Instants with equally many calm ones before them: an episode, and the calm instant that ends it.
     episode = F.col("_calm") - F.when(crossed, 0).otherwise(1)
     found = counted.groupBy("trade_dt", "symbol", episode.alias("_episode")).agg(

@@ -36,13 +36,15 @@ def accepted_events_by_type(spark: SparkSession, data_dir: str, rec_type: str =
 def corrected_trade_table(spark: SparkSession, data_dir: str,
                           run_date: str | None = None) -> DataFrame:
     """Corrected trades (latest version per record), optionally of one day."""
-    return _day(corrected_trades(tick_events(spark, data_dir)), run_date)
+    events = tick_events(spark, data_dir)
+    return _day(corrected_trades(events, partitions=shuffle_partitions(spark, data_dir)), run_date)
 
 
 def corrected_quote_table(spark: SparkSession, data_dir: str,
                           run_date: str | None = None) -> DataFrame:
     """Corrected quotes (latest version per record), optionally of one day."""
-    return _day(corrected_quotes(tick_events(spark, data_dir)), run_date)
+    events = tick_events(spark, data_dir)
+    return _day(corrected_quotes(events, partitions=shuffle_partitions(spark, data_dir)), run_date)
 
 
 def quote_analytics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.operators import signals
 from tapeline.plans.market import accepted_events_by_type, corrected_quote_table, corrected_trade_table
+from tapeline.plans.tables import shuffle_partitions
 
 
 def crossed_market_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods in which a symbol's best bid across all exchanges stood above its best offer."""
     return signals.crossed_market_episodes(corrected_quote_table(spark, data_dir),
-                                           listings=accepted_events_by_type(spark, data_dir, "Q"))
+                                           listings=accepted_events_by_type(spark, data_dir, "Q"),
+                                           partitions=shuffle_partitions(spark, data_dir))
 
 
 def moving_average_crossings(spark: SparkSession, data_dir: str) -> DataFrame:

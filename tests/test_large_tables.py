@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tapeline.plans import market, tables
+from tapeline.plans import market, signals, tables
 from tapeline.schema import TICK_EVENT_SCHEMA
 from tests.frames import assert_same
 
@@ -34,6 +34,7 @@ def events_dir(spark, scratch):
 @pytest.mark.parametrize("query", [
     market.national_best_bid_offer,
     market.trade_vs_nbbo,
+    signals.crossed_market_episodes,
 ])
 def test_tasks_follow_the_size_of_the_table(spark, events_dir, monkeypatch, query):
     assert tables.shuffle_partitions(spark, events_dir) is None

@@ -122,10 +122,18 @@ def correction_audit(events: DataFrame) -> DataFrame:
         F.coalesce(F.col("_kept_t.p"), F.col("_kept_q.p")).alias("final_pr"))
 
 
-def exact_duplicate_report(events: DataFrame) -> DataFrame:
-    """Groups of accepted rows identical in every column (NULL equal to NULL), with their size."""
+def exact_duplicate_report(events: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Groups of accepted rows identical in every column (NULL equal to NULL), with their size.
+
+    Most rows are unique, so counting within an input split would hold all of it in
+    memory. ``partitions`` deals the rows to that many tasks first. The copies in one
+    split stay together and those of other splits apart, so no task gets all copies of a row.
+    """
     cols = EVENT_FIELDS + ["partition", "batch_id"]
-    return (events.where(F.col("partition").isin("T", "Q")).groupBy(*cols)
+    rows = events.where(F.col("partition").isin("T", "Q"))
+    if partitions is not None:
+        rows = rows.repartition(partitions, F.spark_partition_id(), *cols)
+    return (rows.groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2))
 
 

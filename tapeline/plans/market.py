@@ -228,7 +228,8 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted rows stored more than once, identical in every column, with copy counts."""
-    return quality.exact_duplicate_report(tick_events(spark, data_dir))
+    events = tick_events(spark, data_dir)
+    return quality.exact_duplicate_report(events, shuffle_partitions(spark, data_dir))
 
 
 def cross_exchange_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

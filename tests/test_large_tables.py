@@ -35,6 +35,7 @@ def events_dir(spark, scratch):
     market.national_best_bid_offer,
     market.trade_vs_nbbo,
     signals.crossed_market_episodes,
+    market.exact_duplicate_report,
 ])
 def test_tasks_follow_the_size_of_the_table(spark, events_dir, monkeypatch, query):
     assert tables.shuffle_partitions(spark, events_dir) is None

@@ -139,3 +139,14 @@ def test_json_lines_hold_exactly_one_object(spark):
     assert [r.is_object for r in rows] == [True] * len(good) + [False] * len(bad)
     assert {r.trade_pr for r in rows[:len(good)]} == {"12.50"}
     assert rows[0].trade_size == "1e2"
+
+
+def test_floats_keep_their_text(spark):
+    """Also where a reader that goes through doubles could not give it back."""
+    texts = {'{"price":12.50,"size":1e999}': ("12.50", "1e999"),
+             r'{"symbol":"a\":1.5,", "price" : -0.10 ,"size":"2.0"}': ("-0.10", "2.0"),
+             '{"price":1.50,"size":{"price":2.0},"price":3.00}': ("3.00", '{"price":2.0}'),
+             '{"price":01.50,"size":1.0}': (None, None)}
+    lines = spark.createDataFrame([(t.replace("{", '{"event_type":"T",', 1),) for t in texts], "value string")
+    found = [(r.trade_pr, r.trade_size) for r in decode_json(lines).collect()]
+    assert found == list(texts.values())

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.operators.closes import attach_prior_close, price_movement
-from tapeline.operators.scan import DEFAULT_BUCKET_SECONDS, asof_join, moving_average
+from tapeline.operators.scan import DEFAULT_BUCKET_SECONDS, asof_join, last_trade_average, moving_average
 from tapeline.schema import ENRICHED_QUOTE_FIELDS, SERIES_DAY
 
+#: Records of one series on one day that a single task may sort.
+SERIES_DAY_ROWS = 1_000_000
+
 
 def trade_moving_average(trades: DataFrame, window_seconds: int = 1800, resolution: str = "us",
                          bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -40,7 +43,31 @@ def quote_analytics(trades: DataFrame, quotes: DataFrame, window_seconds: int =
     averaged = trade_moving_average(trades, window_seconds, resolution, bucket_seconds)
     matched = asof_join(quotes, averaged, SERIES_DAY, ["trade_pr", "mov_avg_pr"], direction=direction,
                         prefix="last_", bucket_seconds=bucket_seconds)
-    with_close = attach_prior_close(matched, trades if close_trades is None else close_trades,
-                                    prior=prior, missing_close=missing_close)
+    return _with_movement(matched, trades if close_trades is None else close_trades, prior, missing_close)
+
+
+def _with_movement(matched: DataFrame, close_trades: DataFrame, prior: str = "calendar",
+                   missing_close: float | None = 0) -> DataFrame:
+    with_close = attach_prior_close(matched, close_trades, prior=prior, missing_close=missing_close)
     return price_movement(with_close).select(
         *[F.lit("Q").alias(c) if c == "rec_type" else F.col(c) for c in ENRICHED_QUOTE_FIELDS])
+
+
+def stored_quote_analytics(trades: DataFrame, quotes: DataFrame, close_trades: DataFrame | None = None) -> DataFrame:
+    """:func:`quote_analytics` with its defaults, for tables that are stored and so cheap to count.
+
+    Series days are counted first. Those of up to ``SERIES_DAY_ROWS`` records take one
+    shuffle and one ordered pass; only larger ones are cut into buckets of time. The
+    driver sees the larger ones' keys, at most one for so many records.
+    """
+    closes = trades if close_trades is None else close_trades
+    keys = trades.select(*SERIES_DAY).unionByName(quotes.select(*SERIES_DAY))
+    large = keys.groupBy(*SERIES_DAY).count().where(F.col("count") > SERIES_DAY_ROWS).select(*SERIES_DAY)
+    found = large.collect()
+    if not found:
+        return _with_movement(last_trade_average(quotes, trades, SERIES_DAY), closes)
+    listed = F.broadcast(quotes.sparkSession.createDataFrame(found, large.schema))
+    small_trades, small_quotes = (df.join(listed, SERIES_DAY, "left_anti") for df in (trades, quotes))
+    large_trades, large_quotes = (df.join(listed, SERIES_DAY, "left_semi") for df in (trades, quotes))
+    return _with_movement(last_trade_average(small_quotes, small_trades, SERIES_DAY), closes).unionByName(
+        quote_analytics(large_trades, large_quotes, close_trades=closes))

@@ -285,6 +285,34 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], values: list[str
                          *[F.col(f"_best._p_{c}").alias(prefix + c) for c in values + [time]])
 
 
+def last_trade_average(quotes: DataFrame, trades: DataFrame, by: list[str], window_seconds: int = 1800,
+                       time: str = "event_tm", seq: str = "event_seq_nb", value: str = "trade_pr") -> DataFrame:
+    """Give each quote its latest trade's price and that trade's moving average, in one shuffle.
+
+    Adds ``last_trade_pr`` and ``last_mov_avg_pr``: what :func:`moving_average` followed by a
+    backward :func:`asof_join` gives. Each trade enters a running sum at its time and leaves it
+    just after the window, so one ordered pass over a group answers both. A group is worked
+    on by one task: for groups that may be too large for that, use the two functions.
+    """
+    pos = epoch_micros(time)
+    enters, leaves = (F.struct(F.lit(sign).alias("_sign"), F.lit(shift).cast("long").alias("_shift"))
+                      for sign, shift in ((1, 0), (-1, int(window_seconds * MICROS_PER_SECOND) + 1)))
+    sign = F.col("_e._sign")
+    moves = trades.select(*by, pos.alias("_at"), F.col(seq).alias("_seq"), F.col(value).alias("_value"),
+                          F.explode(F.array(enters, leaves)).alias("_e")).select(
+        *by, (F.col("_at") + F.col("_e._shift")).alias("_pos"), "_seq", "_value", sign.alias("_sign"))
+    rows = quotes.withColumn("_pos", pos).unionByName(moves, allowMissingColumns=True)
+    upto = Window.partitionBy(*by).orderBy("_pos").rangeBetween(Window.unboundedPreceding, 0)
+    priced = F.when(F.col("_value").isNotNull(), F.col("_sign"))
+    signed = F.when(F.col("_sign") == 1, F.col("_value")).otherwise(-F.col("_value"))
+    summed = rows.withColumns({"_sum": F.sum(signed).over(upto), "_count": F.sum(priced).over(upto)})
+    average = F.when(F.col("_count") > 0, F.col("_sum").cast("double") / F.col("_count"))
+    trade = F.when(F.col("_sign") == 1, F.struct("_pos", "_seq", "_value", average.alias("_average")))
+    matched = summed.withColumn("_last", F.max(trade).over(upto)).where(F.col("_sign").isNull())
+    return matched.select(*quotes.columns, F.col("_last._value").alias("last_trade_pr"),
+                          F.col("_last._average").alias("last_mov_avg_pr"))
+
+
 def carry_forward(df: DataFrame, by: list[str], cols: list[str], time: str = "event_tm",
                   tiebreak: list[str] = (), when: Column | None = None, prefix: str = "last_",
                   bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:

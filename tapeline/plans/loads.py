@@ -41,19 +41,19 @@ def _prev_day(value: str) -> str:
     return (dt.date.fromisoformat(value) - dt.timedelta(days=1)).isoformat()
 
 
-def publish_trades(trades: DataFrame, path: str) -> None:
+def publish_trades(trades: DataFrame, path: str, few_dates: bool = False) -> None:
     """Write corrected trades by ``trade_dt``, with the day also kept in the files as ``date``."""
-    write_daily(trades.select(*TRADE_TABLE_FIELDS, F.col("trade_dt").alias("date")), path)
+    write_daily(trades.select(*TRADE_TABLE_FIELDS, F.col("trade_dt").alias("date")), path, few_dates=few_dates)
 
 
-def publish_quotes(quotes: DataFrame, path: str) -> None:
+def publish_quotes(quotes: DataFrame, path: str, few_dates: bool = False) -> None:
     """Write corrected quotes by ``trade_dt``, with the day also kept in the files as ``date``."""
-    write_daily(quotes.select(*QUOTE_TABLE_FIELDS, F.col("trade_dt").alias("date")), path)
+    write_daily(quotes.select(*QUOTE_TABLE_FIELDS, F.col("trade_dt").alias("date")), path, few_dates=few_dates)
 
 
-def publish_enriched(enriched: DataFrame, path: str) -> None:
+def publish_enriched(enriched: DataFrame, path: str, few_dates: bool = False) -> None:
     """Write enriched quotes by ``partition_date`` (a copy of ``trade_dt``)."""
-    write_daily(enriched.withColumn("partition_date", F.col("trade_dt")), path, "partition_date")
+    write_daily(enriched.withColumn("partition_date", F.col("trade_dt")), path, "partition_date", few_dates)
 
 
 def read_trades(spark: SparkSession, path: str) -> DataFrame:

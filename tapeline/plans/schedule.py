@@ -16,17 +16,17 @@ from bisect import bisect_left
 from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators.analytics import quote_analytics
-from tapeline.operators.corrections import accepted_records, corrected_quotes, corrected_trades, latest_version
+from tapeline.operators.analytics import stored_quote_analytics
+from tapeline.operators.corrections import accepted_records, corrected_quotes, corrected_trades
 from tapeline.plans.loads import (
     enrich_published_day, publish_enriched, publish_quotes, publish_trades, read_enriched, read_quotes, read_trades,
 )
 from tapeline.plans.tables import tick_events
 from tapeline.schema import (
-    ENRICHED_QUOTE_FIELDS, ENRICHED_QUOTE_SCHEMA, QUOTE_TIEBREAK, RECORD_KEY, TRADE_TIEBREAK, struct_of,
+    ENRICHED_QUOTE_FIELDS, ENRICHED_QUOTE_SCHEMA, EVENT_FIELDS, EVENT_TYPES, RECORD_KEY, struct_of,
 )
 from tapeline.sources.store import read_table, scratch_path, table_exists, write_daily
 
@@ -42,10 +42,20 @@ QUOTE_CHANGE_SCHEMA = struct_of(
 Days = dict[str, set[dt.date]]
 
 
+#: Arrived records by the date of the first run that sees them.
+ARRIVALS_SCHEMA = struct_of([(c, EVENT_TYPES[c]) for c in EVENT_FIELDS] + [
+    ("run_dt", EVENT_TYPES["trade_dt"]), ("partition", EVENT_TYPES["rec_type"])])
+
+
 def _run_moment(run_dt: dt.date) -> Column:
     return F.lit(dt.datetime.combine(run_dt, dt.time(RUN_HOUR))).cast("timestamp_ntz")
 
 
+def _first_run() -> Column:
+    """The date of the first run after a record's arrival."""
+    return F.to_date(F.col("arrival_tm") + F.expr(f"INTERVAL '{24 - RUN_HOUR}' HOUR"))
+
+
 def arrivals_by_run(events: DataFrame, trading_days_only: bool = False) -> list[tuple[dt.date, Days]]:
     """The runs that the arrivals of an event store call for, in order.
 
@@ -55,8 +65,7 @@ def arrivals_by_run(events: DataFrame, trading_days_only: bool = False) -> list[
     ``trading_days_only`` there is one run per trade date, which also takes what
     arrived on the days before. The driver sees days only.
     """
-    run_dt = F.to_date(F.col("arrival_tm") + F.expr(f"INTERVAL '{24 - RUN_HOUR}' HOUR"))
-    found = accepted_records(events).select(run_dt.alias("run_dt"), "rec_type", "trade_dt").distinct().collect()
+    found = accepted_records(events).select(_first_run().alias("run_dt"), "rec_type", "trade_dt").distinct().collect()
     trading_days = sorted({r.trade_dt for r in found})
     runs: dict[dt.date, Days] = {}
     if trading_days_only:
@@ -72,6 +81,24 @@ def arrivals_by_run(events: DataFrame, trading_days_only: bool = False) -> list[
     return sorted(runs.items())
 
 
+def _sorted_by_run(spark: SparkSession, events: DataFrame) -> DataFrame:
+    """The records of an event store, stored again by the run that first sees them.
+
+    A replay then reads each record for its own run only, instead of the whole store for every run.
+    """
+    path = scratch_path(spark, "arrivals")
+    arrived = accepted_records(events).withColumns({"run_dt": _first_run(), "partition": F.col("rec_type")})
+    (arrived.where("run_dt IS NOT NULL").hint("rebalance", "run_dt", "partition")
+     .write.partitionBy("run_dt", "partition").parquet(path))
+    return read_table(spark, path, ARRIVALS_SCHEMA)
+
+
+def _of_run(arrivals: DataFrame, run_dt: dt.date, previous: dt.date | None) -> DataFrame:
+    """What is new to a run, of records sorted by run: only its folders are read."""
+    seen = arrivals.where(F.col("run_dt") <= F.lit(run_dt))
+    return seen if previous is None else seen.where(F.col("run_dt") > F.lit(previous))
+
+
 def _between_runs(events: DataFrame, run_dt: dt.date, previous: dt.date | None) -> DataFrame:
     """The events that arrived since the previous run, or ever, and before this one."""
     arrived = events.where(F.col("arrival_tm") < _run_moment(run_dt))
@@ -86,18 +113,19 @@ def merge_arrivals(spark: SparkSession, arrivals: DataFrame, root: str, days: Da
     again changes nothing. Spark stages new partitions beside the old ones and
     swaps them when all tasks are done, so a partition can be read while it is rebuilt.
     """
-    for rec_type, name, correct, read, publish, tiebreak in (
-            ("T", "trades", corrected_trades, read_trades, publish_trades, TRADE_TIEBREAK),
-            ("Q", "quotes", corrected_quotes, read_quotes, publish_quotes, QUOTE_TIEBREAK)):
+    for rec_type, name, correct, read, publish in (
+            ("T", "trades", corrected_trades, read_trades, publish_trades),
+            ("Q", "quotes", corrected_quotes, read_quotes, publish_quotes)):
         path = f"{root}/{name}"
         exists = table_exists(spark, path)
         if exists and not days.get(rec_type):
             continue
-        rows = correct(arrivals)
+        rows = arrivals.where(F.col("partition") == rec_type)
         if exists:
             current = read(spark, path).where(F.col("trade_dt").isin(sorted(days[rec_type])))
-            rows = latest_version(current.unionByName(rows), RECORD_KEY, tiebreak)
-        publish(rows, path)
+            rows = rows.unionByName(current.withColumn("partition", F.lit(rec_type)), allowMissingColumns=True)
+        # Few records have several versions: they are dealt out before anything is sorted.
+        publish(correct(rows.repartition(*RECORD_KEY)), path, few_dates=exists)
 
 
 def daily_load(spark: SparkSession, events: DataFrame, root: str, run_dt: dt.date,
@@ -168,21 +196,26 @@ def publish_changes(spark: SparkSession, events: DataFrame, root: str, run_dt: d
     merge_arrivals(spark, arrivals, root, days)
     reached = sorted(days["T"] | days["Q"] | {d + ONE_DAY for d in days["T"]})
     trades, quotes = read_trades(spark, f"{root}/trades"), read_quotes(spark, f"{root}/quotes")
-    after = quote_analytics(
+    after = stored_quote_analytics(
         trades.where(F.col("trade_dt").isin(reached)), quotes.where(F.col("trade_dt").isin(reached)),
         close_trades=trades.where(F.col("trade_dt").isin([d - ONE_DAY for d in reached])))
     if not table_exists(spark, f"{root}/enriched"):
         publish_enriched(after.limit(0), f"{root}/enriched")
     published = read_enriched(spark, f"{root}/enriched")
     before = published.where(F.col("partition_date").isin(reached))
-    write_daily(changed_quotes(before, after).withColumn("run_dt", F.lit(run_dt)), f"{root}/changes", "run_dt")
+    found = Observation()
+    counted = [F.count(F.when(F.col("trade_dt") == F.lit(day), 1)).alias(day.isoformat()) for day in reached]
+    new = changed_quotes(before, after).withColumn("run_dt", F.lit(run_dt))
+    write_daily(new.observe(found, *counted) if counted else new, f"{root}/changes", "run_dt", few_dates=True)
     changes = read_changes(spark, root).where(F.col("run_dt") == F.lit(run_dt))
-    # After a repeated run the published quotes hold its changes already.
-    touched = [r.trade_dt for r in changed_quotes(before, changes).select("trade_dt").distinct().collect()]
+    # A repeated run finds nothing new: the published quotes hold its changes already.
+    touched = [day for day in reached if found.get.get(day.isoformat())]
     if touched:
-        kept = published.where(F.col("partition_date").isin(touched)).join(changes, RECORD_KEY, "left_anti")
+        rebuilt = [day for day in touched if table_exists(spark, f"{root}/enriched/partition_date={day}")]
+        kept = published.where(F.col("partition_date").isin(rebuilt)).join(
+            changes.where(F.col("trade_dt").isin(rebuilt)), RECORD_KEY, "left_anti")
         publish_enriched(kept.select(*ENRICHED_QUOTE_FIELDS).unionByName(changes.select(*ENRICHED_QUOTE_FIELDS)),
-                         f"{root}/enriched")
+                         f"{root}/enriched", few_dates=True)
     return changes
 
 
@@ -200,8 +233,10 @@ def published_quote_changes(spark: SparkSession, data_dir: str, out: str | None
     root = out or scratch_path(spark, "quote-changes")
     events = tick_events(spark, data_dir)
     previous = None
-    for run_dt, days in arrivals_by_run(events):
-        publish_changes(spark, events, root, run_dt, previous, days)
+    runs = arrivals_by_run(events)
+    arrivals = _sorted_by_run(spark, events) if runs else events
+    for run_dt, days in runs:
+        publish_changes(spark, _of_run(arrivals, run_dt, previous), root, run_dt, previous, days)
         previous = run_dt
     return spark.createDataFrame([], QUOTE_CHANGE_SCHEMA) if previous is None else read_changes(spark, root)
 

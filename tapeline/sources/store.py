@@ -86,13 +86,15 @@ def write_accepted(events: DataFrame, root: str, batch_id: str) -> str:
     return path
 
 
-def write_daily(df: DataFrame, path: str, date_col: str = "trade_dt") -> None:
+def write_daily(df: DataFrame, path: str, date_col: str = "trade_dt", few_dates: bool = False) -> None:
     """Write partitioned by ``date_col``, replacing only the dates present in ``df``.
 
     Rows are first brought together by date, so that a date has few files;
-    adaptive execution splits large dates.
+    adaptive execution splits large dates. With ``few_dates`` every task writes the
+    rows that it has: a file of each date per task, and no date waits for one task.
     """
-    (df.hint("rebalance", date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = df if few_dates else df.hint("rebalance", date_col)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
 
 

@@ -44,6 +44,21 @@ def test_repeated_run_changes_nothing_and_leaves_other_partitions(spark, small_d
     assert _files(f"{scratch}/enriched") == after
 
 
+@pytest.mark.parametrize("job, run", [(schedule.published_quote_changes, "publish_changes")])
+def test_replay_reads_each_record_for_one_run(spark, small_dir, scratch, monkeypatch, job, run):
+    some_days = tick_events(spark, small_dir).where("trade_dt BETWEEN '2024-03-05' AND '2024-03-07'")
+    some_days.coalesce(1).write.parquet(f"{scratch}/tick_events.parquet")
+    read, work = [], getattr(schedule, run)
+
+    def counted(spark, events, *args):
+        read.append(events.count())
+        return work(spark, events, *args)
+
+    monkeypatch.setattr(schedule, run, counted)
+    job(spark, scratch)
+    assert len(read) >= 3 and sum(read) <= some_days.count()
+
+
 def test_no_events(spark, small_dir, scratch):
     tick_events(spark, small_dir).limit(0).write.parquet(f"{scratch}/tick_events.parquet")
     for job in (schedule.scheduled_daily_loads, schedule.published_quote_changes):

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators.analytics import quote_analytics, trade_moving_average
+from tapeline.operators.analytics import quote_analytics, stored_quote_analytics, trade_moving_average
 from tapeline.operators.corrections import (
     accepted_records, correct_records, corrected_quotes, corrected_trades,
 )
@@ -194,8 +194,8 @@ def enrich_published_day(spark: SparkSession, root: str, run_date: str) -> DataF
     trades, quotes = read_trades(spark, f"{root}/trades"), read_quotes(spark, f"{root}/quotes")
     day = F.col("trade_dt") == _date(run_date)
     close_trades = trades.where(F.col("trade_dt") == _date(_prev_day(run_date)))
-    publish_enriched(quote_analytics(trades.where(day), quotes.where(day), close_trades=close_trades),
-                     f"{root}/enriched")
+    publish_enriched(stored_quote_analytics(trades.where(day), quotes.where(day), close_trades=close_trades),
+                     f"{root}/enriched", few_dates=True)
     return read_enriched(spark, f"{root}/enriched").where(F.col("partition_date") == _date(run_date))
 
 

@@ -158,8 +158,10 @@ def scheduled_daily_loads(spark: SparkSession, data_dir: str, out: str | None =
     root = out or scratch_path(spark, "scheduled")
     events = tick_events(spark, data_dir)
     previous = None
-    for run_dt, days in arrivals_by_run(events, trading_days_only=True):
-        daily_load(spark, events, root, run_dt, previous, days)
+    runs = arrivals_by_run(events, trading_days_only=True)
+    arrivals = _sorted_by_run(spark, events) if runs else events
+    for run_dt, days in runs:
+        daily_load(spark, _of_run(arrivals, run_dt, previous), root, run_dt, previous, days)
         previous = run_dt
     if previous is None:
         return spark.createDataFrame([], ENRICHED_QUOTE_SCHEMA)

@@ -44,7 +44,8 @@ def test_repeated_run_changes_nothing_and_leaves_other_partitions(spark, small_d
     assert _files(f"{scratch}/enriched") == after
 
 
-@pytest.mark.parametrize("job, run", [(schedule.published_quote_changes, "publish_changes")])
+@pytest.mark.parametrize("job, run", [(schedule.scheduled_daily_loads, "daily_load"),
+                                      (schedule.published_quote_changes, "publish_changes")])
 def test_replay_reads_each_record_for_one_run(spark, small_dir, scratch, monkeypatch, job, run):
     some_days = tick_events(spark, small_dir).where("trade_dt BETWEEN '2024-03-05' AND '2024-03-07'")
     some_days.coalesce(1).write.parquet(f"{scratch}/tick_events.parquet")

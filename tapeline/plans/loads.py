@@ -22,7 +22,7 @@ from tapeline.operators.decode import ingest_lines
 from tapeline.plans.tables import feed_lines, tick_events
 from tapeline.schema import (
     ACCEPTED_FIELDS, ACCEPTED_SCHEMA, ENRICHED_QUOTE_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA,
-    QUOTE_TABLE_FIELDS, QUOTE_TABLE_SCHEMA, TRADE_TABLE_FIELDS, TRADE_TABLE_SCHEMA,
+    QUOTE_TABLE_FIELDS, QUOTE_TABLE_SCHEMA, RECORD_KEY, TRADE_TABLE_FIELDS, TRADE_TABLE_SCHEMA,
 )
 from tapeline.sources.store import (
     read_staged, read_table, scratch_path, stage_table, table_exists, unique_table_name,
@@ -265,8 +265,9 @@ def merge_late_corrections(spark: SparkSession, data_dir: str, cutoff: str = DEF
 
 
 def _changed_days(before: DataFrame, after: DataFrame) -> set[dt.date]:
-    """Trade dates on which two corrected tables differ."""
-    return _trading_days(before.subtract(after).union(after.subtract(before)))
+    """Trade dates on which two corrected tables, each of distinct rows, differ."""
+    sides = before.withColumn("_side", F.lit(1)).unionByName(after.withColumn("_side", F.lit(-1)))
+    return _trading_days(sides.groupBy(*before.columns).agg(F.sum("_side").alias("_left")).where("_left != 0"))
 
 
 def restate(spark: SparkSession, events: DataFrame, late: DataFrame, root: str) -> DataFrame:
@@ -281,16 +282,21 @@ def restate(spark: SparkSession, events: DataFrame, late: DataFrame, root: str)
     """
     late_days = _trading_days(late)
     candidates = _on(events, late_days)
-    trade_days = _changed_days(_on(read_trades(spark, f"{root}/trades"), late_days),
-                               corrected_trades(candidates))
-    quote_days = _changed_days(_on(read_quotes(spark, f"{root}/quotes"), late_days),
-                               corrected_quotes(candidates))
+    changed, tables = {}, {}
+    for name, correct, publish, read in (("trades", corrected_trades, publish_trades, read_trades),
+                                         ("quotes", corrected_quotes, publish_quotes, read_quotes)):
+        # Days are corrected once; the published tables keep their old state until quotes are enriched.
+        renewed = scratch_path(spark, f"renewed-{name}")
+        publish(correct(candidates.repartition(*RECORD_KEY)), renewed)
+        published, fresh = read(spark, f"{root}/{name}"), read(spark, renewed)
+        changed[name] = _changed_days(_on(published, late_days), fresh)
+        tables[name] = fresh.unionByName(published.where(~F.col("trade_dt").isin(sorted(late_days))))
     one_day = dt.timedelta(days=1)
-    affected = trade_days | quote_days | {d + one_day for d in trade_days}
-    scope = _on(events, affected | {d - one_day for d in affected})
-    trades, quotes = corrected_trades(scope), _on(corrected_quotes(scope), affected)
-    publish_enriched(quote_analytics(_on(trades, affected), quotes, close_trades=trades), f"{root}/enriched")
-    publish_trades(_on(trades, affected), f"{root}/trades")
+    affected = changed["trades"] | changed["quotes"] | {d + one_day for d in changed["trades"]}
+    trades, quotes = _on(tables["trades"], affected), _on(tables["quotes"], affected)
+    closes = _on(tables["trades"], {d - one_day for d in affected})
+    publish_enriched(stored_quote_analytics(trades, quotes, close_trades=closes), f"{root}/enriched")
+    publish_trades(trades, f"{root}/trades")
     publish_quotes(quotes, f"{root}/quotes")
     return read_enriched(spark, f"{root}/enriched").where(F.col("partition_date").isin(sorted(affected)))
 
@@ -307,10 +313,11 @@ def restate_after_late_corrections(spark: SparkSession, data_dir: str,
     events = tick_events(spark, data_dir)
     early_rows = F.col("arrival_tm") < F.lit(cutoff).cast("timestamp_ntz")
     if not table_exists(spark, f"{root}/enriched"):
-        trades, quotes = (correct(events.where(early_rows)) for correct in (corrected_trades, corrected_quotes))
-        publish_trades(trades, f"{root}/trades")
-        publish_quotes(quotes, f"{root}/quotes")
-        publish_enriched(quote_analytics(trades, quotes), f"{root}/enriched")
+        early = events.where(early_rows).repartition(*RECORD_KEY)
+        publish_trades(corrected_trades(early), f"{root}/trades")
+        publish_quotes(corrected_quotes(early), f"{root}/quotes")
+        publish_enriched(stored_quote_analytics(read_trades(spark, f"{root}/trades"),
+                                                read_quotes(spark, f"{root}/quotes")), f"{root}/enriched")
     return restate(spark, events, events.where(~early_rows | F.col("arrival_tm").isNull()), root)
 
 

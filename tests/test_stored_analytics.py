@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tapeline.operators import analytics
+from tapeline.plans import loads
 from tapeline.schema import EVENT_TYPES, QUOTE_TABLE_FIELDS, TRADE_TABLE_FIELDS, struct_of
 from tests.frames import assert_same
 
@@ -43,3 +44,12 @@ def test_one_pass_shuffles_rows_once(tables):
     plan = analytics.stored_quote_analytics(trades, quotes, close_trades=trades.limit(0))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert text.count("Exchange hashpartitioning(trade_dt") <= 2  # the rows, and the closes
+
+
+def test_restatement_corrects_each_day_once(spark, small_dir, scratch, monkeypatch):
+    loads.restate_after_late_corrections(spark, small_dir, out=scratch)
+    calls = []
+    correct = loads.corrected_trades
+    monkeypatch.setattr(loads, "corrected_trades", lambda *args, **more: calls.append(1) or correct(*args, **more))
+    loads.restate_after_late_corrections(spark, small_dir, out=scratch)
+    assert len(calls) == 1

@@ -26,6 +26,26 @@ from tapeline.llm.running import running_totals
 from tapeline.llm.tokens import token_ids
 
 CAPACITY = 2_048
+#: Bytes of token ids that a task passes on at once.
+BATCH_BYTES = 1 << 21
+
+
+def piece_batches(pieces: Iterator[tuple[int | None, int, int, int, bytes]]) -> Iterator[pa.RecordBatch]:
+    """Record batches of ``pieces`` with about ``BATCH_BYTES`` of ids each, so that a task holds few of them."""
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, (
+                pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
+            ["doc_id", "piece", "start", "length", "ids"])
+
+    rows, size = [], 0
+    for row in pieces:
+        rows.append(row)
+        size += len(row[-1])
+        if size >= BATCH_BYTES:
+            yield batch(rows)
+            rows, size = [], 0
+    yield batch(rows)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -38,17 +58,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = C
     end = np.array([end_id], "<u4").tobytes()
     step = 4 * capacity
 
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple[int | None, int, int, int, bytes]]:
+        for doc, ids in zip(batch.column(0), token_ids((t.as_py() for t in batch.column(1)), tokenizer)):
+            ids += end
+            for at in range(0, len(ids), step):
+                piece = ids[at:at + step]
+                yield doc.as_py(), at // step, at // 4, len(piece) // 4, piece
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, ids in zip(batch.column(0), token_ids((t.as_py() for t in batch.column(1)), tokenizer)):
-                ids += end
-                rows += [(doc.as_py(), at // step, at // 4, len(ids[at:at + step]) // 4, ids[at:at + step])
-                         for at in range(0, len(ids), step)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, (
-                    pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
-                ["doc_id", "piece", "start", "length", "ids"])
+            yield from piece_batches(pieces(batch))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")

@@ -23,8 +23,10 @@ _UNSAFE = re.compile(r"[ .,\0](?:(?<=\s )|(?<=[\W_][.,])|(?<=\0))")
 class WordCache:
     """Encodes texts as little-endian unsigned 32-bit ids."""
 
-    #: Words remembered at most, about 200 MB. Frequent words come early, so they stay.
-    WORDS = 1_200_000
+    #: Words remembered at most, about 50 MB. Frequent words come early, so they stay.
+    WORDS = 300_000
+    #: Words that the library encodes at once; each of its results takes about 1 KB.
+    GROUP = 4_096
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -44,14 +46,15 @@ class WordCache:
             gaps += [(ids, i, words[i]) for i, found in enumerate(ids) if found is None]
             coded.append(ids)
         new = list({word for _, _, word in gaps})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = array("I", found.ids).tobytes()
+        for at in range(0, len(new), self.GROUP):
+            group = new[at:at + self.GROUP]
+            for word, found in zip(group, self.tokenizer.encode_batch_fast(group, add_special_tokens=False)):
+                known[word] = array("I", found.ids).tobytes()
         for ids, i, word in gaps:
             ids[i] = known[word]
+        for word in new[:max(0, len(known) - self.WORDS)]:
+            del known[word]
         yield from map(b"".join, coded)
-        if len(known) > self.WORDS:
-            for word in new:
-                del known[word]
 
     def _words(self, text: str) -> list[str]:
         # A final capital sigma has two lower cases. Tokens in angle brackets are told by their case.

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import re
+import sys
 import zlib
 
 import numpy as np
@@ -182,6 +183,13 @@ def test_pieces_fill_sequences_without_gaps(docs):
     assert placed.sequence_id.nunique() <= -(-placed.length.sum() // 256) + 1
 
 
+def test_pieces_are_passed_on_in_small_batches():
+    rows = [(i, 0, 0, 2_048, bytes(8_192)) for i in range(2_000)]
+    batches = list(packing.piece_batches(iter(rows)))
+    assert max(b.nbytes for b in batches) < 4 << 20
+    assert [tuple(r.values()) for b in batches for r in b.to_pylist()] == rows
+
+
 def test_exact_complements_come_first():
     plan = packing.plan_sequences({60: 2, 40: 1, 25: 1, 15: 1, 100: 3, 7: 1}, 100)
     used = collections.Counter(x for pattern, n in plan for x in pattern * n)
@@ -234,6 +242,18 @@ def test_ids_equal_the_librarys_plain_call(name):
     assert list(token_ids(iter(texts), tokenizer_file(name))) == expected
 
 
+def test_memory_for_known_words_is_bounded():
+    from tapeline.llm.tokens import WordCache
+
+    cache = WordCache(tokenizer_file("word_bpe_49k.json"))
+    for start in range(0, 500_000, 100_000):
+        text = "".join(f" {i:x}" for i in range(start, start + 100_000))  # made up: no word occurs twice
+        ids, = cache.encode([text])
+        assert ids == np.array(cache.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    known = cache.known
+    assert known and sys.getsizeof(known) + sum(map(sys.getsizeof, (*known, *known.values()))) < 50e6
+
+
 def test_token_files_return_the_tokenizers_ids(docs):
     from tokenizers import Tokenizer
 
